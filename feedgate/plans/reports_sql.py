@@ -1,0 +1,26 @@
+"""Reference SQL (DuckDB dialect) for the routing reports, used by the tests."""
+
+from __future__ import annotations
+
+from feedgate.plans.validation_sql import REJECTED_ROWS_SQL, STAGING, sql_long, sql_strip
+
+ATTACH_ROUTE_MODE_SQL = f"""WITH errors AS ({REJECTED_ROWS_SQL})
+SELECT e.{STAGING.replace(', ', ', e.')}, e.error_message,
+       COALESCE(p.mode_of_communication, 'UNKNOWN') AS mode_of_communication
+FROM errors e LEFT JOIN partners p ON p.partner_code = {sql_long('e.partner_code')}"""
+
+ROUTE_REJECTS_SQL = f"""WITH report AS ({ATTACH_ROUTE_MODE_SQL}), ch AS (
+  SELECT *, upper({sql_strip('mode_of_communication')}) AS channel FROM report)
+SELECT *, CASE channel WHEN 'EMAIL' THEN 'email' WHEN 'SFTP' THEN 'sftp' ELSE 'preview' END AS action,
+       CASE channel WHEN 'EMAIL' THEN 'error_report.xlsx' WHEN 'SFTP' THEN 'error_batch.txt' END AS file_name
+FROM ch"""
+
+COUNT_BY_MODE_SQL = f"SELECT channel, count(*) AS n_rows FROM ({ROUTE_REJECTS_SQL}) GROUP BY channel"
+
+_REPORT = ("invoice_no", "invoice_dt", "cust_name", "warehouse_loc", "qty", "price_amt", "partner_code",
+           "error_message", "mode_of_communication")
+
+REPORT_COLUMN_WIDTHS_SQL = f"WITH routed AS ({ROUTE_REJECTS_SQL}) " + " UNION ALL ".join(
+    f"SELECT channel, '{c}' AS column_name, {i + 1} AS position, "
+    f"greatest(max(length(COALESCE({c}, ''))), {len(c)}) + 2 AS width FROM routed GROUP BY channel"
+    for i, c in enumerate(_REPORT))
