@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.sources import intake as I
-from feedgate.workspace import as_of_of, read_table, workspace
+from feedgate.workspace import as_of_of, job_folder, read_table
 
 BOTH = ("EMAIL", "SFTP")
 
@@ -126,7 +126,7 @@ def run_intake(spark: SparkSession, cands: DataFrame, out: str) -> tuple[DataFra
 
 def _intake_job(spark: SparkSession, folder: str, channels, job: str, as_of: str | None,
                 out: str | None) -> tuple[DataFrame, DataFrame]:
-    out = out or workspace(spark, "intake", job)
+    out = out or job_folder(spark, folder, "intake", job)
     return run_intake(spark, candidates(spark, folder, channels, as_of, out), out)
 
 
@@ -135,7 +135,7 @@ MANIFEST_COLUMNS = ("channel", "source", "file_name", "table_name", "status", "n
 
 def ingest_manifest(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """One status row per inbound file from both channels."""
-    out = workspace(spark, "intake", "manifest")
+    out = job_folder(spark, folder, "intake", "manifest")
     cands = candidates(spark, folder, BOTH, as_of, out)
     I.parse(spark, cands).write.mode("overwrite").parquet(f"{out}/parsed")
     return I.manifest(cands, spark.read.parquet(f"{out}/parsed")).select(*MANIFEST_COLUMNS)
@@ -143,7 +143,7 @@ def ingest_manifest(spark: SparkSession, folder: str, as_of: str | None = None)
 
 def latest_file_per_table(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """The loaded file that finally fills each raw table."""
-    out = workspace(spark, "intake", "latest")
+    out = job_folder(spark, folder, "intake", "latest")
     cands = candidates(spark, folder, BOTH, as_of, out)
     I.parse(spark, cands).write.mode("overwrite").parquet(f"{out}/parsed")
     files = I.manifest(cands, spark.read.parquet(f"{out}/parsed"))
@@ -172,7 +172,7 @@ def ingest_mail_invoices(spark: SparkSession, folder: str, as_of: str | None = N
 
 def header_layout_groups(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """Loaded files grouped by their kept clean column layout."""
-    out = workspace(spark, "intake", "layouts")
+    out = job_folder(spark, folder, "intake", "layouts")
     cands = candidates(spark, folder, BOTH, as_of, out)
     I.parse(spark, cands).write.mode("overwrite").parquet(f"{out}/parsed")
     files = I.manifest(cands, spark.read.parquet(f"{out}/parsed")).where(F.col("status") == "loaded")

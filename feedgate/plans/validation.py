@@ -25,7 +25,7 @@ from feedgate.operators.rules import (
     with_typed,
 )
 from feedgate.operators.rules import column_means as means_of
-from feedgate.workspace import as_of_of, read_table, workspace
+from feedgate.workspace import as_of_of, job_folder, read_table
 
 # Widest text each staging column may hold, in code points.
 STAGING_WIDTHS = {
@@ -151,7 +151,7 @@ def transform_and_load(spark: SparkSession, folder: str, as_of: str | None = Non
     """
     s, partners, locations = _inputs(spark, folder)
     return run_validation(spark, s, partners, locations, as_of_of(spark, as_of),
-                          out or workspace(spark, "validation"))
+                          out or job_folder(spark, folder, "validation"))
 
 
 def run_validation(spark: SparkSession, staging: DataFrame, partners: DataFrame,

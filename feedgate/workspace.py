@@ -10,6 +10,7 @@ either setting gets a fresh private folder, so tests can run anywhere.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,17 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def job_folder(spark: SparkSession, inputs: str, *parts: str) -> str:
+    """Default output folder of a job over the input folder ``inputs``.
+
+    Keyed by the job and by the input folder, so runs over different inputs
+    never share raw stores or stream checkpoints, while a rerun over the same
+    inputs replaces what the previous run wrote.
+    """
+    digest = hashlib.sha1(inputs.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return workspace(spark, *parts, digest)
+
+
 def as_of_of(spark: SparkSession, as_of: str | None = None) -> str:
     """The run's as-of time: the argument, else the session setting, else the preset cut-off."""
     return as_of or spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
@@ -62,6 +74,7 @@ __all__ = [
     "WORKSPACE_CONF",
     "as_of_of",
     "checkpoint_root",
+    "job_folder",
     "read_table",
     "workspace",
 ]
