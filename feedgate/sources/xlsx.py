@@ -159,6 +159,13 @@ _WORKBOOK_RELS = (
 )
 
 
+def _entry(name: str) -> zipfile.ZipInfo:
+    """A zip entry with a fixed time stamp, so equal content gives equal bytes."""
+    info = zipfile.ZipInfo(name, date_time=(1980, 1, 1, 0, 0, 0))
+    info.compress_type = zipfile.ZIP_DEFLATED
+    return info
+
+
 def write_sheet(header: list[str], rows, widths: list[int] | None = None,
                 sheet_name: str = "Sheet1") -> bytes:
     """A workbook with one sheet: the header row, then ``rows`` as text cells.
@@ -189,11 +196,11 @@ def write_sheet(header: list[str], rows, widths: list[int] | None = None,
     )
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        z.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        z.writestr("_rels/.rels", _ROOT_RELS)
-        z.writestr("xl/workbook.xml", workbook)
-        z.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        with z.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet:
+        z.writestr(_entry("[Content_Types].xml"), _CONTENT_TYPES)
+        z.writestr(_entry("_rels/.rels"), _ROOT_RELS)
+        z.writestr(_entry("xl/workbook.xml"), workbook)
+        z.writestr(_entry("xl/_rels/workbook.xml.rels"), _WORKBOOK_RELS)
+        with z.open(_entry("xl/worksheets/sheet1.xml"), "w", force_zip64=True) as sheet:
             sheet.write("".join(head).encode("utf-8"))
             for n, values in enumerate(rows, start=2):
                 sheet.write(row_xml(n, values).encode("utf-8"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from feedgate.plans.intake import MANIFEST_COLUMNS
 from feedgate.sources import intake as I
-from feedgate.workspace import as_of_of, job_folder
+from feedgate.workspace import as_of_of, job_folder, stream_table
 
 
 def _order() -> F.Column:
@@ -78,14 +78,6 @@ def run_stream(spark: SparkSession, stream: DataFrame, to_candidates: Callable[[
     return spark.read.parquet(f"{out}/manifest").select(*MANIFEST_COLUMNS)
 
 
-def _table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None) -> DataFrame:
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
 def landing_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
     """Run continuous landing-folder intake over a stream of ``landing_files`` rows."""
     return run_stream(spark, stream, lambda batch, _: I.landing_candidates(batch), out)
@@ -103,12 +95,12 @@ def mail_stream(spark: SparkSession, stream: DataFrame, out: str, as_of: str) ->
 def landing_stream_ingest(spark: SparkSession, folder: str, out: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuous landing-folder intake over the ``landing_files`` table of ``folder``."""
-    stream = _table_stream(spark, folder, "landing_files", max_files_per_trigger)
+    stream = stream_table(spark, folder, "landing_files", max_files_per_trigger)
     return landing_stream(spark, stream, out or job_folder(spark, folder, "streams", "landing"))
 
 
 def mail_stream_ingest(spark: SparkSession, folder: str, as_of: str | None = None, out: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuous mailbox intake over the ``mail_messages`` table of ``folder``."""
-    stream = _table_stream(spark, folder, "mail_messages", max_files_per_trigger)
+    stream = stream_table(spark, folder, "mail_messages", max_files_per_trigger)
     return mail_stream(spark, stream, out or job_folder(spark, folder, "streams", "mail"), as_of_of(spark, as_of))

@@ -23,7 +23,7 @@ from feedgate.functions.casts import canonical_key, to_double, to_long
 from feedgate.operators import split
 from feedgate.operators.dedup import ranking
 from feedgate.operators.rules import STAGING_COLUMNS, with_messages
-from feedgate.workspace import as_of_of, job_folder, read_table
+from feedgate.workspace import as_of_of, job_folder, read_table, stream_table
 
 
 def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -85,10 +85,7 @@ def validate_stream(spark: SparkSession, stream: DataFrame, partners: DataFrame,
 def validate_staging_stream(spark: SparkSession, folder: str, as_of: str | None = None,
                             out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming validation of the ``staged_invoices`` table of ``folder`` against fixed masters."""
-    schema = read_table(spark, folder, "staged_invoices").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "staged_invoices.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return validate_stream(spark, reader.parquet(folder), read_table(spark, folder, "partners"),
+    stream = stream_table(spark, folder, "staged_invoices", max_files_per_trigger)
+    return validate_stream(spark, stream, read_table(spark, folder, "partners"),
                            read_table(spark, folder, "locations"), as_of_of(spark, as_of),
                            out or job_folder(spark, folder, "streams", "validation"))

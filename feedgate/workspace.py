@@ -28,6 +28,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, folder: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows of one input table, new files arriving as micro-batches.
+
+    Works whether the table is a single Parquet file or a folder of part files.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    static = spark.read.parquet(path)
+    files = static.inputFiles()
+    reader = spark.readStream.schema(static.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if len(files) == 1 and files[0].rstrip("/").endswith(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints, set up if a local session lacks it."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -76,5 +93,6 @@ __all__ = [
     "checkpoint_root",
     "job_folder",
     "read_table",
+    "stream_table",
     "workspace",
 ]
