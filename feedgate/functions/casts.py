@@ -23,16 +23,10 @@ from pyspark.sql import functions as F
 # Accepted spellings, anchored so nothing may surround them.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?)?$"
-)
 COMPACT_DATE_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
 DASH_DATE_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
 SLASH_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
-MIN_YEAR = 1753
-MAX_YEAR = 9999
 EMPTY_DATE = "1900-01-01 00:00:00"
 
 
@@ -60,47 +54,30 @@ def to_double(c: Column | str) -> Column:
     )
 
 
+# Years 1753 to 9999, as a pattern.
+_YEAR = r"(?:175[3-9]|17[6-9][0-9]|1[89][0-9]{2}|[2-9][0-9]{3})"
+# Every accepted date spelling with an allowed year, as one anchored alternation.
+ANY_DATE_PATTERN = (
+    r"^(?:" + _YEAR + r"-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)?"
+    r"|" + _YEAR + r"[0-9]{4}"
+    r"|[0-9]{1,2}-[0-9]{1,2}-" + _YEAR + r"|[0-9]{1,2}/[0-9]{1,2}/" + _YEAR + r")$"
+)
+_MONTH_FIRST = r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})$"
+
+
 def to_timestamp_ntz(c: Column | str) -> Column:
-    """Text to TIMESTAMP_NTZ under the accepted date spellings; NULL otherwise."""
+    """Text to TIMESTAMP_NTZ under the accepted date spellings; NULL otherwise.
+
+    One anchored pattern checks the spelling and the year range; the compact
+    and month-first spellings are rewritten as ISO dates; the cast to
+    TIMESTAMP_NTZ then rejects impossible days and times (30 February, hour
+    24, second 60) and ignores the session time zone.
+    """
     c = _col(c)
-    iso = c.rlike(ISO_DATE_PATTERN)
-    compact = c.rlike(COMPACT_DATE_PATTERN)
-    dash = c.rlike(DASH_DATE_PATTERN)
-    slash = c.rlike(SLASH_DATE_PATTERN)
-
-    def group(n_iso: int, n_compact: int | None, n_dash: int | None) -> Column:
-        out = F.when(iso, F.regexp_extract(c, ISO_DATE_PATTERN, n_iso))
-        if n_compact is not None:
-            out = out.when(compact, F.regexp_extract(c, COMPACT_DATE_PATTERN, n_compact))
-        if n_dash is not None:
-            out = out.when(dash, F.regexp_extract(c, DASH_DATE_PATTERN, n_dash))
-            out = out.when(slash, F.regexp_extract(c, SLASH_DATE_PATTERN, n_dash))
-        return out
-
-    def as_int(text: Column, default: int = 0) -> Column:
-        return F.when(text.isNull() | (text == ""), F.lit(default)).otherwise(text.cast("int"))
-
-    year = as_int(group(1, 1, 3))
-    month = as_int(group(2, 2, 1))
-    day = as_int(group(3, 3, 2))
-    hour = as_int(group(4, None, None))
-    minute = as_int(group(5, None, None))
-    second = as_int(group(6, None, None))
-    fraction = F.coalesce(group(7, None, None), F.lit(""))
-    seconds = F.concat(
-        F.lpad(second.cast("string"), 2, "0"), F.lit("."), F.rpad(fraction, 6, "0")
-    ).cast("decimal(8,6)")
-    in_range = (
-        (iso | compact | dash | slash)
-        & year.between(MIN_YEAR, MAX_YEAR)
-        & (hour <= 23)
-        & (minute <= 59)
-        & (second <= 59)
-    )
-    value = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
+    iso = F.regexp_replace(F.regexp_replace(c, COMPACT_DATE_PATTERN, "$1-$2-$3"), _MONTH_FIRST, "$3-$1-$2")
     return (
         F.when(c == "", F.lit(EMPTY_DATE).cast("timestamp_ntz"))
-        .when(in_range, value)
+        .when(c.rlike(ANY_DATE_PATTERN), iso.try_cast("timestamp_ntz"))
     )
 
 
