@@ -33,11 +33,27 @@ def with_row_id(staging: DataFrame) -> DataFrame:
     return staging.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
+DT = "_dt"
+KEY = "key"
+
+
+def with_rank_inputs(staging: DataFrame) -> DataFrame:
+    """Add the key and the converted date once, so the ranking reuses them."""
+    return staging.withColumns({KEY: canonical_key("invoice_no"), DT: to_timestamp_ntz("invoice_dt")})
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, independent of the session time zone."""
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    second = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return days * 86_400_000_000 + F.hour(ts).cast("long") * 3_600_000_000 \
+        + F.minute(ts).cast("long") * 60_000_000 + second
+
+
 def ranking(with_id: bool = False) -> Column:
-    """Ordering struct whose minimum is the winner of a key."""
-    dt = to_timestamp_ntz("invoice_dt")
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), dt)
-    fields = [dt.isNull().alias("o_dt_null"), (-micros).alias("o_dt")]
+    """Ordering struct whose minimum is the winner of a key (expects ``with_rank_inputs``)."""
+    dt = F.col(DT)
+    fields = [dt.isNull().alias("o_dt_null"), (-epoch_micros(dt)).alias("o_dt")]
     for i, c in enumerate(STAGING_COLUMNS):
         fields.append(F.col(c).isNull().alias(f"o{i}_null"))
         fields.append(F.col(c).alias(c))
@@ -52,11 +68,11 @@ def latest_per_key(staging: DataFrame, with_id: bool = False) -> DataFrame:
     With ``with_id`` the input must carry ``_row_id`` (``with_row_id``) and the
     winner's id is returned too.
     """
-    best = staging.groupBy(canonical_key("invoice_no").alias("key")).agg(
+    best = with_rank_inputs(staging).groupBy(KEY).agg(
         F.min(ranking(with_id)).alias("_w"),
         F.count(F.lit(1)).alias("n_rows"),
     )
-    cols = [F.col("key")] + [F.col(f"_w.{c}").alias(c) for c in STAGING_COLUMNS] + [F.col("n_rows")]
+    cols = [F.col(KEY)] + [F.col(f"_w.{c}").alias(c) for c in STAGING_COLUMNS] + [F.col("n_rows")]
     if with_id:
         cols.append(F.col(f"_w.{ROW_ID}").alias(ROW_ID))
     return best.select(*cols)
@@ -71,4 +87,4 @@ def superseded_rows(staging: DataFrame) -> DataFrame:
     tagged = with_row_id(staging)
     winners = latest_per_key(tagged, with_id=True).select(ROW_ID)
     losers = tagged.join(winners, on=ROW_ID, how="left_anti")
-    return losers.select(canonical_key("invoice_no").alias("key"), *STAGING_COLUMNS)
+    return losers.select(canonical_key("invoice_no").alias(KEY), *STAGING_COLUMNS)

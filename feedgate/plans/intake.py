@@ -31,7 +31,9 @@ def _landing_parsed(spark: SparkSession, folder: str, kind: str | None = None) -
     cands = I.landing_candidates(_landing(spark, folder))
     if kind:
         cands = cands.where(F.col("kind") == kind)
-    return I.parse(spark, cands)
+    out = job_folder(spark, folder, "intake", "decoded", kind or "all")
+    I.parse(spark, cands).write.mode("overwrite").parquet(f"{out}/parsed")
+    return spark.read.parquet(f"{out}/parsed")
 
 
 # ------------------------------------------------------------ landing folder --
@@ -56,24 +58,24 @@ def derive_table_names(spark: SparkSession, folder: str) -> DataFrame:
 def read_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Header and data records of every delimited landing file, all text."""
     p = _landing_parsed(spark, folder, "delimited")
-    return p.where(F.col("row_no") > 0).select(F.col("source").alias("path"), "row_no", "header", "cells")
+    return I.records_with_header(p, I.file_headers(p)).withColumnRenamed("source", "path")
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Header and data rows of the first sheet of every workbook landing file."""
     p = _landing_parsed(spark, folder, "workbook")
-    return p.where(F.col("row_no") > 0).select(F.col("source").alias("path"), "row_no", "header", "cells")
+    return I.records_with_header(p, I.file_headers(p)).withColumnRenamed("source", "path")
 
 
 def standardize_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Clean header names of each parsed landing file."""
-    h = I.header_positions(_landing_parsed(spark, folder))
+    h = I.header_positions(I.file_headers(_landing_parsed(spark, folder)))
     return h.select(F.col("source").alias("path"), "position", "raw_name", "clean_name")
 
 
 def drop_duplicate_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Which header positions are kept (first of each clean name) in each parsed landing file."""
-    h = I.header_positions(_landing_parsed(spark, folder))
+    h = I.header_positions(I.file_headers(_landing_parsed(spark, folder)))
     return h.select(F.col("source").alias("path"), "position", "clean_name", "kept")
 
 
@@ -111,16 +113,27 @@ def candidates(spark: SparkSession, folder: str, channels=BOTH, as_of: str | Non
     return reduce(DataFrame.unionByName, parts)
 
 
-def run_intake(spark: SparkSession, cands: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Parse candidates once, write the manifest and replace the delivered raw tables.
+def decode(spark: SparkSession, cands: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse candidates and clean their records once, writing both under ``out``.
 
-    Returns (manifest, raw rows of every table in the store).
+    Returns (file headers, cleaned records).
     """
     I.parse(spark, cands).write.mode("overwrite").parquet(f"{out}/parsed")
     parsed = spark.read.parquet(f"{out}/parsed")
-    I.manifest(cands, parsed).write.mode("overwrite").parquet(f"{out}/manifest")
+    headers = I.file_headers(parsed)
+    I.cleaned_records(parsed, headers).write.mode("overwrite").parquet(f"{out}/cleaned")
+    return headers, spark.read.parquet(f"{out}/cleaned")
+
+
+def run_intake(spark: SparkSession, cands: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Decode candidates once, write the manifest and replace the delivered raw tables.
+
+    Returns (manifest, raw rows of every table in the store).
+    """
+    headers, cleaned = decode(spark, cands, out)
+    I.manifest(cands, headers, cleaned).write.mode("overwrite").parquet(f"{out}/manifest")
     files = spark.read.parquet(f"{out}/manifest")
-    I.write_raw(I.raw_rows(parsed, I.latest_files(files)), f"{out}/raw")
+    I.write_raw(I.raw_rows(cleaned, I.latest_files(files)), f"{out}/raw")
     return files, spark.read.parquet(f"{out}/raw")
 
 
@@ -137,17 +150,14 @@ def ingest_manifest(spark: SparkSession, folder: str, as_of: str | None = None)
     """One status row per inbound file from both channels."""
     out = job_folder(spark, folder, "intake", "manifest")
     cands = candidates(spark, folder, BOTH, as_of, out)
-    I.parse(spark, cands).write.mode("overwrite").parquet(f"{out}/parsed")
-    return I.manifest(cands, spark.read.parquet(f"{out}/parsed")).select(*MANIFEST_COLUMNS)
+    return I.manifest(cands, *decode(spark, cands, out)).select(*MANIFEST_COLUMNS)
 
 
 def latest_file_per_table(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """The loaded file that finally fills each raw table."""
     out = job_folder(spark, folder, "intake", "latest")
     cands = candidates(spark, folder, BOTH, as_of, out)
-    I.parse(spark, cands).write.mode("overwrite").parquet(f"{out}/parsed")
-    files = I.manifest(cands, spark.read.parquet(f"{out}/parsed"))
-    return I.latest_files(files).drop("n_rows")
+    return I.latest_files(I.manifest(cands, *decode(spark, cands, out))).drop("n_rows")
 
 
 def write_raw_tables(spark: SparkSession, folder: str, as_of: str | None = None,
@@ -174,8 +184,7 @@ def header_layout_groups(spark: SparkSession, folder: str, as_of: str | None = N
     """Loaded files grouped by their kept clean column layout."""
     out = job_folder(spark, folder, "intake", "layouts")
     cands = candidates(spark, folder, BOTH, as_of, out)
-    I.parse(spark, cands).write.mode("overwrite").parquet(f"{out}/parsed")
-    files = I.manifest(cands, spark.read.parquet(f"{out}/parsed")).where(F.col("status") == "loaded")
+    files = I.manifest(cands, *decode(spark, cands, out)).where(F.col("status") == "loaded")
     return files.groupBy(F.col("kept_names").alias("columns")).agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("n_rows").alias("n_rows"),
         F.array_sort(F.collect_set("table_name")).alias("tables"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.casts import canonical_key, date_shape, fold, to_long, to_timestamp_ntz
 from feedgate.operators import split
-from feedgate.operators.dedup import ranking
+from feedgate.operators.dedup import ranking, with_rank_inputs
 from feedgate.operators.rules import MESSAGE_SLOTS, SEPARATOR, STAGING_COLUMNS, with_typed
 from feedgate.plans.validation import STAGING_WIDTHS, _pair_flags
 from feedgate.workspace import as_of_of, read_table
@@ -72,8 +72,8 @@ def cross_partner_invoice_conflicts(spark: SparkSession, folder: str) -> DataFra
     Winner and claimants come out of one grouped aggregate, so staging is
     shuffled once.
     """
-    s = read_table(spark, folder, "staged_invoices")
-    grouped = s.groupBy(canonical_key("invoice_no").alias("key")).agg(
+    s = with_rank_inputs(read_table(spark, folder, "staged_invoices"))
+    grouped = s.groupBy("key").agg(
         F.array_sort(F.collect_set(to_long("partner_code"))).alias("partner_codes"),
         F.count(F.lit(1)).alias("n_rows"),
         F.min(ranking()).alias("_w"),

@@ -177,7 +177,7 @@ def _parse_files(batches):
                 continue
             rows.append((source, 0, header, None, None))
             for n, cells in enumerate(data, start=1):
-                rows.append((source, n, header, cells, None))
+                rows.append((source, n, None, cells, None))
                 if len(rows) >= _OUT_CHUNK:
                     yield frame(rows)
                     rows = []
@@ -190,57 +190,80 @@ def parse(spark: SparkSession, candidates: DataFrame) -> DataFrame:
     return candidates.select("source", "kind", "content").mapInPandas(_parse_files, PARSED_SCHEMA)
 
 
-def with_columns_kept(parsed: DataFrame) -> DataFrame:
-    """Add ``clean_names`` (reader naming, stripped, spaces as '_') and ``kept`` flags per position."""
+def file_headers(parsed: DataFrame) -> DataFrame:
+    """One row per decoded file: source, header, error and its column clean-up.
+
+    ``clean_names`` follow the reader's naming (blank headers become
+    'Unnamed: <i>', repeats get '.1', '.2', ...), stripped with spaces turned
+    into '_'; ``kept`` marks the first position of each clean name;
+    ``kept_idx`` (1-based) and ``kept_names`` list the kept columns.
+    """
+    files = parsed.where(F.col("row_no") == 0).select("source", "header", "error")
     clean = F.transform(header_names("header"), lambda x: clean_header(x))
     kept = F.transform("clean_names", lambda x, i: F.array_position(F.col("clean_names"), x) == i + 1)
-    return parsed.withColumn("clean_names", clean).withColumn("kept", kept)
+    kept_idx = F.filter(F.transform("clean_names", lambda x, i: F.when(F.col("kept")[i], i + 1)),
+                        lambda x: x.isNotNull())
+    return files.withColumn("clean_names", clean).withColumn("kept", kept).withColumns({
+        "kept_idx": kept_idx,
+        "kept_names": F.filter("clean_names", lambda x, i: F.col("kept")[i]),
+    })
 
 
-def header_positions(parsed: DataFrame) -> DataFrame:
-    """One row per parsed file and header position: source, position, raw_name, clean_name, kept."""
-    files = with_columns_kept(parsed.where((F.col("row_no") == 0) & F.col("header").isNotNull()))
+def header_positions(headers: DataFrame) -> DataFrame:
+    """One row per decoded file and header position: source, position, raw_name, clean_name, kept."""
     z = F.arrays_zip(F.col("header").alias("raw_name"), F.col("clean_names").alias("clean_name"),
                      F.col("kept").alias("kept"))
-    return files.select("source", F.posexplode(z).alias("p", "h")).select(
+    return headers.where(F.col("header").isNotNull()).select("source", F.posexplode(z).alias("p", "h")).select(
         "source", (F.col("p") + 1).cast("int").alias("position"),
         F.col("h.raw_name").alias("raw_name"), F.col("h.clean_name").alias("clean_name"),
         F.col("h.kept").alias("kept"))
 
 
-def cleaned_records(parsed: DataFrame) -> DataFrame:
-    """Data records reduced to kept columns, cells cleaned (markers to NULL, then stripped)."""
-    recs = with_columns_kept(parsed.where(F.col("row_no") > 0))
-    cells = F.filter(F.transform("cells", lambda x: clean_cell(x)), lambda x, i: F.col("kept")[i])
-    names = F.filter("clean_names", lambda x, i: F.col("kept")[i])
-    return recs.select("source", "row_no", names.alias("columns"), cells.alias("cells"))
+def records_with_header(parsed: DataFrame, headers: DataFrame) -> DataFrame:
+    """Data records with their file's header as written: source, row_no, header, cells."""
+    h = sized_broadcast(headers.select("source", "header"))
+    return parsed.where(F.col("row_no") > 0).select("source", "row_no", "cells") \
+        .join(h, on="source").select("source", "row_no", "header", "cells")
+
+
+def cleaned_records(parsed: DataFrame, headers: DataFrame) -> DataFrame:
+    """Data records reduced to kept columns, cells cleaned (markers to NULL, then stripped).
+
+    Adds ``too_wide`` when a kept cleaned cell is longer than the raw width.
+    The per-file column positions are joined by source (broadcast while the
+    file list is small enough), so no record re-derives its file's header.
+    """
+    h = sized_broadcast(headers.select("source", "kept_idx", "kept_names"))
+    recs = parsed.where(F.col("row_no") > 0).select("source", "row_no", "cells").join(h, on="source")
+    cells = F.transform("kept_idx", lambda i: clean_cell(F.element_at("cells", i)))
+    out = recs.select("source", "row_no", F.col("kept_names").alias("columns"), cells.alias("cells"))
+    return out.withColumn("too_wide", F.exists("cells", lambda x: F.char_length(x) > RAW_CELL_WIDTH))
 
 
-def manifest(candidates: DataFrame, parsed: DataFrame) -> DataFrame:
+def manifest(candidates: DataFrame, headers: DataFrame, cleaned: DataFrame) -> DataFrame:
     """One status row per candidate: loaded, skipped or error, with row count and reason."""
-    files = with_columns_kept(parsed.where(F.col("row_no") == 0)).select(
-        "source", "header", "error",
-        F.filter("clean_names", lambda x, i: F.col("kept")[i]).alias("kept_names"))
-    per_file = cleaned_records(parsed).groupBy("source").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.max(F.exists("cells", lambda x: F.char_length(x) > RAW_CELL_WIDTH)).alias("too_wide"))
+    files = headers.select("source", "header", "error", "kept_names")
+    per_file = cleaned.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_records"), F.max("too_wide").alias("too_wide"))
     meta = candidates.drop("content")
     joined = meta.join(files, on="source", how="left").join(per_file, on="source", how="left")
     n_records = F.coalesce(F.col("n_records"), F.lit(0))
     kept = F.col("kept_names")
     case_clash = F.size(F.array_distinct(F.transform(kept, lambda x: F.lower(x)))) < F.size(kept)
+
+    def outcome(status: str, reason) -> Column:
+        reason = F.lit(reason) if isinstance(reason, str) or reason is None else reason
+        return F.struct(F.lit(status).alias("s"), reason.cast("string").alias("r"))
+
     status_reason = (
-        F.when((F.col("channel") == "EMAIL") & (F.col("length") == 0),
-               F.struct(F.lit("error").alias("s"), F.lit("zero-byte attachment").alias("r")))
-        .when(F.col("kind") == "unsupported",
-              F.struct(F.lit("skipped").alias("s"), F.lit("unsupported file type").alias("r")))
-        .when(F.col("error").isNotNull(), F.struct(F.lit("error").alias("s"), F.col("error").alias("r")))
-        .when(n_records == 0, F.struct(F.lit("skipped").alias("s"), F.lit("no data rows").alias("r")))
-        .when(case_clash, F.struct(F.lit("error").alias("s"),
-                                   F.lit("column names differ only in case").alias("r")))
+        F.when((F.col("channel") == "EMAIL") & (F.col("length") == 0), outcome("error", "zero-byte attachment"))
+        .when(F.col("kind") == "unsupported", outcome("skipped", "unsupported file type"))
+        .when(F.col("error").isNotNull(), outcome("error", F.col("error")))
+        .when(n_records == 0, outcome("skipped", "no data rows"))
+        .when(case_clash, outcome("error", "column names differ only in case"))
         .when(F.coalesce(F.col("too_wide"), F.lit(False)),
-              F.struct(F.lit("error").alias("s"), F.lit(f"value longer than {RAW_CELL_WIDTH} characters").alias("r")))
-        .otherwise(F.struct(F.lit("loaded").alias("s"), F.lit(None).cast("string").alias("r")))
+              outcome("error", f"value longer than {RAW_CELL_WIDTH} characters"))
+        .otherwise(outcome("loaded", None))
     )
     out = joined.withColumn("_sr", status_reason)
     return out.select(
@@ -267,10 +290,10 @@ def latest_files(files: DataFrame) -> DataFrame:
                        F.col("_w.source").alias("source"), "n_candidates", F.col("_w.n_rows").alias("n_rows"))
 
 
-def raw_rows(parsed: DataFrame, winners: DataFrame) -> DataFrame:
+def raw_rows(cleaned: DataFrame, winners: DataFrame) -> DataFrame:
     """Cleaned records of each table's winning file: table_name, source, row_no, columns, cells."""
     w = sized_broadcast(winners.select("source", "table_name", "table_key"))
-    return cleaned_records(parsed).join(w, on="source").select(
+    return cleaned.join(w, on="source").select(
         "table_key", "table_name", "source", "row_no", "columns", "cells")
 
 

@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.plans.intake import MANIFEST_COLUMNS
+from feedgate.plans.intake import MANIFEST_COLUMNS, decode
 from feedgate.sources import intake as I
 from feedgate.workspace import as_of_of, job_folder, stream_table
 
@@ -40,12 +40,10 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def merge_batch(spark: SparkSession, cands: DataFrame, batch_id: int, out: str) -> None:
     """Decode one batch of candidates, record it and replace raw tables it makes newer."""
-    parsed_path = f"{out}/parsed/batch_id={batch_id}"
-    I.parse(spark, cands).write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
+    headers, cleaned = decode(spark, cands, f"{out}/decoded/batch_id={batch_id}")
 
     manifest_path = f"{out}/manifest/batch_id={batch_id}"
-    I.manifest(cands, parsed).write.mode("overwrite").parquet(manifest_path)
+    I.manifest(cands, headers, cleaned).write.mode("overwrite").parquet(manifest_path)
     files = spark.read.parquet(manifest_path)
 
     winners_path = f"{out}/winners/batch_id={batch_id}"
@@ -63,7 +61,7 @@ def merge_batch(spark: SparkSession, cands: DataFrame, batch_id: int, out: str)
     else:
         newer = batch_best
     replace = newer.select("table_key", F.col("w.source").alias("source"), F.col("w.table_name").alias("table_name"))
-    I.write_raw(I.raw_rows(parsed, replace), f"{out}/raw")
+    I.write_raw(I.raw_rows(cleaned, replace), f"{out}/raw")
 
 
 def run_stream(spark: SparkSession, stream: DataFrame, to_candidates: Callable[[DataFrame, int], DataFrame],

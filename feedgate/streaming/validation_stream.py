@@ -19,9 +19,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.functions.casts import canonical_key, to_double, to_long
+from feedgate.functions.casts import to_double, to_long
 from feedgate.operators import split
-from feedgate.operators.dedup import ranking
+from feedgate.operators.dedup import ranking, with_rank_inputs
 from feedgate.operators.rules import STAGING_COLUMNS, with_messages
 from feedgate.workspace import as_of_of, job_folder, read_table, stream_table
 
@@ -43,7 +43,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, partners:
         F.sum(price).alias("sum_price"), F.count(price).alias("n_price"),
     ).write.mode("overwrite").parquet(f"{out}/sums/batch_id={batch_id}")
 
-    fresh = batch.groupBy(canonical_key("invoice_no").alias("key")).agg(
+    fresh = with_rank_inputs(batch).groupBy("key").agg(
         F.min(ranking()).alias("w"), F.count(F.lit(1)).alias("n_rows"))
     prior = _latest_before(spark, f"{out}/state", batch_id)
     merged = fresh if prior is None else fresh.unionByName(prior).groupBy("key").agg(
