@@ -13,10 +13,13 @@ MISSING_VALUE_TOKENS = (
     "nan", "null",
 )
 
-# Unicode white space plus the information separators U+001C..U+001F, which
-# Python's str.strip also removes.
-_WS = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_STRIP_PATTERN = r"(?U)^" + _WS + r"+|" + _WS + r"+$"
+# Characters stripped from both ends of a cell: Unicode white space plus the
+# information separators U+001C..U+001F (the set Python's str.strip removes).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +34,7 @@ def null_marker(c: Column | str) -> Column:
 
 def strip_text(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def clean_cell(c: Column | str) -> Column:

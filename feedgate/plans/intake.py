@@ -20,11 +20,11 @@ BOTH = ("EMAIL", "SFTP")
 
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "landing_files")
+    return read_table(spark, folder, "landing_files", spread=True)
 
 
 def _mailbox(spark: SparkSession, folder: str) -> DataFrame:
-    return I.read_mailbox(spark, read_table(spark, folder, "mail_messages"))
+    return I.read_mailbox(spark, read_table(spark, folder, "mail_messages", spread=True))
 
 
 def _landing_parsed(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from feedgate.workspace import as_of_of, read_table
 
 def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per staging column: NULL, empty, unconvertible, usable and over-wide value counts."""
-    s = with_typed(read_table(spark, folder, "staged_invoices"))
+    s = with_typed(read_table(spark, folder, "staged_invoices", spread=True))
     converted = {"invoice_no": "invoice_no_c", "invoice_dt": "invoice_dt_c", "qty": "qty_c",
                  "price_amt": "price_amt_c", "partner_code": "partner_code_c"}
     aggs = []
@@ -51,7 +51,7 @@ def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_invoice_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice keys held by more than one staging row, with their spread of dates and partners."""
-    s = read_table(spark, folder, "staged_invoices")
+    s = read_table(spark, folder, "staged_invoices", spread=True)
     dt = to_timestamp_ntz("invoice_dt")
     grouped = s.groupBy(canonical_key("invoice_no").alias("key")).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -72,7 +72,7 @@ def cross_partner_invoice_conflicts(spark: SparkSession, folder: str) -> DataFra
     Winner and claimants come out of one grouped aggregate, so staging is
     shuffled once.
     """
-    s = with_rank_inputs(read_table(spark, folder, "staged_invoices"))
+    s = with_rank_inputs(read_table(spark, folder, "staged_invoices", spread=True))
     grouped = s.groupBy("key").agg(
         F.array_sort(F.collect_set(to_long("partner_code"))).alias("partner_codes"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -84,7 +84,7 @@ def cross_partner_invoice_conflicts(spark: SparkSession, folder: str) -> DataFra
 
 def date_formats_by_partner(spark: SparkSession, folder: str) -> DataFrame:
     """Date spellings each partner sends, how many convert, and how many look day-first."""
-    s = read_table(spark, folder, "staged_invoices")
+    s = read_table(spark, folder, "staged_invoices", spread=True)
     shape = date_shape("invoice_dt")
     first = F.regexp_extract("invoice_dt", r"^([0-9]{1,2})[-/]", 1)
     day_first = shape.isin("dash", "slash") & (first.cast("int") > 12)
@@ -101,7 +101,7 @@ def feed_quality_by_partner(spark: SparkSession, folder: str, as_of: str | None
     A winner is counted under its own code; everything else a code staged was
     superseded, so no per-row join back to the winners is needed.
     """
-    s = read_table(spark, folder, "staged_invoices")
+    s = read_table(spark, folder, "staged_invoices", spread=True)
     partners = read_table(spark, folder, "partners")
     locations = read_table(spark, folder, "locations")
     staged = s.groupBy(to_long("partner_code").alias("partner_code_c")).agg(
@@ -121,7 +121,7 @@ def feed_quality_by_partner(spark: SparkSession, folder: str, as_of: str | None
 
 def error_counts_by_rule(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """How many per-key winners carry each validation message."""
-    s = read_table(spark, folder, "staged_invoices")
+    s = read_table(spark, folder, "staged_invoices", spread=True)
     partners = read_table(spark, folder, "partners")
     locations = read_table(spark, folder, "locations")
     validated = split.validated_winners(s, partners, locations, as_of_of(spark, as_of))
@@ -137,7 +137,7 @@ def error_counts_by_rule(spark: SparkSession, folder: str, as_of: str | None = N
 
 def unknown_locations_by_partner(spark: SparkSession, folder: str) -> DataFrame:
     """Per partner code and folded location: invoice locations the location master does not allow."""
-    s = read_table(spark, folder, "staged_invoices")
+    s = read_table(spark, folder, "staged_invoices", spread=True)
     locations = read_table(spark, folder, "locations")
     unknown = _pair_flags(s, locations).where(~F.col("in_master"))
     return unknown.groupBy("partner_code_c", fold("warehouse_loc").alias("location_key")).agg(

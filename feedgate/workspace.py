@@ -23,9 +23,20 @@ AS_OF_CONF = "feedgate.asOf"
 DEFAULT_AS_OF = "2024-07-01 00:00:00"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table of a folder of Parquet tables."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """One input table of a folder of Parquet tables.
+
+    With ``spread``, a table whose scan yields fewer partitions than the
+    session has cores (a small table stored as one row group) is dealt out
+    round-robin over the cores first; large tables, which scan in many
+    splits, are returned as scanned.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
