@@ -166,3 +166,28 @@ def location_master_duplicates(spark: SparkSession, folder: str) -> DataFrame:
             F.array_sort(F.collect_set("location")).alias("spellings"),
         )
     return grouped.where(F.col("n_rows") >= 2)
+
+
+def rejects_by_partner(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Per converted partner code and delivery channel: rejected report rows and their most common error.
+
+    ``top_error`` is the error message carried by most of the group's rows
+    (ties to the alphabetically first), ``n_top`` how many rows carry it. A
+    partner code listed twice in the master counts its report rows twice, as
+    both copies are sent.
+    """
+    from feedgate.plans.reports import route_rejects
+
+    routed = route_rejects(spark, folder, as_of).select(
+        to_long("partner_code").alias("partner_code_c"), "channel", "error_message")
+    totals = routed.groupBy("partner_code_c", "channel").agg(F.count(F.lit(1)).alias("n_rows"))
+    errors = routed.select("partner_code_c", "channel",
+                           F.explode(F.split("error_message", re.escape(SEPARATOR), -1)).alias("message")) \
+        .where(F.col("message").startswith("error:"))
+    per_message = errors.groupBy("partner_code_c", "channel", "message").agg(F.count(F.lit(1)).alias("n"))
+    top = per_message.groupBy("partner_code_c", "channel").agg(
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("message"))).alias("t"))
+    on = totals["partner_code_c"].eqNullSafe(top["partner_code_c"]) & (totals["channel"] == top["channel"])
+    return totals.join(top, on, "left").select(
+        totals["partner_code_c"], totals["channel"], "n_rows",
+        F.col("t.message").alias("top_error"), (-F.col("t.neg")).alias("n_top"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from feedgate.plans.reports_sql import ROUTE_REJECTS_SQL
 from feedgate.plans.validation_sql import (
     MEANS_CTE,
     MESSAGES_CTE,
@@ -9,6 +10,7 @@ from feedgate.plans.validation_sql import (
     STAGING,
     TYPED_CTE,
     sql_fold,
+    sql_long,
 )
 
 _WIDTHS = {"invoice_no": 100, "invoice_dt": 100, "cust_name": 1000, "warehouse_loc": 1000,
@@ -103,3 +105,15 @@ LOCATION_MASTER_DUPLICATES_SQL = f"""SELECT partner_code, {sql_fold('location')}
   list_sort(list(DISTINCT location)) AS spellings
 FROM locations WHERE partner_code IS NOT NULL AND location IS NOT NULL
 GROUP BY partner_code, {sql_fold('location')} HAVING count(*) >= 2"""
+
+REJECTS_BY_PARTNER_SQL = f"""WITH routed AS (SELECT {sql_long('partner_code')} AS partner_code_c, channel, error_message
+                FROM ({ROUTE_REJECTS_SQL})),
+totals AS (SELECT partner_code_c, channel, count(*) AS n_rows FROM routed GROUP BY ALL),
+msgs AS (SELECT partner_code_c, channel, unnest(string_split(error_message, ' | ')) AS message FROM routed),
+counted AS (SELECT partner_code_c, channel, message, count(*) AS n FROM msgs
+            WHERE starts_with(message, 'error:') GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY partner_code_c, channel ORDER BY n DESC, message) AS rn
+           FROM counted)
+SELECT t.partner_code_c, t.channel, t.n_rows, r.message AS top_error, r.n AS n_top
+FROM totals t LEFT JOIN ranked r
+  ON t.partner_code_c IS NOT DISTINCT FROM r.partner_code_c AND t.channel = r.channel AND r.rn = 1"""

@@ -242,3 +242,16 @@ def test_staging_maps_and_reports_gaps(spark, mail_folder, scratch):
     with pytest.raises(staging.StagingError):
         staging.build_staging(spark, mail_folder, allow_missing=False, out=f"{scratch}/stg")
     assert staging.build_staging(spark, mail_folder, out=f"{scratch}/stg").count() == 1
+
+
+def test_feed_freshness(spark, mail_folder):
+    mappings = [("raw_customer2", "invoice_no", "qty", "qty", "qty", "qty", "qty", "qty"),
+                ("raw_customer3", "invoice_no", "qty", "qty", "qty", "qty", "qty", "qty"),
+                ("raw_customer99", "a", "b", "c", "d", "e", "f", "g")]
+    spark.createDataFrame(mappings, MAPPINGS).write.mode("overwrite").parquet(f"{mail_folder}/feed_mappings.parquet")
+    rows = {r.table_name: r for r in staging.feed_freshness(spark, mail_folder).collect()}
+    assert rows["raw_customer2"].n_files == 3
+    assert rows["raw_customer2"].last_delivery == T0 + dt.timedelta(days=1)
+    assert rows["raw_customer2"].days_behind == 0
+    assert rows["raw_customer3"].days_behind == 1 and rows["raw_customer3"].n_files == 1
+    assert rows["raw_customer99"].last_delivery is None and rows["raw_customer99"].n_files == 0
