@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A master side is shipped to every executor only while it stays this small;
-# beyond it the lookup falls back to a shuffled join (with adaptive skew
-# splitting on the large side).
-BROADCAST_MAX_ROWS = 2_000_000
+# A lookup side is shipped to every executor only while it has at most this
+# many rows (narrow keys: tens of MB); beyond it the lookup falls back to a
+# shuffled join (with adaptive skew splitting on the large side).
+BROADCAST_MAX_ROWS = 500_000
 
 
 def sized_broadcast(lookup: DataFrame, bound: DataFrame | None = None,

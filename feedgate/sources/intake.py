@@ -256,8 +256,8 @@ def manifest(candidates: DataFrame, headers: DataFrame, cleaned: DataFrame) -> D
         return F.struct(F.lit(status).alias("s"), reason.cast("string").alias("r"))
 
     status_reason = (
-        F.when((F.col("channel") == "EMAIL") & (F.col("length") == 0), outcome("error", "zero-byte attachment"))
-        .when(F.col("kind") == "unsupported", outcome("skipped", "unsupported file type"))
+        F.when(F.col("kind") == "unsupported", outcome("skipped", "unsupported file type"))
+        .when((F.col("channel") == "EMAIL") & (F.col("length") == 0), outcome("error", "zero-byte attachment"))
         .when(F.col("error").isNotNull(), outcome("error", F.col("error")))
         .when(n_records == 0, outcome("skipped", "no data rows"))
         .when(case_clash, outcome("error", "column names differ only in case"))
