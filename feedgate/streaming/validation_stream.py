@@ -1,16 +1,22 @@
 """Validate staging rows as they stream in, keeping the final and error tables right.
 
-State kept between micro-batches, all as tables under the job folder:
-
-* ``sums/batch_id=N``: the batch's partial sums and counts for the two means;
-* ``state/batch_id=N``: the per-key winners after batch ``N`` (key, ranking
-  struct with the winner's texts, row count), merged from the previous
-  state and the batch with one grouped aggregate.
-
-After each batch the final and error tables are rewritten from the current
-winners and means, because a new row can change any key's winner and new
-means can change any warning. A replayed batch reads only state of earlier
-batches and overwrites its own partitions, so it rewrites identical data.
+Tables under the job folder:
+
+* ``validated``, partitioned by ``bucket`` (a hash of the invoice key): one
+  row per key with the winner's texts, typed values, row count, message and
+  error flag. The final table is its rows without an error, the error table
+  its rows with one (``final_table``, ``error_table``), so a key moving from
+  one to the other is its flag changing in place;
+* ``sums/batch_id=N``: each batch's partial sums and counts for the means.
+
+A micro-batch can change a key's winner only for keys it carries, and can
+change a warning only where a value lies between the old and the new mean.
+Each batch therefore recomputes just the buckets holding such keys and rows,
+merging their previous winners with the batch's rows, and replaces those
+buckets (dynamic partition overwrite). A bucket never empties, as keys only
+accumulate. The recomputed buckets are first written to
+``stage/batch_id=N``; a batch replayed after a failure re-applies that stage
+instead of merging again, so no row is counted twice.
 """
 
 from __future__ import annotations
@@ -25,56 +31,104 @@ from feedgate.operators.dedup import ranking, with_rank_inputs
 from feedgate.operators.rules import STAGING_COLUMNS, with_messages
 from feedgate.workspace import as_of_of, job_folder, read_table, stream_table
 
+BUCKETS = 256
+
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        df = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
-    ids = [r.batch_id for r in df.select("batch_id").distinct().where(F.col("batch_id") < batch_id).collect()]
-    return df.where(F.col("batch_id") == max(ids)).drop("batch_id") if ids else None
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, partners: DataFrame,
-                locations: DataFrame, as_of: str, out: str) -> None:
+def _means(sums: DataFrame) -> DataFrame:
+    totals = sums.agg(F.sum("sum_qty").alias("sum_qty"), F.sum("n_qty").alias("n_qty"),
+                      F.sum("sum_price").alias("sum_price"), F.sum("n_price").alias("n_price"))
+    return totals.select(
+        F.when(F.col("n_qty") > 0, F.expr("sum_qty div n_qty")).cast("long").alias("avg_qty"),
+        F.when(F.col("n_price") > 0, F.col("sum_price") / F.col("n_price")).alias("avg_price"))
+
+
+def _flips(value: str, old: str, new: str):
+    """The value is above exactly one of the two means, so its warning may change."""
+    above_old = F.coalesce(F.col(value) > F.col(old), F.lit(False))
+    above_new = F.coalesce(F.col(value) > F.col(new), F.lit(False))
+    return above_old != above_new
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    best = with_rank_inputs(rows).groupBy("key").agg(
+        F.min(ranking()).alias("w"), F.sum("n_rows").alias("n_rows"))
+    return best.select("key", *[F.col(f"w.{c}").alias(c) for c in STAGING_COLUMNS], "n_rows")
+
+
+def _stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, partners: DataFrame,
+                 locations: DataFrame, as_of: str, out: str, buckets: int, stage: str) -> None:
     qty, price = to_long("qty"), to_double("price_amt")
     batch.agg(
         F.sum(qty.cast("decimal(38,0)")).alias("sum_qty"), F.count(qty).alias("n_qty"),
         F.sum(price).alias("sum_price"), F.count(price).alias("n_price"),
     ).write.mode("overwrite").parquet(f"{out}/sums/batch_id={batch_id}")
+    sums = spark.read.parquet(f"{out}/sums")
+    means_now = _means(sums.where(F.col("batch_id") <= batch_id))
+
+    bucket = F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int")
+    _winners(batch.select(*STAGING_COLUMNS, F.lit(1).cast("long").alias("n_rows"))) \
+        .withColumn("bucket", bucket).write.mode("overwrite").parquet(f"{stage}/fresh")
+    fresh = spark.read.parquet(f"{stage}/fresh")
+
+    affected = fresh.select("bucket")
+    validated = _read_or_none(spark, f"{out}/validated")
+    if validated is not None:
+        before = _means(sums.where(F.col("batch_id") < batch_id)).select(
+            F.col("avg_qty").alias("old_qty"), F.col("avg_price").alias("old_price"))
+        now = means_now.select(F.col("avg_qty").alias("new_qty"), F.col("avg_price").alias("new_price"))
+        flips = validated.where(F.col("has_error")).crossJoin(F.broadcast(before.crossJoin(now))) \
+            .where(_flips("qty_c", "old_qty", "new_qty") | _flips("price_amt_c", "old_price", "new_price"))
+        affected = affected.unionByName(flips.select("bucket"))
+    ids = sorted(r.bucket for r in affected.distinct().collect())
+
+    rows = fresh.select(*STAGING_COLUMNS, "n_rows")
+    if validated is not None and ids:
+        rows = rows.unionByName(validated.where(F.col("bucket").isin(ids)).select(*STAGING_COLUMNS, "n_rows"))
+    with_messages(_winners(rows), means_now, partners, locations, as_of) \
+        .drop("name_known", "pair_known", "avg_qty", "avg_price") \
+        .withColumn("bucket", bucket) \
+        .write.mode("overwrite").parquet(f"{stage}/validated")
+    spark.createDataFrame([(i,) for i in ids], "bucket int").write.mode("overwrite").parquet(f"{stage}/buckets")
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, partners: DataFrame,
+                locations: DataFrame, as_of: str, out: str, buckets: int = BUCKETS) -> None:
+    """Fold one micro-batch of staging rows into the validated table."""
+    stage = f"{out}/stage/batch_id={batch_id}"
+    if _read_or_none(spark, f"{stage}/buckets") is None:
+        _stage_batch(spark, batch, batch_id, partners, locations, as_of, out, buckets, stage)
+    if spark.read.parquet(f"{stage}/buckets").isEmpty():
+        return
+    # one writer per bucket: one new file per replaced bucket (the table has one row per key)
+    spark.read.parquet(f"{stage}/validated").repartition("bucket").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{out}/validated")
+
+
+def final_table(spark: SparkSession, out: str) -> DataFrame:
+    """The current final table of a streaming validation: winners without an error, typed."""
+    return split.accepted(spark.read.parquet(f"{out}/validated"))
 
-    fresh = with_rank_inputs(batch).groupBy("key").agg(
-        F.min(ranking()).alias("w"), F.count(F.lit(1)).alias("n_rows"))
-    prior = _latest_before(spark, f"{out}/state", batch_id)
-    merged = fresh if prior is None else fresh.unionByName(prior).groupBy("key").agg(
-        F.min("w").alias("w"), F.sum("n_rows").alias("n_rows"))
-    merged.write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}")
-
-    sums = spark.read.parquet(f"{out}/sums").where(F.col("batch_id") <= batch_id).agg(
-        F.sum("sum_qty").alias("sum_qty"), F.sum("n_qty").alias("n_qty"),
-        F.sum("sum_price").alias("sum_price"), F.sum("n_price").alias("n_price"))
-    means = sums.select(
-        F.when(F.col("n_qty") > 0, F.expr("sum_qty div n_qty")).cast("long").alias("avg_qty"),
-        F.when(F.col("n_price") > 0, F.col("sum_price") / F.col("n_price")).alias("avg_price"))
 
-    state = spark.read.parquet(f"{out}/state/batch_id={batch_id}")
-    winners = state.select("key", *[F.col(f"w.{c}").alias(c) for c in STAGING_COLUMNS], "n_rows")
-    validated = with_messages(winners, means, partners, locations, as_of) \
-        .drop("name_known", "pair_known", "avg_qty", "avg_price")
-    validated.write.mode("overwrite").parquet(f"{out}/validated")
-    snapshot = spark.read.parquet(f"{out}/validated")
-    split.accepted(snapshot).write.mode("overwrite").parquet(f"{out}/final")
-    split.rejected(snapshot).write.mode("overwrite").parquet(f"{out}/error")
+def error_table(spark: SparkSession, out: str) -> DataFrame:
+    """The current error table of a streaming validation: winners with an error, as text."""
+    return split.rejected(spark.read.parquet(f"{out}/validated"))
 
 
 def validate_stream(spark: SparkSession, stream: DataFrame, partners: DataFrame, locations: DataFrame,
-                    as_of: str, out: str) -> DataFrame:
-    """Consume all available staging rows, keeping ``<out>/final`` and ``<out>/error`` current.
+                    as_of: str, out: str, buckets: int = BUCKETS) -> DataFrame:
+    """Consume all available staging rows, keeping the validated table under ``out`` current.
 
     Returns the run counts over everything consumed so far.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, batch_id, partners, locations, as_of, out)
+        merge_batch(batch.sparkSession, batch, batch_id, partners, locations, as_of, out, buckets)
 
     query = stream.writeStream.foreachBatch(each_batch) \
         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
