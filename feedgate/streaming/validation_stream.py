@@ -137,9 +137,14 @@ def validate_stream(spark: SparkSession, stream: DataFrame, partners: DataFrame,
 
 
 def validate_staging_stream(spark: SparkSession, folder: str, as_of: str | None = None,
-                            out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming validation of the ``staged_invoices`` table of ``folder`` against fixed masters."""
+                            out: str | None = None, max_files_per_trigger: int | None = None,
+                            buckets: int = BUCKETS) -> DataFrame:
+    """Streaming validation of the ``staged_invoices`` table of ``folder`` against fixed masters.
+
+    ``buckets`` sets how finely the validated table is split for replacement;
+    it is fixed for the life of a job folder.
+    """
     stream = stream_table(spark, folder, "staged_invoices", max_files_per_trigger)
     return validate_stream(spark, stream, read_table(spark, folder, "partners"),
                            read_table(spark, folder, "locations"), as_of_of(spark, as_of),
-                           out or job_folder(spark, folder, "streams", "validation"))
+                           out or job_folder(spark, folder, "streams", "validation"), buckets)

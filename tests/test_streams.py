@@ -61,10 +61,10 @@ def test_validation_stream_with_restart(spark, small_dir, scratch):
     first, second = staged.randomSplit([0.5, 0.5], seed=7)
     first.write.parquet(f"{scratch}/staged_invoices.parquet/batch=a")
     out = f"{scratch}/stream"
-    validation_stream.validate_staging_stream(spark, scratch, out=out)
+    validation_stream.validate_staging_stream(spark, scratch, out=out, buckets=16)
     # a later delivery arrives after a stop; the restart consumes only the new rows
     second.write.parquet(f"{scratch}/staged_invoices.parquet/batch=b")
-    counts = validation_stream.validate_staging_stream(spark, scratch, out=out).first()
+    counts = validation_stream.validate_staging_stream(spark, scratch, out=out, buckets=16).first()
     expected = validation.reconcile_counts(spark, small_dir).first()
     assert tuple(counts) == tuple(expected)
     final = Counter(tuple(r) for r in validation_stream.final_table(spark, out).collect())
@@ -78,7 +78,7 @@ def test_validation_stream_small_batches_and_replay(spark, small_dir, scratch):
     _split_table(spark, small_dir, "staged_invoices", scratch, 4, "invoice_dt", descending=True)
     out = f"{scratch}/stream"
     counts = validation_stream.validate_staging_stream(spark, scratch, out=out, max_files_per_trigger=1,
-                                                       ).first()
+                                                       buckets=16).first()
     expected = validation.reconcile_counts(spark, small_dir).first()
     assert tuple(counts) == tuple(expected)
     # replaying the last batch from its stage changes nothing
@@ -86,7 +86,7 @@ def test_validation_stream_small_batches_and_replay(spark, small_dir, scratch):
     last = max(int(p.name.split("=")[1]) for p in __import__("pathlib").Path(f"{out}/stage").iterdir())
     validation_stream.merge_batch(spark, staged.limit(0), last, spark.read.parquet(f"{small_dir}/partners.parquet"),
                                   spark.read.parquet(f"{small_dir}/locations.parquet"),
-                                  "2024-07-01 00:00:00", out)
+                                  "2024-07-01 00:00:00", out, buckets=16)
     final = Counter(tuple(r) for r in validation_stream.final_table(spark, out).collect())
     assert final == Counter(tuple(r) for r in validation.accepted_rows(spark, small_dir).collect())
     error = Counter(tuple(r) for r in validation_stream.error_table(spark, out).collect())
