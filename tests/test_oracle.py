@@ -14,7 +14,8 @@ CASES += [(reports, reports_sql, n) for n in dir(reports_sql) if n.endswith("_SQ
 CASES += [(intake, intake_sql, n) for n in dir(intake_sql) if n.endswith("_SQL")]
 CASES += [(masters, masters, "LOAD_PARTNER_MASTER_SQL"), (masters, masters, "LOAD_LOCATION_MASTER_SQL")]
 # Each query once, from the module that states it.
-CASES = list({c[2]: c for c in reversed(CASES) if c[2] in vars(c[1]) and not c[2].startswith("_")}.values())
+CASES = list({c[2]: c for c in reversed(CASES)
+              if not c[2].startswith("_") and hasattr(c[0], c[2][:-4].lower())}.values())
 
 
 def _check(spark, folder, module, sql_module, name):
