@@ -37,9 +37,9 @@ RAW_CELL_WIDTH = 500
 MAIL_FOLDER = "Sent Mail"
 MAIL_TERM = "invoice"
 CHANNEL_ORDER = {"EMAIL": 0, "SFTP": 1}
-# Rows per Arrow batch handed to the Python decoders: each row is a whole
-# file or message, so batches are kept small to bound worker memory.
-ARROW_ROWS_PER_BATCH = "64"
+# Each row handed to the Python decoders is a whole file or message; Spark's
+# byte bound on Arrow batches (spark.sql.execution.arrow.maxBytesPerBatch)
+# keeps a batch of large files within worker memory.
 _OUT_CHUNK = 20_000
 
 PARSED_SCHEMA = "source string, row_no bigint, header array<string>, cells array<string>, error string"
@@ -52,7 +52,6 @@ CANDIDATE_COLUMNS = ("channel", "source", "file_name", "table_name", "kind", "le
 
 def _python_batches(spark: SparkSession) -> None:
     ship_package(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS_PER_BATCH)
 
 
 def classify(file_name: Column | str) -> Column:
