@@ -31,6 +31,7 @@ from feedgate.functions.text import (
 )
 from feedgate.operators.joins import sized_broadcast
 from feedgate.session import ship_package
+from feedgate.sinks.files import replace_partitions
 from feedgate.sources.parsers import ParseError, decode_file_name, parse_file, read_message
 
 RAW_CELL_WIDTH = 500
@@ -301,5 +302,4 @@ RAW_COLUMNS = ("table_name", "source", "row_no", "columns", "cells")
 
 def write_raw(raw: DataFrame, path: str) -> None:
     """Replace the delivered raw tables (partitions by lower-cased table name), keeping all others."""
-    raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("table_key").parquet(path)
+    replace_partitions(raw, path, "table_key")

@@ -29,6 +29,7 @@ from feedgate.functions.casts import to_double, to_long
 from feedgate.operators import split
 from feedgate.operators.dedup import ranking, with_rank_inputs
 from feedgate.operators.rules import STAGING_COLUMNS, with_messages
+from feedgate.sinks.files import replace_partitions
 from feedgate.workspace import as_of_of, job_folder, read_table, stream_table
 
 BUCKETS = 256
@@ -107,8 +108,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, partners:
     if spark.read.parquet(f"{stage}/buckets").isEmpty():
         return
     # one writer per bucket: one new file per replaced bucket (the table has one row per key)
-    spark.read.parquet(f"{stage}/validated").repartition("bucket").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{out}/validated")
+    replace_partitions(spark.read.parquet(f"{stage}/validated").repartition("bucket"), f"{out}/validated", "bucket")
 
 
 def final_table(spark: SparkSession, out: str) -> DataFrame:
