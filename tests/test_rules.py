@@ -183,3 +183,20 @@ def test_feed_quality_counts_add_up(spark, scratch):
     assert out[20000002].n_error == 1
     assert out[None].n_error == 1
     assert all(r.n_staged == r.n_final + r.n_error + r.n_superseded for r in out.values())
+
+
+def test_hot_keys_combine_before_the_shuffle(spark, scratch):
+    # a third of the rows share the NULL key, another third one resent invoice number
+    rows = [row(invoice_no=None, qty=str(i % 7 + 1)) for i in range(300)]
+    rows += [row(invoice_no="4242", invoice_dt=f"2023-01-{i % 28 + 1:02d}") for i in range(300)]
+    rows += [row(invoice_no=str(10_000 + i)) for i in range(300)]
+    folder = write_tables(spark, scratch, rows)
+    winners = validation.latest_per_key(spark, folder)
+    plan = winners._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan and "partial_count" in plan
+    by_key = {r.key: r for r in winners.collect()}
+    assert by_key[None].n_rows == 300 and by_key["4242"].n_rows == 300
+    assert by_key["4242"].invoice_dt == "2023-01-28"
+    counts = validation.reconcile_counts(spark, folder).first()
+    assert counts.total_staging == 900 and counts.total_superseded == 598
+    assert validation.superseded_rows(spark, folder).count() == 598
