@@ -179,15 +179,22 @@ def with_master_flags(rows: DataFrame, partners: DataFrame, locations: DataFrame
     return out.drop("_name_key", "_pair_code", "_pair_loc")
 
 
+def mean_literals(means: DataFrame) -> dict[str, Column]:
+    """The two means of a one-row ``column_means`` result, as typed literals."""
+    row = means.first()
+    return {"avg_qty": F.lit(row.avg_qty if row else None).cast("long"),
+            "avg_price": F.lit(row.avg_price if row else None).cast("double")}
+
+
 def with_messages(rows: DataFrame, means: DataFrame, partners: DataFrame, locations: DataFrame,
                   as_of: str) -> DataFrame:
     """Typed rows plus ``error_message`` (all nine slots) and ``has_error``.
 
-    ``means`` is the one-row result of ``column_means``; it is cross-joined as a
-    broadcast of exactly one row.
+    ``means`` is the one-row result of ``column_means``; its two values are
+    read once and enter the plan as literals.
     """
     typed = rows if "invoice_no_c" in rows.columns else with_typed(rows)
-    flagged = with_master_flags(typed, partners, locations).crossJoin(F.broadcast(means))
+    flagged = with_master_flags(typed, partners, locations).withColumns(mean_literals(means))
     message = F.concat_ws(SEPARATOR, *rule_slots(as_of))
     return flagged.withColumn("error_message", message) \
         .withColumn("has_error", F.col("error_message").contains("error:"))

@@ -19,6 +19,7 @@ from feedgate.operators.rules import (
     STAGING_COLUMNS,
     known_names,
     known_pairs,
+    mean_literals,
     required_messages,
     type_messages,
     with_messages,
@@ -95,8 +96,7 @@ def check_future_date(spark: SparkSession, folder: str, as_of: str | None = None
 def check_above_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows whose price or quantity is strictly above its global mean."""
     s = read_table(spark, folder, "staged_invoices", spread=True)
-    means = F.broadcast(means_of(s))
-    flagged = s.crossJoin(means).select(
+    flagged = s.withColumns(mean_literals(means_of(s))).select(
         *STAGING_COLUMNS,
         F.coalesce(to_double("price_amt") > F.col("avg_price"), F.lit(False)).alias("price_high"),
         F.coalesce(to_long("qty") > F.col("avg_qty"), F.lit(False)).alias("qty_high"),

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from feedgate.functions.casts import to_double, to_long
 from feedgate.operators import split
 from feedgate.operators.dedup import ranking, with_rank_inputs
-from feedgate.operators.rules import STAGING_COLUMNS, with_messages
+from feedgate.operators.rules import STAGING_COLUMNS, mean_literals, with_messages
 from feedgate.sinks.files import replace_partitions
 from feedgate.workspace import as_of_of, job_folder, read_table, stream_table
 
@@ -50,10 +50,10 @@ def _means(sums: DataFrame) -> DataFrame:
         F.when(F.col("n_price") > 0, F.col("sum_price") / F.col("n_price")).alias("avg_price"))
 
 
-def _flips(value: str, old: str, new: str):
+def _flips(value: str, old, new):
     """The value is above exactly one of the two means, so its warning may change."""
-    above_old = F.coalesce(F.col(value) > F.col(old), F.lit(False))
-    above_new = F.coalesce(F.col(value) > F.col(new), F.lit(False))
+    above_old = F.coalesce(F.col(value) > old, F.lit(False))
+    above_new = F.coalesce(F.col(value) > new, F.lit(False))
     return above_old != above_new
 
 
@@ -81,11 +81,11 @@ def _stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, partners:
     affected = fresh.select("bucket")
     validated = _read_or_none(spark, f"{out}/validated")
     if validated is not None:
-        before = _means(sums.where(F.col("batch_id") < batch_id)).select(
-            F.col("avg_qty").alias("old_qty"), F.col("avg_price").alias("old_price"))
-        now = means_now.select(F.col("avg_qty").alias("new_qty"), F.col("avg_price").alias("new_price"))
-        flips = validated.where(F.col("has_error")).crossJoin(F.broadcast(before.crossJoin(now))) \
-            .where(_flips("qty_c", "old_qty", "new_qty") | _flips("price_amt_c", "old_price", "new_price"))
+        before = mean_literals(_means(sums.where(F.col("batch_id") < batch_id)))
+        now = mean_literals(means_now)
+        flips = validated.where(F.col("has_error")) \
+            .where(_flips("qty_c", before["avg_qty"], now["avg_qty"])
+                   | _flips("price_amt_c", before["avg_price"], now["avg_price"]))
         affected = affected.unionByName(flips.select("bucket"))
     ids = sorted(r.bucket for r in affected.distinct().collect())
 
