@@ -196,7 +196,8 @@ def mail_folder(spark, scratch):
         (4, "Sent Mail", T0, _message(None, [("customer6.csv", feed, "attachment")])),
         (5, "Sent Mail", T0, _message("Out of office", [("customer8.csv", feed, "attachment")])),
         (6, "Sent Mail", T0 + dt.timedelta(days=1), _message("invoice", [("customer2.csv", b"invoice_no,qty\n5,6\n",
-                                                                         "attachment")])),
+                                                                         "attachment"),
+                                                                        ("scan.pdf", b"", "attachment")])),
     ]
     write_mail(spark, scratch, rows)
     write_landing(spark, scratch, [landing_row("customer2.csv", b"invoice_no,qty\n7,8\n", 1)])
@@ -221,6 +222,7 @@ def test_extract_and_name_attachments(spark, mail_folder):
 def test_mail_manifest_and_channel_precedence(spark, mail_folder, scratch):
     m = {r.source: r for r in intake.ingest_manifest(spark, mail_folder).collect()}
     assert m["1/3"].status == "error" and m["1/3"].reason
+    assert m["6/2"].status == "skipped" and m["6/2"].file_name == "scan.pdf"
     assert m["1/1"].status == "loaded" and m["1/1"].channel == "EMAIL"
     latest = {r.table_key: r for r in intake.latest_file_per_table(spark, mail_folder).collect()}
     assert latest["raw_customer2"].channel == "SFTP"
