@@ -119,14 +119,15 @@ class Network:
         odds = pooled @ self.p["out"] + self.p["bias"]
         return (odds, states, kept, weight, pooled) if keep else odds
 
-    def learn(self, v: Vocabulary, windows: np.ndarray, labels: np.ndarray, rate: float) -> float:
-        """One step of gradient descent on cross-entropy; returns the loss before it."""
+    def learn(self, v: Vocabulary, windows: np.ndarray, labels: np.ndarray, weights: np.ndarray,
+              rate: float) -> float:
+        """One step of gradient descent on weighted cross-entropy; returns the loss before it."""
         n, steps = windows.shape
         h, p = HIDDEN, self.p
         vectors, gates = self.inputs(v)
         odds, states, kept, weight, pooled = self.run(gates, windows, keep=True)
         chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        error = ((chance - labels) / n).astype(np.float32)
+        error = (weights * (chance - labels) / n).astype(np.float32)
         grads = {"out": pooled.T @ error, "bias": error.sum(keepdims=True)}
         d_pooled = error[:, None] * p["out"]
         both = np.stack([states[:, 0], states[::-1, 1]])
@@ -162,7 +163,7 @@ class Network:
         self._step("word", *_summed(v.rows[used], d_vectors[used, :WORD_SIZE]), rate)
         if len(v.runs):
             self._step("run", *_summed(v.runs, np.repeat(d_vectors[v.has_runs, WORD_SIZE:], v.run_counts, axis=0)), rate)
-        return float(np.mean(np.logaddexp(0, odds) - labels * odds))
+        return float(np.mean(weights * (np.logaddexp(0, odds) - labels * odds)))
 
     def _step(self, name: str, rows, grad: np.ndarray, rate: float) -> None:
         """Each value moves by its gradient over the root of its recent mean square."""

@@ -48,22 +48,26 @@ def highest(network: Network, texts: pa.Array) -> np.ndarray:
     return best
 
 
-def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, batch: int = 256, rate: float = 0.02) -> Network:
+def train(texts: list[bytes], labels: np.ndarray, reads: int = 50_000, batch: int = 128,
+          rate: float = 0.02) -> Network:
     """Fit the network to windows of text that carry the label of their document.
 
-    A toxic document has clean windows too. So after two rounds over all windows, those of
-    toxic documents count as toxic only where the network finds them likely to be, and of the
-    clean ones mainly those that it isn't sure of are read again.
+    A toxic document has clean windows too. So after a third of the rounds over all windows,
+    those of toxic documents count as toxic only where the network finds them likely to be, and
+    of the clean ones mainly those that it isn't sure of are read again. About ``reads`` windows
+    are read in all, in 5 to 30 rounds; the rarer label weighs as much as the other.
     """
     network, rng = Network(), np.random.default_rng(11)
-    order = rng.permutation(len(texts))
+    rounds = min(30, max(5, reads // len(texts)))
+    batch = min(batch, max(16, len(texts) // 40))
     use = np.ones(len(texts), bool)
-    for epoch in range(epochs):
-        if epoch >= 2:
+    for k in range(rounds):
+        if k >= rounds / 3:
             odds = np.concatenate([highest(network, pa.array(texts[i:i + 2000], pa.binary()))
                                    for i in range(0, len(texts), 2000)])
             use = np.where(labels == 1, odds > 0, (odds > -5) | (rng.random(len(odds)) < 0.2))
-        chosen = rng.permutation(order[use[order]])
+        chosen = rng.permutation(np.flatnonzero(use))
+        toxic = min(0.9, max(0.1, labels[chosen].mean())) if len(chosen) else 0.5
         for at in range(0, len(chosen), batch):
             part = chosen[at:at + batch]
             words = Words(pa.array([texts[i] for i in part], pa.binary()), STOPS, LOWER)
@@ -71,8 +75,9 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 6, batch: int =
                 continue
             vocabulary = Vocabulary(words)
             starts, owner = windows_of(words)
-            network.learn(vocabulary, window_words(words, vocabulary, starts, owner), labels[part][owner],
-                          rate * 0.7 ** epoch)
+            given = labels[part][owner]
+            network.learn(vocabulary, window_words(words, vocabulary, starts, owner), given,
+                          np.where(given == 1, 0.5 / toxic, 0.5 / (1 - toxic)), rate * 0.1 ** (k / rounds))
     return network
 
 
