@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +92,21 @@ def without(text: bytes, spans: list[dict]) -> tuple[bytes, int, int]:
     return b"".join([*kept, text[at:]]), len(starts), int(gone.sum())
 
 
+def _zipped(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``text`` compressed, for texts that are about to be shuffled."""
+    def run(batches):
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for part in slices(batches):
+            at = part.schema.get_field_index("text")
+            yield part.set_column(at, "text", pa.array(map(pack, part.column(at).to_pylist()), pa.binary()))
+
+    return rows.mapInArrow(run, rows.schema)
+
+
+def _unzipped(column: pa.Array) -> pa.Array:
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, column.to_pylist()), pa.binary())
+
+
 def repeated_passages(documents: DataFrame, window: int = 35, seed_words: int = 8) -> DataFrame:
     """Factor every text against all texts and cut out what occurs more than once.
 
@@ -126,15 +142,15 @@ def repeated_passages(documents: DataFrame, window: int = 35, seed_words: int =
     hits = seeds.join(shared, "seed", "left_semi").groupBy("key1").agg(F.collect_set("seed").alias("seeds"))
     wanted = copies.join(hits, "key1", "left")
 
-    one_each = docs.alias("d").join(
+    one_each = _zipped(docs).alias("d").join(
         wanted.alias("w"), (F.col("d.key1") == F.col("w.key1")) & (F.col("d.key2") == F.col("w.key2"))
         & F.col("d.doc_id").eqNullSafe(F.col("first_id")))
     texts = saved(one_each.select("d.key1", "d.key2", F.monotonically_increasing_id().alias("text_id"),
                                   "copies", "seeds", "text"), "texts")
 
     def find_windows(batches):
-        for part in slices(batches, limit=SLICE):
-            words = Words(part.column("text"))
+        for part in slices(batches, limit=SLICE // 2):
+            words = Words(_unzipped(part.column("text")))
             _, smallest, inside = window_seeds(words, window, seed_words)
             known = part.column("seeds").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
             at = np.flatnonzero(inside & np.isin(smallest, known))
@@ -159,10 +175,10 @@ def repeated_passages(documents: DataFrame, window: int = 35, seed_words: int =
                             [("start", pa.int32()), ("length", pa.int32()), ("source", pa.int64())])))])
 
     def cut(batches):
-        for part in slices(batches):
-            rows = part.drop_columns(["places"]).to_pylist()
-            for row, places in zip(rows, part.column("places")):
-                text, spans = row.pop("text"), []
+        for part in slices(batches, limit=SLICE):
+            rows = part.drop_columns(["places", "text"]).to_pylist()
+            for row, text, places in zip(rows, _unzipped(part.column("text")).to_pylist(), part.column("places")):
+                spans = []
                 if row.pop("copies") > 1:
                     n = len(text.split())
                     spans = [{"start": 0, "length": n, "source": None}] if n >= window else []
