@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ SLICE = 1 << 20
 class Pieces:
     """Pieces of a text by a SentencePiece vocabulary, each different word broken up once."""
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    def __init__(self, path: str, most_words: int = 600_000):
         from sentencepiece import SentencePieceProcessor
         self.model = SentencePieceProcessor(model_file=path)
         self.is_byte = np.array([self.model.IsByte(i) for i in range(self.model.GetPieceSize())])
@@ -37,6 +39,12 @@ class Pieces:
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
 
+@lru_cache(maxsize=1)
+def pieces_of(name: str) -> Pieces:
+    """The pieces of a shipped vocabulary; one Python worker keeps its memory over all its tasks."""
+    return Pieces(shipped(name))
+
+
 def measure(ids: np.ndarray, chars: int, is_byte: np.ndarray) -> tuple[float, float, float]:
     """Characters per token, share of tokens that are single fallback bytes, bits of entropy per token."""
     if not len(ids):
@@ -52,7 +60,7 @@ def text_measures(documents: DataFrame, vocabulary: str) -> DataFrame:
     kind = source.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
-        pieces = Pieces(shipped(name))
+        pieces = pieces_of(name)
         for part in slices(batches, limit=SLICE):
             words = Words(part.column("text"))
             starts_char = (words.data & 0xC0) != 0x80

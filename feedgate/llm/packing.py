@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.llm.common import slices, table
-from feedgate.llm.tokens import BYTE_BPE, Encoder, ship_vocabulary, shipped, vocabulary_path
+from feedgate.llm.tokens import BYTE_BPE, encoder, ship_vocabulary, vocabulary_path
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 GROUP_DOCUMENTS = 20_000
@@ -80,7 +80,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, capacities: Sequence[i
     largest = max(capacities)
 
     def run(batches):
-        encoder, first_bin = Encoder(shipped(name)), TaskContext.get().partitionId() << 33
+        first_bin = TaskContext.get().partitionId() << 33
         ids, sizes = [], []
 
         def packed():
@@ -96,7 +96,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, capacities: Sequence[i
         for part in slices(batches):
             id_type = part.column("doc_id").type
             ids += part.column("doc_id").to_pylist()
-            sizes += [len(x) // 4 + 1 for x in encoder.encode(part.column("text"))]
+            sizes += [len(x) // 4 + 1 for x in encoder(name).encode(part.column("text"))]
             if len(ids) >= group_documents:
                 yield packed()
                 ids, sizes = [], []

@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedgate.llm.common import slices, table
-from feedgate.llm.tokens import BYTE_BPE, Encoder, ship_vocabulary, shipped, vocabulary_path
+from feedgate.llm.common import saved, slices, table
+from feedgate.llm.tokens import BYTE_BPE, encoder, ship_vocabulary, vocabulary_path
 from feedgate.workspace import workspace
 
 SLOT_BITS = 20
@@ -108,11 +108,47 @@ def decode(n: int, lanes: int, payload: bytes, checkpoints: list[dict], code: Co
     return out
 
 
-def _ids(batches, vocabulary: str, end_id: int):
-    """For each slice of documents: the slice, and the ids of each text with the end id."""
-    encoder, end = Encoder(shipped(vocabulary)), np.array([end_id], "<u4").tobytes()
-    for part in slices(batches):
-        yield part, [ids + end for ids in encoder.encode(part.column("text"))]
+def _blocks_of_ids(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+    """The ids of successive documents in blocks, as two tables of halves: the high one is mostly zeros."""
+    end = np.array([end_id], "<u4").tobytes()
+
+    def run(batches):
+        part, block, doc_ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
+
+        def close():
+            halves = np.frombuffer(b"".join(texts), "<u2").reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([
+                pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([doc_ids], pa.list_(pa.int64())),
+                pa.array([[len(t) // 4 for t in texts]], pa.list_(pa.int64())),
+                *(pa.array([halves[:, k].tobytes()], pa.binary()) for k in (0, 1))],
+                ["part", "block", "doc_ids", "doc_tokens", "low", "high"])
+
+        for rows in slices(batches):
+            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoder(vocabulary).encode(rows.column("text"))):
+                doc_ids.append(doc_id)
+                texts.append(ids + end)
+                size += len(ids) // 4 + 1
+                if size >= BLOCK_TOKENS:
+                    yield close()
+                    doc_ids, texts, size, block = [], [], 0, block + 1
+        if texts:
+            yield close()
+
+    ordered = (documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie"))
+               .repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie"))
+    return ordered.select("doc_id", "text").mapInArrow(
+        run, "part int, block int, doc_ids array<bigint>, doc_tokens array<bigint>, low binary, high binary")
+
+
+def _joined(row: dict) -> np.ndarray:
+    low, high = (np.frombuffer(row[k], "<u2").astype(np.uint32) for k in ("low", "high"))
+    return low | high << np.uint32(16)
+
+
+def _rows(batches):
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
 def write_corpus(documents: DataFrame, path: str, vocabulary: str, end_id: int) -> None:
@@ -123,18 +159,18 @@ def write_corpus(documents: DataFrame, path: str, vocabulary: str, end_id: int)
     to each other. Frequencies are counted over all documents before any is coded.
     """
     spark = documents.sparkSession
-    name = ship_vocabulary(spark, vocabulary)
+    plain = saved(_blocks_of_ids(documents, ship_vocabulary(spark, vocabulary), end_id), "ids")
 
     def count(batches):
         totals = np.zeros(0, np.int64)
-        for _, texts in _ids(batches, name, end_id):
-            found = np.bincount(np.frombuffer(b"".join(texts), "<u4"), minlength=len(totals))
+        for row in _rows(batches):
+            found = np.bincount(_joined(row), minlength=len(totals))
             found[:len(totals)] += totals
             totals = found
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["token", "times"])
 
-    counts = (documents.select("text").mapInArrow(count, "token bigint, times bigint")
+    counts = (plain.select("low", "high").mapInArrow(count, "token bigint, times bigint")
               .groupBy("token").agg(F.sum("times").alias("times")).orderBy("token").toPandas())
     counts["slots"] = shares(counts["times"].to_numpy())
     spark.createDataFrame(counts, "token bigint, times bigint, slots bigint").coalesce(1).write.parquet(
@@ -142,31 +178,14 @@ def write_corpus(documents: DataFrame, path: str, vocabulary: str, end_id: int)
     code = spark.sparkContext.broadcast((counts["token"].to_numpy(), counts["slots"].to_numpy()))
 
     def pack(batches):
-        table_, part, block = Code(*code.value), TaskContext.get().partitionId(), 0
-        doc_ids, texts, size = [], [], 0
-
-        def close():
-            ids = np.frombuffer(b"".join(texts), "<u4")
-            lanes, payload, checkpoints = encode(ids, table_)
-            return pa.RecordBatch.from_pylist([{
-                "part": part, "block": block, "doc_ids": doc_ids, "doc_tokens": [len(t) // 4 for t in texts],
-                "lanes": lanes, "payload": payload, "checkpoints": checkpoints}], BLOCKS)
-
-        for rows, encoded in _ids(batches, name, end_id):
-            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoded):
-                doc_ids.append(doc_id)
-                texts.append(ids)
-                size += len(ids) // 4
-                if size >= BLOCK_TOKENS:
-                    yield close()
-                    doc_ids, texts, size, block = [], [], 0, block + 1
-        if texts:
-            yield close()
+        table_ = Code(*code.value)
+        for row in _rows(batches):
+            lanes, payload, checkpoints = encode(_joined(row), table_)
+            kept = {k: row[k] for k in ("part", "block", "doc_ids", "doc_tokens")}
+            yield pa.RecordBatch.from_pylist(
+                [kept | {"lanes": lanes, "payload": payload, "checkpoints": checkpoints}], BLOCKS)
 
-    ordered = (documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie"))
-               .repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie"))
-    ordered.select("doc_id", "text").mapInArrow(pack, BLOCKS_SQL).write.option("compression", "none").parquet(
-        f"{path}/blocks")
+    plain.mapInArrow(pack, BLOCKS_SQL).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read_corpus(spark: SparkSession, path: str, with_ids: bool = False) -> DataFrame:
@@ -188,20 +207,18 @@ def read_corpus(spark: SparkSession, path: str, with_ids: bool = False) -> DataF
 
     def unpack(batches):
         table_ = Code(*code.value)
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                ends = np.cumsum(row["doc_tokens"])
-                ids = decode(int(ends[-1]), row["lanes"], row["payload"], row["checkpoints"], table_)
-                texts = np.split(ids, ends[:-1])
-                columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends - row["doc_tokens"]),
-                           pa.array(row["doc_tokens"], pa.int64()),
-                           pa.array([zlib.crc32(t.tobytes()) for t in texts], pa.int64())]
-                names = ["doc_id", "start", "n_tokens", "ids_crc32"]
-                if with_ids:
-                    columns.append(pa.array([t.astype(np.int64) for t in texts], pa.list_(pa.int64())))
-                    names.append("ids")
-                yield pa.RecordBatch.from_arrays(columns, names)
+        for row in _rows(batches):
+            ends = np.cumsum(row["doc_tokens"])
+            ids = decode(int(ends[-1]), row["lanes"], row["payload"], row["checkpoints"], table_)
+            texts = np.split(ids, ends[:-1])
+            columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends - row["doc_tokens"]),
+                       pa.array(row["doc_tokens"], pa.int64()),
+                       pa.array([zlib.crc32(t.tobytes()) for t in texts], pa.int64())]
+            names = ["doc_id", "start", "n_tokens", "ids_crc32"]
+            if with_ids:
+                columns.append(pa.array([t.astype(np.int64) for t in texts], pa.list_(pa.int64())))
+                names.append("ids")
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return blocks.join(starts, ["part", "block"]).mapInArrow(
         unpack, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<bigint>" * with_ids)

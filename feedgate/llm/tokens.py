@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
@@ -39,7 +40,7 @@ class Encoder:
     Texts with white space runs, where that can differ, are encoded in one piece.
     """
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
@@ -47,7 +48,7 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
+        return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
@@ -66,3 +67,9 @@ class Encoder:
                 if new:
                     self.known.update(zip(new, self._encode([" " + w for w in new])))
                 yield b"".join([self._encode([first])[0] if first else b"", *map(self.known.__getitem__, words)])
+
+
+@lru_cache(maxsize=1)
+def encoder(name: str) -> Encoder:
+    """The encoder of a shipped vocabulary; one Python worker keeps its memory over all its tasks."""
+    return Encoder(shipped(name))
