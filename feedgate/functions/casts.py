@@ -21,11 +21,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted spellings, anchored so nothing may surround them.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-COMPACT_DATE_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
-DASH_DATE_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
-SLASH_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+COMPACT_DATE_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2})\z"
+DASH_DATE_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z"
+SLASH_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 EMPTY_DATE = "1900-01-01 00:00:00"
 
@@ -60,9 +60,9 @@ _YEAR = r"(?:175[3-9]|17[6-9][0-9]|1[89][0-9]{2}|[2-9][0-9]{3})"
 ANY_DATE_PATTERN = (
     r"^(?:" + _YEAR + r"-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)?"
     r"|" + _YEAR + r"[0-9]{4}"
-    r"|[0-9]{1,2}-[0-9]{1,2}-" + _YEAR + r"|[0-9]{1,2}/[0-9]{1,2}/" + _YEAR + r")$"
+    r"|[0-9]{1,2}-[0-9]{1,2}-" + _YEAR + r"|[0-9]{1,2}/[0-9]{1,2}/" + _YEAR + r")\z"
 )
-_MONTH_FIRST = r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})$"
+_MONTH_FIRST = r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})\z"
 
 
 def to_timestamp_ntz(c: Column | str) -> Column:
@@ -98,12 +98,12 @@ def date_shape(c: Column | str) -> Column:
     return (
         F.when(c.isNull(), F.lit("null"))
         .when(c == "", F.lit("empty"))
-        .when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit("iso_date"))
+        .when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit("iso_date"))
         .when(
-            c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"),
+            c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"),
             F.lit("iso_datetime"),
         )
-        .when(c.rlike(r"^[0-9]{8}$"), F.lit("compact"))
+        .when(c.rlike(r"^[0-9]{8}\z"), F.lit("compact"))
         .when(c.rlike(DASH_DATE_PATTERN), F.lit("dash"))
         .when(c.rlike(SLASH_DATE_PATTERN), F.lit("slash"))
         .otherwise(F.lit("other"))

@@ -11,8 +11,7 @@ Only the decoding of bytes (CSV text, workbook XML, MIME) runs in Python,
 one file or message at a time inside ``mapInPandas``. Header clean-up,
 missing-value markers, trimming, width checks, file status and the choice of
 the file that fills each table are built-in column expressions and grouped
-aggregates. Every record row carries its file's header, so cleaning a record
-never needs a join back to its file, and a very large file cannot skew one.
+aggregates. Records meet their file's column positions in a join by source.
 """
 
 from __future__ import annotations
@@ -29,10 +28,9 @@ from feedgate.functions.text import (
     header_names,
     table_name_from_file,
 )
-from feedgate.operators.joins import sized_broadcast
 from feedgate.session import ship_package
 from feedgate.sinks.files import replace_partitions
-from feedgate.sources.parsers import ParseError, decode_file_name, parse_file, read_message
+from feedgate.sources.parsers import ParseError, decode_file_name, parse_file, read_message, read_subject
 
 RAW_CELL_WIDTH = 500
 MAIL_FOLDER = "Sent Mail"
@@ -86,17 +84,21 @@ def landing_candidates(landing: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- mail --
 
-def _read_messages(batches, term: str):
+def _read_messages(batches, term: str, parts: str):
     for pdf in batches:
         rows = []
         for uid, received_us, raw in zip(pdf["uid"], pdf["received_us"], pdf["raw"]):
-            try:
-                subject, kept, attachments = read_message(bytes(raw), term)
-            except Exception:  # a message that cannot be parsed is simply not selected
-                subject, kept, attachments = None, False, []
+            subject, kept = read_subject(bytes(raw or b""), term)
+            attachments = []
+            if kept and parts != "subjects":
+                try:
+                    attachments = read_message(bytes(raw), term)[2]
+                except Exception:  # an attachment of no content, so that the manifest reports the message
+                    attachments = [(None, b"")]
             rows.append((uid, received_us, subject, kept, 0, None, None, None))
             for pos, (name, payload) in enumerate(attachments, start=1):
-                rows.append((uid, received_us, subject, kept, pos, name, decode_file_name(name), payload))
+                rows.append((uid, received_us, subject, kept, pos, name, decode_file_name(name),
+                             None if parts == "names" else payload))
             if len(rows) >= _OUT_CHUNK:
                 yield pd.DataFrame(rows, columns=_MAIL_COLUMNS)
                 rows = []
@@ -107,14 +109,17 @@ _MAIL_COLUMNS = ["uid", "received_us", "subject", "kept", "position", "raw_name"
 
 
 def read_mailbox(spark: SparkSession, mail: DataFrame, folder: str = MAIL_FOLDER,
-                 term: str = MAIL_TERM) -> DataFrame:
-    """One row per message of ``folder`` (position 0: subject, kept) and one per attachment of kept messages."""
+                 term: str = MAIL_TERM, parts: str = "content") -> DataFrame:
+    """One row per message of ``folder`` (position 0: subject, kept) and one per attachment of kept messages.
+
+    ``parts`` limits the work to what is needed: 'subjects' (headers only), 'names' or 'content'.
+    """
     _python_batches(spark)
     ntz = isinstance(mail.schema["received_at"].dataType, TimestampNTZType)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", epoch, F.col("received_at")) if ntz else F.unix_micros("received_at")
     msgs = mail.where(F.col("folder") == folder).select("uid", micros.alias("received_us"), "raw")
-    parsed = msgs.mapInPandas(lambda it: _read_messages(it, term), MAIL_SCHEMA)
+    parsed = msgs.mapInPandas(lambda it: _read_messages(it, term, parts), MAIL_SCHEMA)
     back = F.timestamp_add("MICROSECOND", F.col("received_us"), epoch) if ntz \
         else F.timestamp_micros("received_us")
     return parsed.withColumn("received_at", back).drop("received_us")
@@ -160,7 +165,7 @@ def mail_candidates(mailbox: DataFrame, as_of: str) -> DataFrame:
 
 # ------------------------------------------------------------------ parsing --
 
-def _parse_files(batches):
+def _parse_files(batches, headers_only: bool = False):
     def frame(rows):
         return pd.DataFrame(rows, columns=["source", "row_no", "header", "cells", "error"])
 
@@ -175,8 +180,11 @@ def _parse_files(batches):
             except ParseError as e:
                 rows.append((source, 0, None, None, str(e)))
                 continue
+            except Exception as e:  # whatever is wrong with a file, it fails alone
+                rows.append((source, 0, None, None, f"cannot be read: {type(e).__name__}: {e}"))
+                continue
             rows.append((source, 0, header, None, None))
-            for n, cells in enumerate(data, start=1):
+            for n, cells in enumerate(() if headers_only else data, start=1):
                 rows.append((source, n, None, cells, None))
                 if len(rows) >= _OUT_CHUNK:
                     yield frame(rows)
@@ -184,10 +192,11 @@ def _parse_files(batches):
         yield frame(rows)
 
 
-def parse(spark: SparkSession, candidates: DataFrame) -> DataFrame:
-    """Decode every candidate: a row_no 0 row per file (header or error), then its data records."""
+def parse(spark: SparkSession, candidates: DataFrame, headers_only: bool = False) -> DataFrame:
+    """Decode every candidate: a row_no 0 row per file (header or error), then its data records, if asked."""
     _python_batches(spark)
-    return candidates.select("source", "kind", "content").mapInPandas(_parse_files, PARSED_SCHEMA)
+    return candidates.select("source", "kind", "content").mapInPandas(
+        lambda it: _parse_files(it, headers_only), PARSED_SCHEMA)
 
 
 def file_headers(parsed: DataFrame) -> DataFrame:
@@ -221,7 +230,7 @@ def header_positions(headers: DataFrame) -> DataFrame:
 
 def records_with_header(parsed: DataFrame, headers: DataFrame) -> DataFrame:
     """Data records with their file's header as written: source, row_no, header, cells."""
-    h = sized_broadcast(headers.select("source", "header"))
+    h = headers.select("source", "header")
     return parsed.where(F.col("row_no") > 0).select("source", "row_no", "cells") \
         .join(h, on="source").select("source", "row_no", "header", "cells")
 
@@ -233,7 +242,7 @@ def cleaned_records(parsed: DataFrame, headers: DataFrame) -> DataFrame:
     The per-file column positions are joined by source (broadcast while the
     file list is small enough), so no record re-derives its file's header.
     """
-    h = sized_broadcast(headers.select("source", "kept_idx", "kept_names"))
+    h = headers.select("source", "kept_idx", "kept_names")
     recs = parsed.where(F.col("row_no") > 0).select("source", "row_no", "cells").join(h, on="source")
     cells = F.transform("kept_idx", lambda i: clean_cell(F.element_at("cells", i)))
     out = recs.select("source", "row_no", F.col("kept_names").alias("columns"), cells.alias("cells"))
@@ -292,7 +301,7 @@ def latest_files(files: DataFrame) -> DataFrame:
 
 def raw_rows(cleaned: DataFrame, winners: DataFrame) -> DataFrame:
     """Cleaned records of each table's winning file: table_name, source, row_no, columns, cells."""
-    w = sized_broadcast(winners.select("source", "table_name", "table_key"))
+    w = winners.select("source", "table_name", "table_key")
     return cleaned.join(w, on="source").select(
         "table_key", "table_name", "source", "row_no", "columns", "cells")
 

@@ -13,26 +13,27 @@ import email
 import email.utils
 import io
 import re
+import sys
+from email.errors import MessageError
 from email.header import decode_header, make_header
 
-from feedgate.sources.xlsx import WorkbookError, read_first_sheet
-
-DELIMITED_SUFFIXES = (".csv", ".txt")
-WORKBOOK_SUFFIXES = (".xlsx",)
+from feedgate.sources.xlsx import read_first_sheet
 
 
 class ParseError(ValueError):
     """A delivered file cannot be read as its kind."""
 
 
-def file_kind(file_name: str | None) -> str:
-    """'delimited', 'workbook' or 'unsupported', from the name's suffix ignoring case."""
-    name = (file_name or "").lower()
-    if name.endswith(DELIMITED_SUFFIXES):
-        return "delimited"
-    if name.endswith(WORKBOOK_SUFFIXES):
-        return "workbook"
-    return "unsupported"
+def _records(text: str, strict: bool) -> list[list[str]]:
+    """CSV records of ``text``, whose fields may have any length and hold lone carriage returns."""
+    csv.field_size_limit(sys.maxsize)
+    unused = (chr(c) for c in range(0xE000, 0xF8FF) if chr(c) not in text)
+    lone_cr, end = next(unused), next(unused)
+    lines = io.StringIO(re.sub("\r(?!\n)", lone_cr, text) + "\n" + end, newline="")
+    records = list(csv.reader(lines, strict=strict))
+    if records.pop() != [end]:
+        raise ParseError("unterminated quoted field")
+    return [[cell.replace(lone_cr, "\r") for cell in r] for r in records if r]
 
 
 def parse_delimited(content: bytes) -> tuple[list[str], list[list[str | None]]]:
@@ -50,12 +51,11 @@ def parse_delimited(content: bytes) -> tuple[list[str], list[list[str | None]]]:
     if text.startswith("\ufeff"):
         text = text[1:]
     try:
-        records = list(csv.reader(io.StringIO(text, newline=""), strict=True))
+        records = _records(text, strict=True)
     except csv.Error as e:
         if "unexpected end of data" in str(e):
             raise ParseError("unterminated quoted field") from e
-        records = list(csv.reader(io.StringIO(text, newline=""), strict=False))
-    records = [r for r in records if r]
+        records = _records(text, strict=False)
     if not records:
         raise ParseError("no header line")
     header, data = records[0], records[1:]
@@ -72,7 +72,7 @@ def parse_workbook(content: bytes) -> tuple[list[str | None], list[list[str | No
     """Header and data rows of a workbook's first sheet, padded to the widest row."""
     try:
         rows = read_first_sheet(content)
-    except (WorkbookError, ValueError, IndexError) as e:
+    except Exception as e:  # damaged archives and sheets fail in many ways
         raise ParseError(f"not a readable workbook: {e}") from e
     if not rows:
         return [], []
@@ -98,7 +98,7 @@ def decode_subject(value: str) -> str:
     value = _FOLD.sub("", value)
     try:
         return str(make_header(decode_header(value)))
-    except (LookupError, UnicodeError, ValueError):
+    except (LookupError, UnicodeError, ValueError, MessageError):
         return value
 
 
@@ -111,11 +111,27 @@ def decode_file_name(raw_name: str | None) -> str | None:
             if charset is not None:
                 text = data.decode(charset or "utf-8", errors="replace") if isinstance(data, bytes) else data
                 return text
-    except (LookupError, UnicodeError, ValueError):
+    except (LookupError, UnicodeError, ValueError, MessageError):
         return raw_name
     return raw_name
 
 
+def _payload(part) -> bytes:
+    """The bytes of an attachment: its decoded content, or an attached message as it stands."""
+    if part.get_content_type() == "message/rfc822" and part.is_multipart():
+        return part.get_payload(0).as_bytes()
+    return b"" if part.is_multipart() else (part.get_payload(decode=True) or b"")
+
+
+def read_subject(raw: bytes, term: str) -> tuple[str | None, bool]:
+    """The decoded subject of a message and whether it mentions ``term``; reads its headers only."""
+    subject = email.message_from_bytes(re.split(rb"\r?\n\r?\n", raw, maxsplit=1)[0]).get("Subject")
+    if subject is None:
+        return None, False
+    subject = decode_subject(str(subject))
+    return subject, term.lower() in subject.lower()
+
+
 def read_message(raw: bytes, term: str) -> tuple[str | None, bool, list[tuple[str | None, bytes]]]:
     """(decoded subject, whether it mentions ``term``, attachments of a kept message).
 
@@ -123,20 +139,15 @@ def read_message(raw: bytes, term: str) -> tuple[str | None, bool, list[tuple[st
     depth first in document order (nested multiparts included), each with its
     raw filename parameter (encoded words kept) and its decoded payload.
     """
-    msg = email.message_from_bytes(raw)
-    subject_raw = msg.get("Subject")
-    if subject_raw is None:
-        return None, False, []
-    subject = decode_subject(str(subject_raw))
-    if term.lower() not in subject.lower():
+    subject, kept = read_subject(raw, term)
+    if not kept:
         return subject, False, []
     attachments = []
-    for part in msg.walk():
+    for part in email.message_from_bytes(raw).walk():
         if part.get_content_disposition() != "attachment":
             continue
         name = part.get_param("filename", header="content-disposition")
         if isinstance(name, tuple):
             name = email.utils.collapse_rfc2231_value(name)
-        payload = b"" if part.is_multipart() else (part.get_payload(decode=True) or b"")
-        attachments.append((name, payload))
+        attachments.append((name, _payload(part)))
     return subject, True, attachments

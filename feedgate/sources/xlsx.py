@@ -11,6 +11,7 @@ import io
 import math
 import re
 import zipfile
+from datetime import datetime, timedelta
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -20,8 +21,8 @@ _NS_PKG_REL = "http://schemas.openxmlformats.org/package/2006/relationships"
 _M = "{%s}" % _NS_MAIN
 
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
-# Characters XML 1.0 cannot carry; the format writes them as _xHHHH_.
-_XML_BAD = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
+# Characters XML 1.0 cannot carry, or changes (a carriage return); the format writes them as _xHHHH_.
+_XML_BAD = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]")
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
@@ -62,6 +63,30 @@ def _number_text(raw: str) -> str:
     return repr(value)
 
 
+# Number formats that show a date: the built-in ones, and custom ones that name a day, month or year.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_NOT_A_CODE = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Numbers of the cell styles that show a date."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    styles = ET.fromstring(z.read("xl/styles.xml"))
+    dates = _DATE_FORMATS | {int(f.get("numFmtId")) for f in styles.iter(_M + "numFmt")
+                             if re.search("[dmy]", _NOT_A_CODE.sub("", f.get("formatCode", "")), re.I)}
+    cells = styles.find(_M + "cellXfs")
+    return {i for i, x in enumerate(cells if cells is not None else ()) if int(x.get("numFmtId", 0)) in dates}
+
+
+def _date_text(raw: str, first_day: datetime) -> str:
+    """A day count as yyyy-MM-dd HH:mm:ss, or as a number where it lies outside the calendar."""
+    try:
+        return str((first_day + timedelta(seconds=round(float(raw) * 86400))))
+    except (OverflowError, ValueError):
+        return _number_text(raw)
+
+
 def _text_of(node) -> str:
     """Concatenated text of a string item (plain ``t`` or rich-text runs)."""
     return "".join(t.text or "" for t in node.iter(_M + "t"))
@@ -85,7 +110,7 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
     """Rows of the first sheet that hold at least one value, as text; gaps are None.
 
     Strings are returned as stored, whole numbers as plain digits, other numbers
-    as their shortest decimal text.
+    as their shortest decimal text, and dates as yyyy-MM-dd HH:mm:ss.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as z:
@@ -94,6 +119,10 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
                 sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
                 shared = [_unescape(_text_of(si)) for si in sst.iter(_M + "si")]
             sheet = ET.fromstring(z.read(_first_sheet_path(z)))
+            dates = _date_styles(z)
+            book = ET.fromstring(z.read("xl/workbook.xml")).find(_M + "workbookPr")
+            late = book is not None and book.get("date1904") in ("1", "true")
+            first_day = datetime(1904, 1, 1) if late else datetime(1899, 12, 30)
     except (zipfile.BadZipFile, KeyError, ET.ParseError, EOFError, OSError) as e:
         raise WorkbookError(str(e)) from e
 
@@ -122,6 +151,8 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
                 value = _unescape(v.text)
             elif kind == "b":
                 value = "True" if v.text.strip() == "1" else "False"
+            elif int(c.get("s", 0)) in dates:
+                value = _date_text(v.text, first_day)
             else:
                 value = _number_text(v.text)
             if value is not None:
