@@ -1,23 +1,10 @@
-"""Join helpers for dimension lookups whose size is checked before broadcasting."""
+"""Join helpers for lookups; Spark picks broadcast or shuffled joins by the size in bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is shipped to every executor only while it has at most this
-# many rows (narrow keys: tens of MB); beyond it the lookup falls back to a
-# shuffled join (with adaptive skew splitting on the large side).
-BROADCAST_MAX_ROWS = 500_000
-
-
-def sized_broadcast(lookup: DataFrame, bound: DataFrame | None = None,
-                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast when its row count (or that of ``bound``,
-    an input it is derived from without growing) is at most ``max_rows``."""
-    n = (bound if bound is not None else lookup).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
 
 def mark_known(rows: DataFrame, keys: DataFrame, on: list[str], flag: str) -> DataFrame:
     """Add a boolean ``flag``: whether the row's ``on`` values occur in ``keys``.

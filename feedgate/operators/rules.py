@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.casts import fold, to_double, to_long, to_timestamp_ntz
-from feedgate.operators.joins import mark_known, sized_broadcast
+from feedgate.operators.joins import mark_known
 
 STAGING_COLUMNS = (
     "invoice_no", "invoice_dt", "cust_name", "warehouse_loc", "qty", "price_amt", "partner_code",
@@ -86,22 +86,34 @@ def with_typed(df: DataFrame) -> DataFrame:
     })
 
 
-def column_means(staging: DataFrame) -> DataFrame:
-    """One row: truncated mean quantity and mean price over every staging row.
+def mean_parts() -> list[Column]:
+    """Aggregates of staging text from which :func:`means_of_parts` derives the means.
 
-    A global aggregate with map-side partial sums; the integer sum is taken as
-    DECIMAL(38,0) so it cannot overflow however many rows there are.
+    Integers, and prices below 10^15, are summed as decimals, which is exact, so the
+    means do not depend on the order or partitioning of the rows.
     """
-    qty = to_long("qty")
-    price = to_double("price_amt")
-    return staging.agg(
-        F.sum(qty.cast("decimal(38,0)")).alias("_sum_qty"),
-        F.count(qty).alias("_n_qty"),
-        F.avg(price).alias("avg_price"),
-    ).select(
-        F.when(F.col("_n_qty") > 0, F.expr("_sum_qty div _n_qty").cast("long")).alias("avg_qty"),
-        "avg_price",
-    )
+    qty, price = to_long("qty"), to_double("price_amt")
+    small = F.abs(price) < 1e15
+    return [F.sum(qty.cast("decimal(38,0)")).alias("sum_qty"), F.count(qty).alias("n_qty"),
+            F.sum(F.when(small, price.cast("decimal(28,12)"))).alias("sum_price"),
+            F.sum(F.when(~small, price)).alias("sum_large"), F.count(price).alias("n_price"),
+            F.min(price).alias("min_price"), F.max(price).alias("max_price")]
+
+
+def means_of_parts(parts: DataFrame) -> DataFrame:
+    """One row: truncated mean quantity and mean price, from any number of rows of parts."""
+    total = parts.agg(*[F.sum(c).alias(c) for c in ("sum_qty", "n_qty", "sum_price", "sum_large", "n_price")],
+                      F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"))
+    price = F.coalesce(F.col("sum_price").cast("double"), F.lit(0.0)) + F.coalesce("sum_large", F.lit(0.0))
+    return total.select(
+        F.when(F.col("n_qty") > 0, F.expr("sum_qty div n_qty").cast("long")).alias("avg_qty"),
+        F.when(F.col("n_price") > 0, F.greatest("min_price", F.least("max_price", price / F.col("n_price"))))
+        .alias("avg_price"))
+
+
+def column_means(staging: DataFrame) -> DataFrame:
+    """One row: truncated mean quantity and mean price over every staging row."""
+    return means_of_parts(staging.agg(*mean_parts()))
 
 
 def required_messages(df: DataFrame) -> Column:
@@ -167,8 +179,8 @@ def with_master_flags(rows: DataFrame, partners: DataFrame, locations: DataFrame
     cannot multiply invoice rows) and broadcast only when its size allows.
     Expects ``partner_code_c`` on ``rows``.
     """
-    names = sized_broadcast(known_names(partners), bound=partners)
-    pairs = sized_broadcast(known_pairs(locations), bound=locations)
+    names = known_names(partners)
+    pairs = known_pairs(locations)
     out = rows.withColumns({
         "_name_key": fold("cust_name"),
         "_pair_code": F.col("partner_code_c"),

@@ -25,31 +25,25 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.functions.casts import to_double, to_long
 from feedgate.operators import split
 from feedgate.operators.dedup import ranking, with_rank_inputs
-from feedgate.operators.rules import STAGING_COLUMNS, mean_literals, with_messages
+from feedgate.operators.rules import STAGING_COLUMNS, mean_literals, mean_parts, means_of_parts, with_messages
 from feedgate.sinks.files import replace_partitions
 from feedgate.workspace import as_of_of, job_folder, read_table, stream_table
 
 BUCKETS = 256
+WRITERS = 16
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def _means(sums: DataFrame) -> DataFrame:
-    totals = sums.agg(F.sum("sum_qty").alias("sum_qty"), F.sum("n_qty").alias("n_qty"),
-                      F.sum("sum_price").alias("sum_price"), F.sum("n_price").alias("n_price"))
-    return totals.select(
-        F.when(F.col("n_qty") > 0, F.expr("sum_qty div n_qty")).cast("long").alias("avg_qty"),
-        F.when(F.col("n_price") > 0, F.col("sum_price") / F.col("n_price")).alias("avg_price"))
-
-
 def _flips(value: str, old, new):
     """The value is above exactly one of the two means, so its warning may change."""
     above_old = F.coalesce(F.col(value) > old, F.lit(False))
@@ -65,13 +59,9 @@ def _winners(rows: DataFrame) -> DataFrame:
 
 def _stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, partners: DataFrame,
                  locations: DataFrame, as_of: str, out: str, buckets: int, stage: str) -> None:
-    qty, price = to_long("qty"), to_double("price_amt")
-    batch.agg(
-        F.sum(qty.cast("decimal(38,0)")).alias("sum_qty"), F.count(qty).alias("n_qty"),
-        F.sum(price).alias("sum_price"), F.count(price).alias("n_price"),
-    ).write.mode("overwrite").parquet(f"{out}/sums/batch_id={batch_id}")
+    batch.agg(*mean_parts()).write.mode("overwrite").parquet(f"{out}/sums/batch_id={batch_id}")
     sums = spark.read.parquet(f"{out}/sums")
-    means_now = _means(sums.where(F.col("batch_id") <= batch_id))
+    means_now = means_of_parts(sums.where(F.col("batch_id") <= batch_id))
 
     bucket = F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int")
     _winners(batch.select(*STAGING_COLUMNS, F.lit(1).cast("long").alias("n_rows"))) \
@@ -81,7 +71,7 @@ def _stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, partners:
     affected = fresh.select("bucket")
     validated = _read_or_none(spark, f"{out}/validated")
     if validated is not None:
-        before = mean_literals(_means(sums.where(F.col("batch_id") < batch_id)))
+        before = mean_literals(means_of_parts(sums.where(F.col("batch_id") < batch_id)))
         now = mean_literals(means_now)
         flips = validated.where(F.col("has_error")) \
             .where(_flips("qty_c", before["avg_qty"], now["avg_qty"])
@@ -107,8 +97,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, partners:
         _stage_batch(spark, batch, batch_id, partners, locations, as_of, out, buckets, stage)
     if spark.read.parquet(f"{stage}/buckets").isEmpty():
         return
-    # one writer per bucket: one new file per replaced bucket (the table has one row per key)
-    replace_partitions(spark.read.parquet(f"{stage}/validated").repartition("bucket"), f"{out}/validated", "bucket")
+    # each bucket is spread over several writers, so their number doesn't limit the tasks
+    rows = spark.read.parquet(f"{stage}/validated").repartition("bucket", F.pmod(F.hash("key"), F.lit(WRITERS)))
+    replace_partitions(rows, f"{out}/validated", "bucket")
 
 
 def final_table(spark: SparkSession, out: str) -> DataFrame:

@@ -27,6 +27,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
+    session.conf.set("feedgate.asOf", "2024-07-01 00:00:00")
     session.conf.set("feedgate.workspace", scratch + "/workspace")
     yield session
     session.stop()

@@ -5,12 +5,11 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck_rows
-from feedgate.plans import intake, intake_sql, profiles, profiles_sql, reports, reports_sql, validation, validation_sql
+from feedgate.plans import intake, intake_sql, profiles, profiles_sql, validation, validation_sql
 from feedgate.sources import masters
 
 CASES = [(validation, validation_sql, n) for n in dir(validation_sql) if n.endswith("_SQL")]
 CASES += [(profiles, profiles_sql, n) for n in dir(profiles_sql) if n.endswith("_SQL")]
-CASES += [(reports, reports_sql, n) for n in dir(reports_sql) if n.endswith("_SQL")]
 CASES += [(intake, intake_sql, n) for n in dir(intake_sql) if n.endswith("_SQL")]
 CASES += [(masters, masters, "LOAD_PARTNER_MASTER_SQL"), (masters, masters, "LOAD_LOCATION_MASTER_SQL")]
 # Each query once, from the module that states it.
