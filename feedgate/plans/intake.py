@@ -2,8 +2,7 @@
 
 Query functions take ``(spark, folder)`` where ``folder`` holds
 ``landing_files`` and ``mail_messages``. Jobs that write keep their tables
-under a workspace folder named after the job, so a rerun over the same
-inputs replaces exactly what the previous run wrote.
+in a new workspace folder for each run, unless they are given one.
 """
 
 from __future__ import annotations
@@ -14,24 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.sources import intake as I
-from feedgate.workspace import as_of_of, job_folder, read_table
+from feedgate.workspace import as_of_of, run_folder, read_table
 
 BOTH = ("EMAIL", "SFTP")
 
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "landing_files", spread=True)
+    return read_table(spark, folder, "landing_files")
 
 
-def _mailbox(spark: SparkSession, folder: str) -> DataFrame:
-    return I.read_mailbox(spark, read_table(spark, folder, "mail_messages", spread=True))
+def _mailbox(spark: SparkSession, folder: str, parts: str = "content") -> DataFrame:
+    return I.read_mailbox(spark, read_table(spark, folder, "mail_messages"), parts=parts)
 
 
-def _landing_parsed(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
-    cands = I.landing_candidates(_landing(spark, folder))
-    if kind:
-        cands = cands.where(F.col("kind") == kind)
-    out = job_folder(spark, folder, "intake", "decoded", kind or "all")
+def _landing_headers(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = I.parse(spark, I.landing_candidates(_landing(spark, folder)), headers_only=True)
+    return I.header_positions(I.file_headers(parsed))
+
+
+def _landing_parsed(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    cands = I.landing_candidates(_landing(spark, folder)).where(F.col("kind") == kind)
+    out = run_folder(spark, folder, "intake", "decoded", kind)
     I.parse(spark, cands).write.mode("overwrite").parquet(f"{out}/parsed")
     return spark.read.parquet(f"{out}/parsed")
 
@@ -69,21 +71,19 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Clean header names of each parsed landing file."""
-    h = I.header_positions(I.file_headers(_landing_parsed(spark, folder)))
-    return h.select(F.col("source").alias("path"), "position", "raw_name", "clean_name")
+    return _landing_headers(spark, folder).select(F.col("source").alias("path"), "position", "raw_name", "clean_name")
 
 
 def drop_duplicate_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Which header positions are kept (first of each clean name) in each parsed landing file."""
-    h = I.header_positions(I.file_headers(_landing_parsed(spark, folder)))
-    return h.select(F.col("source").alias("path"), "position", "clean_name", "kept")
+    return _landing_headers(spark, folder).select(F.col("source").alias("path"), "position", "clean_name", "kept")
 
 
 # ------------------------------------------------------------------ mailbox --
 
 def filter_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Stored messages of the invoice folder whose decoded subject mentions invoices."""
-    return I.selected_messages(_mailbox(spark, folder))
+    return I.selected_messages(_mailbox(spark, folder, "subjects"))
 
 
 def extract_attachments(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def extract_attachments(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_file_names(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """A usable file name for every extracted attachment."""
-    return I.resolve_names(_mailbox(spark, folder), as_of_of(spark, as_of))
+    return I.resolve_names(_mailbox(spark, folder, "names"), as_of_of(spark, as_of))
 
 
 # ------------------------------------------------------------------- intake --
@@ -133,13 +133,14 @@ def run_intake(spark: SparkSession, cands: DataFrame, out: str) -> tuple[DataFra
     headers, cleaned = decode(spark, cands, out)
     I.manifest(cands, headers, cleaned).write.mode("overwrite").parquet(f"{out}/manifest")
     files = spark.read.parquet(f"{out}/manifest")
-    I.write_raw(I.raw_rows(cleaned, I.latest_files(files)), f"{out}/raw")
-    return files, spark.read.parquet(f"{out}/raw")
+    raw = I.raw_rows(cleaned, I.latest_files(files))
+    I.write_raw(raw, f"{out}/raw")
+    return files, spark.read.schema(raw.schema).parquet(f"{out}/raw")
 
 
 def _intake_job(spark: SparkSession, folder: str, channels, job: str, as_of: str | None,
                 out: str | None) -> tuple[DataFrame, DataFrame]:
-    out = out or job_folder(spark, folder, "intake", job)
+    out = out or run_folder(spark, folder, "intake", job)
     return run_intake(spark, candidates(spark, folder, channels, as_of, out), out)
 
 
@@ -148,16 +149,21 @@ MANIFEST_COLUMNS = ("channel", "source", "file_name", "table_name", "status", "n
 
 def ingest_manifest(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """One status row per inbound file from both channels."""
-    out = job_folder(spark, folder, "intake", "manifest")
+    out = run_folder(spark, folder, "intake", "manifest")
     cands = candidates(spark, folder, BOTH, as_of, out)
     return I.manifest(cands, *decode(spark, cands, out)).select(*MANIFEST_COLUMNS)
 
 
+def latest_files(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """The loaded file that finally fills each raw table, with its number of rows."""
+    out = run_folder(spark, folder, "intake", "latest")
+    cands = candidates(spark, folder, BOTH, as_of, out)
+    return I.latest_files(I.manifest(cands, *decode(spark, cands, out)))
+
+
 def latest_file_per_table(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """The loaded file that finally fills each raw table."""
-    out = job_folder(spark, folder, "intake", "latest")
-    cands = candidates(spark, folder, BOTH, as_of, out)
-    return I.latest_files(I.manifest(cands, *decode(spark, cands, out))).drop("n_rows")
+    return latest_files(spark, folder, as_of).drop("n_rows")
 
 
 def write_raw_tables(spark: SparkSession, folder: str, as_of: str | None = None,
@@ -182,7 +188,7 @@ def ingest_mail_invoices(spark: SparkSession, folder: str, as_of: str | None = N
 
 def header_layout_groups(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """Loaded files grouped by their kept clean column layout."""
-    out = job_folder(spark, folder, "intake", "layouts")
+    out = run_folder(spark, folder, "intake", "layouts")
     cands = candidates(spark, folder, BOTH, as_of, out)
     files = I.manifest(cands, *decode(spark, cands, out)).where(F.col("status") == "loaded")
     return files.groupBy(F.col("kept_names").alias("columns")).agg(

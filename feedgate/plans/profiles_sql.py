@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from feedgate.plans.reports_sql import ROUTE_REJECTS_SQL
 from feedgate.plans.validation_sql import (
-    MEANS_CTE,
-    MESSAGES_CTE,
     RANKED_CTE,
     STAGING,
     TYPED_CTE,
     sql_fold,
-    sql_long,
 )
 
 _WIDTHS = {"invoice_no": 100, "invoice_dt": 100, "cust_name": 1000, "warehouse_loc": 1000,
@@ -38,7 +34,7 @@ DUPLICATE_INVOICE_KEYS_SQL = f"""WITH {TYPED_CTE}, g AS (
   FROM typed GROUP BY key)
 SELECT * FROM g WHERE n_rows >= 2"""
 
-CROSS_PARTNER_INVOICE_CONFLICTS_SQL = f"""WITH {TYPED_CTE}, {MEANS_CTE}, {MESSAGES_CTE}, {RANKED_CTE},
+CROSS_PARTNER_INVOICE_CONFLICTS_SQL = f"""WITH {TYPED_CTE}, {RANKED_CTE},
 g AS (
   SELECT key, list_sort(list(DISTINCT partner_code_c) FILTER (WHERE partner_code_c IS NOT NULL)) AS partner_codes,
          count(*) AS n_rows,
@@ -61,32 +57,6 @@ SELECT partner_code, shape, count(*) AS n_rows, count(invoice_dt_c) AS n_convert
                    AND TRY_CAST(regexp_extract(invoice_dt, '^([0-9]{{1,2}})[-/]', 1) AS INTEGER) > 12) AS n_first_over_12
 FROM shaped GROUP BY partner_code, shape"""
 
-FEED_QUALITY_BY_PARTNER_SQL = f"""WITH {TYPED_CTE}, {MEANS_CTE}, {MESSAGES_CTE}, {RANKED_CTE}
-SELECT partner_code_c, count(*) AS n_staged,
-  count(*) FILTER (WHERE rn = 1 AND error_message NOT LIKE '%error:%') AS n_final,
-  count(*) FILTER (WHERE rn = 1 AND error_message LIKE '%error:%') AS n_error,
-  count(*) FILTER (WHERE rn > 1) AS n_superseded
-FROM ranked GROUP BY partner_code_c"""
-
-ERROR_COUNTS_BY_RULE_SQL = f"""WITH {TYPED_CTE}, {MEANS_CTE}, {MESSAGES_CTE}, {RANKED_CTE},
-parts AS (SELECT unnest(string_split(error_message, ' | ')) AS message FROM ranked WHERE rn = 1)
-SELECT message, split_part(message, ':', 1) AS severity,
-  CASE
-    WHEN message IN ('error: null invoice number', 'error: datatype mismatch - invoice number') THEN 1
-    WHEN message IN ('error: null invoice date', 'error: datatype mismatch - invoice date',
-                     'warning: future invoice date') THEN 2
-    WHEN message = 'error: null customer name' THEN 3
-    WHEN message = 'error: null warehouse location' THEN 4
-    WHEN message IN ('error: null partner code', 'error: datatype mismatch - partner code') THEN 5
-    WHEN message IN ('error: null price', 'error: datatype mismatch - price', 'warning: price out of range') THEN 6
-    WHEN message IN ('error: null quantity', 'error: datatype mismatch - quantity',
-                     'warning: quantity out of range') THEN 7
-    WHEN message = 'error: distributor not in master' THEN 8
-    WHEN message = 'error: partner-location mismatch' THEN 9
-  END AS slot,
-  count(*) AS n_rows
-FROM parts WHERE message <> '' GROUP BY message"""
-
 UNKNOWN_LOCATIONS_BY_PARTNER_SQL = f"""WITH {TYPED_CTE}, pairs AS (
   SELECT t.partner_code_c, t.warehouse_loc,
     EXISTS (SELECT 1 FROM locations l WHERE l.partner_code = t.partner_code_c
@@ -105,15 +75,3 @@ LOCATION_MASTER_DUPLICATES_SQL = f"""SELECT partner_code, {sql_fold('location')}
   list_sort(list(DISTINCT location)) AS spellings
 FROM locations WHERE partner_code IS NOT NULL AND location IS NOT NULL
 GROUP BY partner_code, {sql_fold('location')} HAVING count(*) >= 2"""
-
-REJECTS_BY_PARTNER_SQL = f"""WITH routed AS (SELECT {sql_long('partner_code')} AS partner_code_c, channel, error_message
-                FROM ({ROUTE_REJECTS_SQL})),
-totals AS (SELECT partner_code_c, channel, count(*) AS n_rows FROM routed GROUP BY ALL),
-msgs AS (SELECT partner_code_c, channel, unnest(string_split(error_message, ' | ')) AS message FROM routed),
-counted AS (SELECT partner_code_c, channel, message, count(*) AS n FROM msgs
-            WHERE starts_with(message, 'error:') GROUP BY ALL),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY partner_code_c, channel ORDER BY n DESC, message) AS rn
-           FROM counted)
-SELECT t.partner_code_c, t.channel, t.n_rows, r.message AS top_error, r.n AS n_top
-FROM totals t LEFT JOIN ranked r
-  ON t.partner_code_c IS NOT DISTINCT FROM r.partner_code_c AND t.channel = r.channel AND r.rn = 1"""

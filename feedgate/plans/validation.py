@@ -14,7 +14,7 @@ from feedgate.functions.casts import canonical_key as key_of
 from feedgate.functions.casts import fold, to_double, to_long, to_timestamp_ntz
 from feedgate.functions.text import null_marker, strip_text
 from feedgate.operators import dedup, split
-from feedgate.operators.joins import mark_known, sized_broadcast
+from feedgate.operators.joins import mark_known
 from feedgate.operators.rules import (
     STAGING_COLUMNS,
     known_names,
@@ -26,7 +26,7 @@ from feedgate.operators.rules import (
     with_typed,
 )
 from feedgate.operators.rules import column_means as means_of
-from feedgate.workspace import as_of_of, job_folder, read_table
+from feedgate.workspace import as_of_of, run_folder, read_table
 
 # Widest text each staging column may hold, in code points.
 STAGING_WIDTHS = {
@@ -36,19 +36,19 @@ STAGING_WIDTHS = {
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (read_table(spark, folder, "staged_invoices", spread=True),
+    return (read_table(spark, folder, "staged_invoices"),
             read_table(spark, folder, "partners"),
             read_table(spark, folder, "locations"))
 
 
 def column_means(spark: SparkSession, folder: str) -> DataFrame:
     """Truncated mean quantity and mean price over all staging rows."""
-    return means_of(read_table(spark, folder, "staged_invoices", spread=True))
+    return means_of(read_table(spark, folder, "staged_invoices"))
 
 
 def safe_cast_integers(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice number, quantity and partner code with their 64-bit integer values."""
-    s = read_table(spark, folder, "staged_invoices", spread=True)
+    s = read_table(spark, folder, "staged_invoices")
     return s.select("invoice_no", "qty", "partner_code",
                     to_long("invoice_no").alias("invoice_no_c"),
                     to_long("qty").alias("qty_c"),
@@ -57,45 +57,45 @@ def safe_cast_integers(spark: SparkSession, folder: str) -> DataFrame:
 
 def safe_cast_floats(spark: SparkSession, folder: str) -> DataFrame:
     """Price text with its double value."""
-    s = read_table(spark, folder, "staged_invoices", spread=True)
+    s = read_table(spark, folder, "staged_invoices")
     return s.select("price_amt", to_double("price_amt").alias("price_amt_c"))
 
 
 def safe_cast_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice date text with its timestamp value."""
-    s = read_table(spark, folder, "staged_invoices", spread=True)
+    s = read_table(spark, folder, "staged_invoices")
     return s.select("invoice_dt", to_timestamp_ntz("invoice_dt").alias("invoice_dt_c"))
 
 
 def canonical_key(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplication key of each distinct invoice number text."""
-    s = read_table(spark, folder, "staged_invoices", spread=True)
+    s = read_table(spark, folder, "staged_invoices")
     return s.select("invoice_no").distinct().select("invoice_no", key_of("invoice_no").alias("key"))
 
 
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
     """Each staging row with the messages of its NULL or empty fields."""
-    s = read_table(spark, folder, "staged_invoices", spread=True)
+    s = read_table(spark, folder, "staged_invoices")
     return s.select(*STAGING_COLUMNS, required_messages(s).alias("null_errors"))
 
 
 def check_types(spark: SparkSession, folder: str) -> DataFrame:
     """Each staging row with the datatype-mismatch messages of its present fields."""
-    s = with_typed(read_table(spark, folder, "staged_invoices", spread=True))
+    s = with_typed(read_table(spark, folder, "staged_invoices"))
     return s.select(*STAGING_COLUMNS, type_messages(s).alias("type_errors"))
 
 
 def check_future_date(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """Staging rows whose converted date lies strictly after the as-of time."""
     as_of = as_of_of(spark, as_of)
-    s = read_table(spark, folder, "staged_invoices", spread=True)
+    s = read_table(spark, folder, "staged_invoices")
     out = s.select(*STAGING_COLUMNS, to_timestamp_ntz("invoice_dt").alias("invoice_dt_c"))
     return out.where(F.col("invoice_dt_c") > F.lit(as_of).cast("timestamp_ntz"))
 
 
 def check_above_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows whose price or quantity is strictly above its global mean."""
-    s = read_table(spark, folder, "staged_invoices", spread=True)
+    s = read_table(spark, folder, "staged_invoices")
     flagged = s.withColumns(mean_literals(means_of(s))).select(
         *STAGING_COLUMNS,
         F.coalesce(to_double("price_amt") > F.col("avg_price"), F.lit(False)).alias("price_high"),
@@ -114,7 +114,7 @@ def compose_messages(spark: SparkSession, folder: str, as_of: str | None = None)
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """The newest staging row of every invoice key, with the key's row count."""
-    return dedup.latest_per_key(read_table(spark, folder, "staged_invoices", spread=True))
+    return dedup.latest_per_key(read_table(spark, folder, "staged_invoices"))
 
 
 def superseded_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +151,7 @@ def transform_and_load(spark: SparkSession, folder: str, as_of: str | None = Non
     """
     s, partners, locations = _inputs(spark, folder)
     return run_validation(spark, s, partners, locations, as_of_of(spark, as_of),
-                          out or job_folder(spark, folder, "validation"))
+                          out or run_folder(spark, folder, "validation"))
 
 
 def run_validation(spark: SparkSession, staging: DataFrame, partners: DataFrame,
@@ -169,11 +169,11 @@ def run_validation(spark: SparkSession, staging: DataFrame, partners: DataFrame,
 
 def check_in_master(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct distributor names on invoices and whether the partner master knows them."""
-    s = read_table(spark, folder, "staged_invoices", spread=True)
+    s = read_table(spark, folder, "staged_invoices")
     partners = read_table(spark, folder, "partners")
     names = s.where(F.col("cust_name").isNotNull()).groupBy("cust_name").agg(F.count(F.lit(1)).alias("n_rows"))
     names = names.withColumn("_name_key", fold("cust_name"))
-    known = sized_broadcast(known_names(partners), bound=partners)
+    known = known_names(partners)
     return mark_known(names, known, ["_name_key"], "in_master").select("cust_name", "n_rows", "in_master")
 
 
@@ -186,20 +186,20 @@ def _pairs(s: DataFrame) -> DataFrame:
 
 def _pair_flags(s: DataFrame, locations: DataFrame) -> DataFrame:
     pairs = _pairs(s).withColumns({"_pair_code": F.col("partner_code_c"), "_pair_loc": fold("warehouse_loc")})
-    known = sized_broadcast(known_pairs(locations), bound=locations)
+    known = known_pairs(locations)
     return mark_known(pairs, known, ["_pair_code", "_pair_loc"], "in_master").drop("_pair_code", "_pair_loc")
 
 
 def check_pair_in_master(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (partner code, location) pairs on invoices and whether the location master allows them."""
-    s = read_table(spark, folder, "staged_invoices", spread=True)
+    s = read_table(spark, folder, "staged_invoices")
     locations = read_table(spark, folder, "locations")
     return _pair_flags(s, locations).select("partner_code", "warehouse_loc", "partner_code_c", "n_rows", "in_master")
 
 
 def enforce_string_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows holding a value wider than the staging schema allows."""
-    s = read_table(spark, folder, "staged_invoices", spread=True)
+    s = read_table(spark, folder, "staged_invoices")
     over = F.array_compact(F.array(*[
         F.when(F.char_length(c) > w, F.lit(c)) for c, w in STAGING_WIDTHS.items()]))
     return s.select(*STAGING_COLUMNS, over.alias("over_width")).where(F.size("over_width") > 0)
@@ -207,11 +207,11 @@ def enforce_string_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows with empty cells and missing-value tokens turned into NULL."""
-    s = read_table(spark, folder, "staged_invoices", spread=True)
+    s = read_table(spark, folder, "staged_invoices")
     return s.select(*[null_marker(c).alias(c) for c in STAGING_COLUMNS])
 
 
 def trim_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows with surrounding white space stripped from every cell."""
-    s = read_table(spark, folder, "staged_invoices", spread=True)
+    s = read_table(spark, folder, "staged_invoices")
     return s.select(*[strip_text(c).alias(c) for c in STAGING_COLUMNS])

@@ -12,31 +12,20 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "feedgate.workspace"
 AS_OF_CONF = "feedgate.asOf"
 
-# Reporting cut-off of the shipped invoice preset; a run passes its own as_of
-# (or sets feedgate.asOf) so that reruns give identical tables.
-DEFAULT_AS_OF = "2024-07-01 00:00:00"
+_FIXED_CLOCK: list[str] = []
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """One input table of a folder of Parquet tables.
-
-    With ``spread``, a table whose scan yields fewer partitions than the
-    session has cores (a small table stored as one row group) is dealt out
-    round-robin over the cores first; large tables, which scan in many
-    splits, are returned as scanned.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One input table of a folder of Parquet tables."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
@@ -81,29 +70,36 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 
 
 def job_folder(spark: SparkSession, inputs: str, *parts: str) -> str:
-    """Default output folder of a job over the input folder ``inputs``.
-
-    Keyed by the job and by the input folder, so runs over different inputs
-    never share raw stores or stream checkpoints, while a rerun over the same
-    inputs replaces what the previous run wrote.
-    """
+    """Lasting folder of a job over the input folder ``inputs``, for streams that go on where they stopped."""
     digest = hashlib.sha1(inputs.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return workspace(spark, *parts, digest)
 
 
+def run_folder(spark: SparkSession, inputs: str, *parts: str) -> str:
+    """A new folder for one run of a job, so that no later run changes what this one returned."""
+    return f"{job_folder(spark, inputs, *parts)}/{uuid.uuid4().hex}"
+
+
+def fix_clock(as_of: str) -> None:
+    """Let all jobs of this process that are given no as-of time take ``as_of``, for repeatable reports."""
+    _FIXED_CLOCK[:] = [as_of]
+
+
 def as_of_of(spark: SparkSession, as_of: str | None = None) -> str:
-    """The run's as-of time: the argument, else the session setting, else the preset cut-off."""
-    return as_of or spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
+    """The run's as-of time: the argument, else the session setting, else the fixed clock, else now (UTC)."""
+    now = _FIXED_CLOCK[0] if _FIXED_CLOCK else datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    return as_of or spark.conf.get(AS_OF_CONF, None) or now
 
 
 __all__ = [
     "AS_OF_CONF",
-    "DEFAULT_AS_OF",
     "WORKSPACE_CONF",
     "as_of_of",
     "checkpoint_root",
+    "fix_clock",
     "job_folder",
     "read_table",
+    "run_folder",
     "stream_table",
     "workspace",
 ]
