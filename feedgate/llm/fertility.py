@@ -83,7 +83,7 @@ def text_measures(documents: DataFrame, vocabulary: str) -> DataFrame:
         [f"{c} bigint" for c in COUNTS] + [f"{m} double" for m in MEASURES]))
 
 
-def judge_fertility(documents: DataFrame, vocabulary: str, reach: float = 3.0) -> DataFrame:
+def judge_fertility(documents: DataFrame, vocabulary: str, reach: float = 5.0) -> DataFrame:
     """Keep texts that the tokenizer breaks up like others of their language and length.
 
     A text fails outright (``base_failed``) with fewer than 50 words, or when over half of its
@@ -91,8 +91,8 @@ def judge_fertility(documents: DataFrame, vocabulary: str, reach: float = 3.0) -
     of its group: the middle half of the group's values, widened on both sides by ``reach``
     times its own width. Groups are language (NULL is one) and length in doublings of tokens,
     since entropy grows with length; they are counted over all documents that pass the base
-    rules. A band reaches at least ``reach`` tenths of its middle (for the byte share, of 1), so a
-    group made up of copies doesn't reject the rest.
+    rules, copies once. A band reaches at least ``reach`` fiftieths of its middle (for the byte share,
+    of 1) beyond that middle half, so a group of much the same texts doesn't reject the rest.
 
     Returns ``doc_id``, the counts, ``base_failed``, ``kept`` and the three measures, one row per
     input row. NULL text counts as empty, and empty texts fail the base rules.
@@ -102,12 +102,12 @@ def judge_fertility(documents: DataFrame, vocabulary: str, reach: float = 3.0) -
         "doublings", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))), "measures")
     quarters = [F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000).alias(f"{m}_q")
                 for m in MEASURES]
-    bands = texts.where("not base_failed").groupBy(F.col("lang").alias("of_lang"),
-                                                   F.col("doublings").alias("of_doublings")).agg(*quarters)
+    bands = (texts.where("not base_failed").select("lang", "doublings", *MEASURES).distinct()
+             .groupBy(F.col("lang").alias("of_lang"), F.col("doublings").alias("of_doublings")).agg(*quarters))
     inside = F.lit(True)
     for m in MEASURES:
         low, middle, high = (F.col(f"{m}_q")[i] for i in range(3))
-        width = reach * F.greatest(high - low, 0.1 * (F.lit(1.0) if m == "byte_share" else middle))
+        width = reach * F.greatest(high - low, 0.02 * (F.lit(1.0) if m == "byte_share" else middle))
         inside &= F.col(m).between(low - width, high + width)
     judged = texts.join(bands, F.col("lang").eqNullSafe(F.col("of_lang"))
                         & (F.col("doublings") == F.col("of_doublings")), "left")
