@@ -16,7 +16,7 @@ from feedgate.functions.casts import canonical_key, date_shape, fold, to_long, t
 from feedgate.operators import split
 from feedgate.operators.dedup import ranking, with_rank_inputs
 from feedgate.operators.rules import MESSAGE_SLOTS, SEPARATOR, STAGING_COLUMNS, with_typed
-from feedgate.plans.validation import STAGING_WIDTHS, _pair_flags
+from feedgate.plans.validation import STAGING_WIDTHS, _pair_flags, accepted_rows
 from feedgate.workspace import as_of_of, read_table
 
 
@@ -191,3 +191,17 @@ def rejects_by_partner(spark: SparkSession, folder: str, as_of: str | None = Non
     return totals.join(top, on, "left").select(
         totals["partner_code_c"], totals["channel"], "n_rows",
         F.col("t.message").alias("top_error"), (-F.col("t.neg")).alias("n_top"))
+
+
+def monthly_invoice_totals(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Accepted invoices per partner, warehouse location and calendar month: count, quantity and amount.
+
+    Locations that differ only in case or trailing spaces are one. Quantities are summed exactly.
+    """
+    invoices = accepted_rows(spark, folder, as_of)
+    return invoices.groupBy(
+        "partner_code", fold("warehouse_loc").alias("location_key"),
+        F.trunc(F.col("invoice_dt").cast("date"), "month").alias("month"),
+    ).agg(F.count(F.lit(1)).alias("n_invoices"),
+          F.sum(F.col("qty").cast("decimal(28,0)")).cast("decimal(38,0)").alias("total_qty"),
+          F.sum("price_amt").alias("total_price"))
