@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,10 @@ from pyspark.sql import SparkSession
 # Two white space characters in a row, in any sense the tokenizer may give the word.
 SPACES = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]{2}"
 BYTE_BPE = "byte_bpe_50k.json"
+# Runs of Latin letters, and what stands between them. A space or apostrophe stays with the letters after it.
+LATIN = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
+PIECES = re.compile(rf"[{LATIN}]+|[^{LATIN}]+(?:(?<=[ '])[{LATIN}]+)?")
+NOT_LATIN = re.compile("[^\\x00-ɏ]")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -38,35 +44,47 @@ class Encoder:
     A byte-level tokenizer never joins a character to a space that follows it, so a
     text with single spaces is the sum of its words, each with the space before it.
     Texts with white space runs, where that can differ, are encoded in one piece.
+    Nor does it join letters to punctuation or digits, so a new word is the sum of its
+    runs of letters and the rest, most of which are known from other words.
     """
 
     def __init__(self, path: str, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _cut(self, word: str) -> list[str]:
+        if NOT_LATIN.search(word) or any(t in word for t in self.special):
+            return [word]
+        return PIECES.findall(word)
+
+    def _learn(self, words: set[str]) -> None:
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > self.most_words:
+            self.known, self.pieces, new = {}, {}, words
+        cut = [self._cut(" " + w) for w in new]
+        missing = list(set(chain.from_iterable(cut)).difference(self.pieces))
+        self.pieces.update(zip(missing, self._encode(missing)))
+        find = self.pieces.__getitem__
+        self.known.update(zip(new, (b"".join(map(find, pieces)) for pieces in cut)))
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for NULL."""
-        whole = pc.fill_null(pc.match_substring_regex(texts, SPACES), False).to_pylist()
-        for text, in_one in zip(texts.to_pylist(), whole):
-            if not text:
-                yield b""
-            elif in_one:
-                yield self._encode([text])[0]
-            else:
-                first, *words = text.split(" ")
-                new = list(set(words).difference(self.known))
-                if len(self.known) + len(new) > self.most_words:
-                    self.known, new = {}, list(set(words))
-                if new:
-                    self.known.update(zip(new, self._encode([" " + w for w in new])))
-                yield b"".join([self._encode([first])[0] if first else b"", *map(self.known.__getitem__, words)])
+        in_one = pc.fill_null(pc.match_substring_regex(texts, SPACES), False).to_pylist()
+        words = [[t or ""] if one else (t or "").split(" ") for t, one in zip(texts.to_pylist(), in_one)]
+        firsts = self._encode([w.pop(0) for w in words])
+        self._learn(set(chain.from_iterable(words)))
+        find = self.known.__getitem__
+        for first, rest in zip(firsts, words):
+            yield b"".join([first, *map(find, rest)])
 
 
 @lru_cache(maxsize=1)
