@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -76,15 +76,24 @@ class Encoder:
         find = self.pieces.__getitem__
         self.known.update(zip(new, (b"".join(map(find, pieces)) for pieces in cut)))
 
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for NULL."""
+        # Words are many short-lived objects without cycles; scans for cycles took a third of the time.
+        scans = gc.isenabled()
+        gc.disable()
+        try:
+            return self._ids(texts)
+        finally:
+            if scans:
+                gc.enable()
+
+    def _ids(self, texts: pa.Array) -> list[bytes]:
         in_one = pc.fill_null(pc.match_substring_regex(texts, SPACES), False).to_pylist()
         words = [[t or ""] if one else (t or "").split(" ") for t, one in zip(texts.to_pylist(), in_one)]
         firsts = self._encode([w.pop(0) for w in words])
         self._learn(set(chain.from_iterable(words)))
         find = self.known.__getitem__
-        for first, rest in zip(firsts, words):
-            yield b"".join([first, *map(find, rest)])
+        return [b"".join([first, *map(find, rest)]) for first, rest in zip(firsts, words)]
 
 
 @lru_cache(maxsize=1)
