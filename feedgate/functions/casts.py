@@ -81,6 +81,11 @@ def to_timestamp_ntz(c: Column | str) -> Column:
     )
 
 
+def month_first(c: Column | str) -> Column:
+    """Date text written day first (``31/12/2023``, ``31-12-2023``) with its month first; other text unchanged."""
+    return F.regexp_replace(_col(c), r"^([0-9]{1,2})([-/])([0-9]{1,2})\2([0-9]{4})\z", "$3$2$1$2$4")
+
+
 def fold(c: Column | str) -> Column:
     """Comparison form of free text: trailing spaces removed, then lower-cased."""
     return F.lower(F.rtrim(_col(c)))
