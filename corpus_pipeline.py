@@ -34,12 +34,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in an order that holds each source's target share throughout."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, place="mix_place")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign all tokens of the documents to training sequences."""
-    return pack_documents(docs, vocabulary_path(BYTE_BPE))
+    """Assign all tokens of the documents to training sequences, numbered in the order of the mix."""
+    return pack_documents(docs, vocabulary_path(BYTE_BPE), place="mix_place")
 
 
 STAGES = [

@@ -87,10 +87,15 @@ def mix(documents: DataFrame, weights: dict[str, float] | None = None, block_cha
         "row", "block", F.coalesce(position, last).alias("position"), "draw")
 
 
-def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
-    """``documents`` with the same rows and columns, stored in the order of the mix (see :func:`mix`)."""
+def mixed_documents(documents: DataFrame, place: str | None = None, **settings) -> DataFrame:
+    """``documents`` with the same rows and columns, stored in the order of the mix (see :func:`mix`).
+
+    Spark may read the files of a table in another order than they were written in. ``place``
+    names a column to add that sorts the rows into the order of the mix again.
+    """
+    added = [F.struct("position", "draw").alias(place)] if place else []
     return (mix(documents, **settings).repartitionByRange("position", "draw").sortWithinPartitions("position", "draw")
-            .select("row.*"))
+            .select("row.*", *added))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

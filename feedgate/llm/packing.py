@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedgate.llm.common import slices, table
+from feedgate.llm.common import saved, slices, table
 from feedgate.llm.tokens import BYTE_BPE, encoder, ship_vocabulary, vocabulary_path
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
@@ -61,7 +62,7 @@ def best_fit(sizes: Sequence[int], capacities: Sequence[int],
 
 
 def pack_documents(documents: DataFrame, vocabulary: str, capacities: Sequence[int] = CAPACITIES,
-                   group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
+                   group_documents: int = GROUP_DOCUMENTS, place: str | None = None) -> DataFrame:
     """Assign every token of every document, and one end token each, to a training sequence.
 
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``piece_start`` and
@@ -70,15 +71,23 @@ def pack_documents(documents: DataFrame, vocabulary: str, capacities: Sequence[i
     the largest of ``capacities`` are cut into pieces of that size and a rest; others stay
     whole. NULL and empty texts are their end token alone.
 
-    Neighbouring documents, ``group_documents`` at a time, are packed together where they
-    are read: nothing is shuffled, the order of the input is kept at large, and memory does
-    not depend on the size of the table. ``vocabulary`` is a byte-level tokenizer file.
+    Neighbouring documents, about ``group_documents`` at a time, are packed together, so
+    memory does not depend on the size of the table. Sequences of a group are numbered by the
+    earliest document they hold. Spark reads the files of a table in any order, so documents
+    whose order matters need a column ``place`` to sort by: ``bin_id`` then follows it over
+    the whole table. Only token counts are sorted, not texts. Without ``place``, documents are
+    packed where they are read. ``vocabulary`` is a byte-level tokenizer file.
     """
-    source = documents.select("doc_id", "text")
-    kind = source.schema["doc_id"].dataType.simpleString()
+    source = documents.select("doc_id", "text", *([F.col(place).alias("place")] if place else []))
+    kinds = {f.name: f.dataType.simpleString() for f in source.schema if f.name != "text"}
     name = ship_vocabulary(documents.sparkSession, vocabulary)
     largest = max(capacities)
 
+    def count(batches):
+        for part in slices(batches):
+            sizes = pa.array([len(x) // 4 + 1 for x in encoder(name).encode(part.column("text"))], pa.int64())
+            yield pa.RecordBatch.from_arrays([*map(part.column, kinds), sizes], [*kinds, "size"])
+
     def run(batches):
         first_bin = TaskContext.get().partitionId() << 33
         ids, sizes = [], []
@@ -88,22 +97,31 @@ def pack_documents(documents: DataFrame, vocabulary: str, capacities: Sequence[i
             pieces = [(i, k, start, min(largest, n - start)) for i, n in zip(ids, sizes)
                       for k, start in enumerate(range(0, n, largest))]
             places, lengths = best_fit([p[3] for p in pieces], capacities)
-            rows = [(*p, first_bin + b, at, lengths[b]) for p, (b, at) in zip(pieces, places)]
+            number = {b: first_bin + n for n, b in enumerate(dict.fromkeys(b for b, _ in places))}
+            rows = [(*p, number[b], at, lengths[b]) for p, (b, at) in zip(pieces, places)]
             first_bin += len(lengths)
             types = [id_type, *[pa.int64()] * 6]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], PACKED)
 
-        for part in slices(batches):
+        for part in batches:
             id_type = part.column("doc_id").type
             ids += part.column("doc_id").to_pylist()
-            sizes += [len(x) // 4 + 1 for x in encoder(name).encode(part.column("text"))]
-            if len(ids) >= group_documents:
+            sizes += part.column("size").to_pylist()
+            while len(ids) >= group_documents:
+                rest = ids[group_documents:], sizes[group_documents:]
+                del ids[group_documents:], sizes[group_documents:]
                 yield packed()
-                ids, sizes = [], []
+                ids, sizes = rest
         if ids:
             yield packed()
 
-    return source.mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{c} bigint" for c in PACKED[1:]))
+    counted = source.mapInArrow(count, ", ".join(f"{c} {t}" for c, t in kinds.items()) + ", size bigint")
+    if place:
+        counted = saved(counted, "token-counts")
+        groups = counted.count() // group_documents + 1
+        counted = counted.repartitionByRange(groups, "place", "doc_id").sortWithinPartitions("place", "doc_id")
+    return counted.select("doc_id", "size").mapInArrow(
+        run, f"doc_id {kinds['doc_id']}, " + ", ".join(f"{c} bigint" for c in PACKED[1:]))
 
 
 def packed_sequences(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedgate.llm.fertility import PIECES, judge_fertility
@@ -81,6 +82,21 @@ def test_pack_covers_every_token_once(documents):
         assert sum(p.n_tokens for p in pieces) == len(whole.encode(text or "", add_special_tokens=False).ids) + 1
 
 
+def test_sequences_follow_the_given_order(spark, documents, scratch):
+    # Files of unequal size: Spark reads the largest first, whatever their names.
+    texts = ["word " * (5 if i < 300 else 40) for i in range(600)]
+    placed = documents(texts).withColumn("at", F.col("doc_id"))
+    for i, part in enumerate((placed.where("at <= 300"), placed.where("at > 300"))):
+        part.coalesce(1).write.parquet(f"{scratch}/docs/part={i}")
+    rows = pack_documents(spark.read.parquet(scratch + "/docs"), vocabulary_path(BYTE_BPE), capacities=(64, 512),
+                          group_documents=100, place="at").collect()
+    first = {}
+    for r in rows:
+        first[r.bin_id] = min(r.doc_id, first.get(r.bin_id, r.doc_id))
+    assert len(rows) == 600
+    assert [first[b] for b in sorted(first)] == sorted(first.values())
+
+
 def test_fertility_rejects_what_a_tokenizer_breaks_up_oddly(documents):
     rng = random.Random(4)
     common = "the of and to in is that for it was on are with as at be this have from or".split()
