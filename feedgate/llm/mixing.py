@@ -3,47 +3,59 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import accumulate, islice
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedgate.llm.common import table
+from feedgate.llm.common import saved, table
 
 GROUP_ROWS = 1000
 
 
-def quotas(weights: dict[str, float], slots: int) -> dict[str, int]:
-    """Whole numbers of slots per source that add up to ``slots``: at least 1, else nearest to the weights."""
-    total, spare = sum(weights.values()), slots - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    given = {s: int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (given[s] - exact[s], s))
-    for s in by_rest[:spare - sum(given.values())]:
-        given[s] += 1
-    return {s: n + 1 for s, n in given.items()}
+def schedule(blocks: dict[str, int], weights: dict[str, float] | None = None) -> Iterator[tuple[str, int, int]]:
+    """The whole mix in order: (source, block of the source, slot), for ``blocks`` blocks of each source.
 
-
-def schedule(quota: dict[str, int]) -> list[tuple[str, int, int]]:
-    """One period of the mix: (source, block of the source in this period, slot).
-
-    Block j of a source with n of the period's T slots is released at slot
-    floor(j T / n) and due by slot ceil((j + 1) T / n). Each slot goes to the released
-    block that is due first, which meets all due times, so after any number of slots
-    each source is less than one block away from its share.
+    All sources are thought to flow at once, each at its exact weight (by default its number
+    of blocks) among those that still have text. A block is released in the slot in which its
+    share of the flow starts and is due by the end of the slot in which it ends. Each slot goes
+    to the released block that is due first, which meets all due times, so after any number of
+    slots each source is less than one block away from the flow, however long the mix.
+    Memory depends on the number of sources alone.
     """
-    period = sum(quota.values())
-    waiting = [(0, s, 0) for s in quota]
+    exact = {s: Fraction(w) for s, w in (weights or blocks).items()}
+    scale = lcm(*(w.denominator for w in exact.values()))
+    # Sources in the order in which they run out.
+    names = sorted(blocks, key=lambda s: (blocks[s] / exact[s], s))
+    count, weight = [blocks[s] for s in names], [int(exact[s] * scale) for s in names]
+    ended = list(accumulate(count, initial=0))
+    flowing = [sum(weight) - w for w in accumulate(weight, initial=0)]
+    phase = [0] * len(names)
+
+    def flow(i: int, j: int) -> int:
+        """Slots filled, times the weight of source ``i``, when ``j`` of its blocks have flowed."""
+        k = phase[i]
+        while k < len(names) and count[k] * weight[i] <= j * weight[k]:
+            k += 1
+        phase[i] = k
+        return ended[k] * weight[i] + flowing[k] * j
+
+    # Per source its next block: (slot of release, slot it is due by, source, block).
+    waiting = [(0, -(-flow(i, 1) // weight[i]), i, 0) for i in range(len(names))]
+    ready: list[tuple[int, int, int]] = []
     heapq.heapify(waiting)
-    ready, out = [], []
-    for slot in range(period):
+    for slot in range(ended[-1]):
         while waiting and waiting[0][0] <= slot:
-            _, s, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(j + 1) * period // quota[s]), s, j))
-        _, s, j = heapq.heappop(ready)
-        out.append((s, j, slot))
-        if j + 1 < quota[s]:
-            heapq.heappush(waiting, ((j + 1) * period // quota[s], s, j + 1))
-    return out
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        _, i, j = heapq.heappop(ready)
+        yield names[i], j, slot
+        if j + 1 < count[i]:
+            released = flow(i, j + 1) // weight[i]
+            heapq.heappush(waiting, (released, -(-flow(i, j + 2) // weight[i]), i, j + 1))
 
 
 def mix(documents: DataFrame, weights: dict[str, float] | None = None, block_chars: int = 20_000,
@@ -57,8 +69,7 @@ def mix(documents: DataFrame, weights: dict[str, float] | None = None, block_cha
     ``weights`` maps each source to its target share of characters; by default the share
     is the source's size to the power ``flatten``, which lifts small sources. Sources
     without a weight follow after all others. A NULL source counts as the source ''.
-    Weights are rounded to ``slots`` steps (more if there are many sources), and the
-    schedule has that many rows whatever the size of the table.
+    One task writes the schedule, ``slots`` rows at a time; it has one row per block, no texts.
     """
     spark = documents.sparkSession
     rows = documents.select(F.struct("*").alias("row"), F.coalesce("source", F.lit("")).alias("source"),
@@ -68,10 +79,17 @@ def mix(documents: DataFrame, weights: dict[str, float] | None = None, block_cha
                                                             F.sum("chars").alias("chars")).collect()}
     targets = {s: max(1, r.chars) ** flatten if weights is None else weights.get(s, 0) for s, r in sizes.items()}
     positive = {s: w for s, w in targets.items() if w > 0}
-    quota = quotas(positive, max(slots, 4 * len(positive))) if positive else {}
-    plan = spark.createDataFrame(schedule(quota), "source string, turn bigint, slot bigint")
-    facts = spark.createDataFrame([(s, r.n // GROUP_ROWS + 1, quota.get(s)) for s, r in sizes.items()],
-                                  "source string, groups bigint, quota bigint")
+    counts = {s: sizes[s].chars // block_chars + 1 for s in positive}
+
+    def write(batches):
+        for _ in batches:
+            turns = schedule(counts, positive)
+            while stretch := list(islice(turns, slots)):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*stretch)], ["source", "block", "position"])
+
+    plan = saved(spark.range(0, 1, 1, 1).mapInArrow(write, "source string, block bigint, position bigint"), "mix")
+    facts = spark.createDataFrame([(s, r.n // GROUP_ROWS + 1) for s, r in sizes.items()],
+                                  "source string, groups bigint")
 
     grouped = rows.join(F.broadcast(facts), "source").withColumn("part", F.expr("pmod(draw, groups)"))
     before = (grouped.groupBy("source", "part").agg(F.sum("chars").alias("total"))
@@ -79,12 +97,10 @@ def mix(documents: DataFrame, weights: dict[str, float] | None = None, block_cha
                                          - F.col("total")).alias("before")))
     order = Window.partitionBy("source", "part").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     blocks = (grouped.withColumn("inside", F.sum("chars").over(order) - F.col("chars")).join(before, ["source", "part"])
-              .withColumn("block", F.floor((F.col("before") + F.col("inside")) / block_chars))
-              .withColumn("turn", F.expr("block % quota")))
+              .withColumn("block", F.floor((F.col("before") + F.col("inside")) / block_chars)))
     last = F.lit((1 << 62) - 1)
-    position = F.expr(f"(block div quota) * {sum(quota.values())} + slot")
-    return blocks.join(F.broadcast(plan), ["source", "turn"], "left").select(
-        "row", "block", F.coalesce(position, last).alias("position"), "draw")
+    return blocks.join(plan, ["source", "block"], "left").select(
+        "row", "block", F.coalesce("position", last).alias("position"), "draw")
 
 
 def mixed_documents(documents: DataFrame, place: str | None = None, **settings) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgate.llm.knn import top_inner_products
-from feedgate.llm.mixing import mix, mixed_documents, quotas, schedule
+from feedgate.llm.mixing import mix, mixed_documents, schedule
 from feedgate.llm.pages import extract_pages, main_text
 from feedgate.llm.quality import good_documents, score_quality
 from feedgate.llm.recurrent import LOWER, STOPS, Network, Vocabulary
@@ -92,13 +92,32 @@ def test_quality_learns_from_both_views(spark, documents, prose):
 
 
 def test_schedule_stays_within_one_block():
-    quota = quotas({"a": 0.61, "b": 0.3, "c": 0.07, "d": 1e-9}, 500)
-    assert sum(quota.values()) == 500 and min(quota.values()) == 1
+    quota = {"a": 304, "b": 150, "c": 45, "d": 1}
     given = Counter()
     for slot, (source, turn, at) in enumerate(schedule(quota), 1):
         assert (turn, at) == (given[source], slot - 1)
         given[source] += 1
         assert all(abs(given[s] - slot * n / 500) < 1 for s, n in quota.items())
+    assert given == quota
+
+
+def test_schedule_holds_exact_weights_until_a_source_runs_out():
+    weights = {"hot": 5.0077, "rare": 0.0005} | {f"s{i}": 1.0 for i in range(20)}
+    blocks = {"hot": 9000, "rare": 3} | {f"s{i}": 1500 for i in range(20)}
+    given, total = Counter(), sum(weights.values())
+    for slot, (source, turn, _) in enumerate(schedule(blocks, weights), 1):
+        assert turn == given[source]
+        given[source] += 1
+        if slot <= 1500 * total:
+            assert all(abs(given[s] - slot * w / total) < 1 + 1e-9 for s, w in weights.items())
+    assert given == blocks
+
+
+def test_mix_does_not_drift_from_its_weights(documents):
+    texts = documents(["x" * 100] * 600, source="a").union(documents(["y" * 100] * 600, 601, source="b"))
+    places = mix(texts, {"a": 0.537, "b": 0.463}, block_chars=100, slots=10)
+    order = [r.s for r in places.orderBy("position").select(F.col("row.source").alias("s")).collect()]
+    assert all(abs(order[:n].count("a") - 0.537 * n) < 1 + 1e-9 for n in range(1, 1100))
 
 
 def test_mix_keeps_all_rows_and_holds_the_weights(documents):
