@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -33,11 +34,12 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 SECTIONS = frozenset("article aside blockquote body dialog div fieldset footer form header main menu nav ol section "
                      "table ul".split())
 OUTSIDE = frozenset("nav footer aside form menu dialog button fieldset".split())
-HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?"""
+NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+HINT = re.compile(r"(?<![a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?"
                   r"|complementary|consent|contentinfo|cookies?|copyright|disqus|footer|gdpr|login|menu|modal|nav|navbar"
                   r"|navigation|newsletter|notice|pagination|popup|promo|related|replies|respond|share|sharing|sidebar"
-                  r"|signup|social|sponsor\w*|subscribe|widget)(?![a-z])"
-                  r"|\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none", re.I)
+                  r"|signup|social|sponsor\w*|subscribe|widget)(?![a-z])", re.I)
+UNSEEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none", re.I)
 
 
 class Block(NamedTuple):
@@ -46,6 +48,18 @@ class Block(NamedTuple):
     section: int
     outside: bool
     article: bool
+    hints: tuple[tuple[int, frozenset[str]], ...]
+
+
+def hints_of(attributes: str) -> tuple[bool, frozenset[str]]:
+    """Whether a section is surroundings by its attributes, and the names that only hint at it.
+
+    A name like ``sidebar`` says what the section is. One like ``has-sidebar`` or
+    ``comments-open`` may as well describe a section around the main text.
+    """
+    names = {n.lower() for m in NAMED.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split()}
+    found = {n for n in names if HINT.search(n)}
+    return bool(UNSEEN.search(attributes)) or any(map(HINT.fullmatch, found)), frozenset(found)
 
 
 def blocks(html: str) -> list[Block]:
@@ -54,8 +68,8 @@ def blocks(html: str) -> list[Block]:
     text: list[str] = []
     linked = at = sections = 0
     in_link = False
-    # Open sections: element, number, outside the main text, inside an article.
-    stack = [("", 0, False, False)]
+    # Open sections: element, number, outside the main text, inside an article, sections around with hints.
+    stack: list[tuple] = [("", 0, False, False, ())]
 
     def close():
         nonlocal linked
@@ -84,10 +98,12 @@ def blocks(html: str) -> list[Block]:
                 in_link = False
         elif name in SECTIONS | OUTSIDE:
             sections += 1
-            _, _, outside, article = stack[-1]
-            outside = outside or name in OUTSIDE or name == "header" and not article or (
-                name != "body" and bool(HINT.search(m[4] or "")))
-            stack.append((name, sections, outside, article or name in ("article", "main")))
+            _, _, outside, article, hints = stack[-1]
+            sure, names = hints_of(m[4] or "") if name != "body" else (False, frozenset())
+            outside = outside or sure or name in OUTSIDE or name == "header" and not article
+            if names:
+                hints = (*hints, (sections, names))
+            stack.append((name, sections, outside, article or name in ("article", "main"), hints))
     text.append(html[at:])
     linked += len(text[-1]) * in_link
     close()
@@ -104,18 +120,42 @@ def judge(block: Block, short: int, stop_share: float, link_share: float) -> boo
     return True if sum(w in STOP_WORDS for w in words) >= stop_share * len(words) else None
 
 
+def wrapper_names(found: list[Block], first: list[bool | None]) -> set[str]:
+    """Names that hint at surroundings, but stand on sections around the main text of this page.
+
+    They are those of a section that holds more main text than all of the page without hints.
+    The names count for the whole page, so other sections of the same kind stay too.
+    """
+    texts = [(b.hints, len(b.text)) for b, label in zip(found, first) if label]
+    inside: Counter[int] = Counter()
+    around = {}
+    for hints, size in texts:
+        if hints:
+            inside[hints[-1][0]] += size
+            around[hints[-1][0]] = hints
+    wrappers: set[str] = set()
+    for section, size in inside.most_common():
+        if size <= sum(n for hints, n in texts if all(names <= wrappers for _, names in hints)):
+            break
+        wrappers.update(*(names for _, names in around[section]))
+    return wrappers
+
+
 def main_text(html: str, short: int = 60, stop_share: float = 0.15, link_share: float = 0.5) -> str:
     """The main text of one page, its blocks joined by line feeds.
 
     First pass: blocks in menus, footers, forms, comments and the like, and blocks that are
     mostly links, are surroundings; blocks of ``short`` characters or more with a share of
-    function words of ``stop_share`` or more are main text. Second pass: every other block
+    function words of ``stop_share`` or more are main text. Names of sections that only hint at
+    surroundings don't count where they stand around the main text (:func:`wrapper_names`). Second pass: every other block
     takes the label of the nearest decided one in its own section of the page. Without one
     there, it is main text inside an article, and else follows the nearest of the page, the
     next one first; on a page without any main text it counts as main text.
     """
     found = blocks(html)
     first = [judge(b, short, stop_share, link_share) for b in found]
+    wrappers = wrapper_names(found, first)
+    first = [x if all(names <= wrappers for _, names in b.hints) else False for b, x in zip(found, first)]
     decided = [i for i, x in enumerate(first) if x is not None]
     near: dict[int, list[int]] = {}
     for i in decided:

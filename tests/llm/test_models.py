@@ -151,6 +151,15 @@ def test_page_text(spark):
     assert [rows[i] for i in (2, 3, 4)] == [("", 0), ("", 0), ("just text", 9)]
 
 
+@pytest.mark.parametrize("around", ['<div class="content has-sidebar">{}</div>', '<div id="no-comments">{}</div>',
+                                    '<div class="with-sidebar"><div class="ad-free">{}</div></div>'])
+def test_page_text_inside_a_wrapper_named_after_its_surroundings(around):
+    want = main_text(PAGE)
+    start, end = PAGE.index("<header>"), PAGE.index("</body>")
+    assert main_text(PAGE[:start] + around.format(PAGE[start:end]) + PAGE[end:]) == want
+    assert main_text(PAGE.replace("<article>", '<article class="post comments-open">')) == want
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(6)
     rows = rng.integers(-50, 50, (8, 6))[rng.integers(0, 8, 500)] + rng.integers(-3, 4, (500, 6))
