@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedgate.llm.common import saved, table
 
 BLOCK_ROWS = 8192
+QUERY_ROWS = 65_536
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
@@ -20,6 +21,32 @@ def _lengths(rows: np.ndarray) -> np.ndarray:
     return np.sqrt((rows * rows).sum(axis=1))
 
 
+def tiles(routes: DataFrame, cells: DataFrame, block_rows: int = BLOCK_ROWS,
+          query_rows: int = QUERY_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Queries and data by ``cell``, ``block`` of its data and ``part`` of its queries, each of bounded size.
+
+    ``routes`` has the ``cells`` that each query is sent to. Every query of a cell meets every
+    row of it in exactly one tile. Cells without queries are left out.
+    """
+    sent = routes.select(F.explode("cells").alias("cell"), "vec_id", "vector")
+
+    def counts(rows, size, name):
+        return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
+
+    shape = F.broadcast(counts(cells, block_rows, "blocks").join(counts(sent, query_rows, "parts"), "cell"))
+
+    def share(of):
+        return F.expr(f"cast(pmod(xxhash64(vec_id, vector), {of}) as int)")
+
+    def each(of):
+        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+
+    return (sent.join(shape, "cell").select("cell", each("blocks").alias("block"), share("parts").alias("part"),
+                                            "vec_id", "vector"),
+            cells.join(shape, "cell").select("cell", share("blocks").alias("block"), each("parts").alias("part"),
+                                             "vec_id", "vector"))
+
+
 def top_inner_products(vectors: DataFrame, is_query, k: int, pivots: int = 64) -> DataFrame:
     """The ``k`` rows with the highest inner product for each row where ``is_query`` holds.
 
@@ -28,14 +55,13 @@ def top_inner_products(vectors: DataFrame, is_query, k: int, pivots: int = 64) -
     of each cell (its radius, and how close its ``k`` + 1 innermost rows lie to the pivot)
     bounds every score between a query and the cell from both sides. A query is copied only
     to cells whose upper bound reaches its k-th best lower bound, is answered there, and the
-    answers are merged. Cells are cut into blocks of bounded size, so one cell may hold any
-    share of all rows.
+    answers are merged. The rows of a cell and the queries sent to it are both cut into blocks
+    of bounded size (:func:`tiles`), so one cell may hold any share of either.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal scores go to the
     smaller ``vec_id``. NULL ids or vectors take no part, nor do rows with the query's own id.
     Vectors of different lengths are compared as if filled up with zeros.
     """
-    spark = vectors.sparkSession
     usable = vectors.where("vec_id is not null and values is not null").select(
         F.col("vec_id").cast("bigint").alias("vec_id"), F.col("values").cast("array<double>").alias("values"),
         is_query.alias("asks"))
@@ -61,13 +87,12 @@ def top_inner_products(vectors: DataFrame, is_query, k: int, pivots: int = 64) -
     gaps = {}
     for r in inner.where(F.col("n") <= k + 1).collect():
         gaps.setdefault(r.cell, []).append(r.gap)
-    sizes = {r.cell: (r.radius, -(-r.n // BLOCK_ROWS)) for r in cells.groupBy("cell").agg(
-        F.max("gap").alias("radius"), F.count(F.lit(1)).alias("n")).collect()}
-    used = sorted(sizes)
+    radii = {r.cell: r.radius for r in cells.groupBy("cell").agg(F.max("gap").alias("radius")).collect()}
+    used = sorted(radii)
     near = [(used.index(c), g) for c in used for g in gaps[c]]
 
     def route(batches):
-        at, radius = centres[used], np.array([sizes[c][0] for c in used])
+        at, radius = centres[used], np.array([radii[c] for c in used])
         where, gap = np.array([c for c, _ in near]), np.array([g for _, g in near])
         for batch in batches:
             if not batch.num_rows:
@@ -77,13 +102,12 @@ def top_inner_products(vectors: DataFrame, is_query, k: int, pivots: int = 64) -
             slack = 1e-6 * (1 + np.abs(middle).max() + (length * radius).max())
             low = middle[:, where] - length * gap
             floor = np.sort(low, axis=1)[:, -(k + 1)] if low.shape[1] > k else np.full(len(rows), -np.inf)
-            query, cell = np.nonzero(middle + length * radius + slack >= floor[:, None])
-            blocks = np.array([sizes[c][1] for c in used])[cell]
-            block = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-            query, cell = pa.array(np.repeat(query, blocks)), np.repeat(np.array(used, np.int32)[cell], blocks)
+            reached = middle + length * radius + slack >= floor[:, None]
+            cell = np.array(used, np.int32)[np.nonzero(reached)[1]]
+            ends = np.append(0, np.cumsum(reached.sum(axis=1))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(cell), pa.array(block.astype(np.int32)), batch.column("vec_id").take(query),
-                 batch.column("vector").take(query)], ["cell", "block", "vec_id", "vector"])
+                [batch.column("vec_id"), batch.column("vector"), pa.ListArray.from_arrays(ends, cell)],
+                ["vec_id", "vector", "cells"])
 
     def answer(queries: pa.Table, data: pa.Table) -> pa.Table:
         out = [np.zeros(0, np.int64)] * 3
@@ -103,12 +127,11 @@ def top_inner_products(vectors: DataFrame, is_query, k: int, pivots: int = 64) -
             out = [np.concatenate(x) for x in zip(*found)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), out)))
 
-    blocks = spark.createDataFrame([(c, n) for c, (_, n) in sizes.items()], "cell int, blocks int")
-    data = cells.join(F.broadcast(blocks), "cell").select(
-        "cell", F.expr("cast(pmod(xxhash64(vec_id, vector), blocks) as int)").alias("block"), "vec_id", "vector")
-    asked = cells.where("asks").dropDuplicates(["vec_id", "vector"]).select("vec_id", "vector").mapInArrow(
-        route, "cell int, block int, vec_id bigint, vector binary")
-    answers = asked.groupBy("cell", "block").cogroup(data.groupBy("cell", "block")).applyInArrow(
+    routes = saved(cells.where("asks").dropDuplicates(["vec_id", "vector"]).select("vec_id", "vector").mapInArrow(
+        route, "vec_id bigint, vector binary, cells array<int>"), "routes")
+    asked, data = tiles(routes, cells)
+    tile = ["cell", "block", "part"]
+    answers = asked.groupBy(*tile).cogroup(data.groupBy(*tile)).applyInArrow(
         answer, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return answers.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

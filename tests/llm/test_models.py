@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedgate.llm.knn import top_inner_products
+from feedgate.llm.knn import tiles, top_inner_products
 from feedgate.llm.mixing import mix, mixed_documents, schedule
 from feedgate.llm.pages import extract_pages, main_text
 from feedgate.llm.quality import good_documents, score_quality
@@ -160,6 +160,17 @@ def test_page_text_inside_a_wrapper_named_after_its_surroundings(around):
     assert main_text(PAGE.replace("<article>", '<article class="post comments-open">')) == want
 
 
+def test_neighbour_tiles_bound_queries_and_data(spark):
+    cells = spark.range(2000).selectExpr("id % 2 as cell", "id as vec_id", "cast(string(id) as binary) as vector")
+    routes = cells.where("vec_id < 900").select("vec_id", "vector", F.array(F.lit(0)).alias("cells"))
+    asked, data = tiles(routes, cells, block_rows=250, query_rows=100)
+    tile = ["cell", "block", "part"]
+    assert max(r["count"] for r in asked.groupBy(*tile).count().collect()) < 200
+    assert max(r["count"] for r in data.groupBy(*tile).count().collect()) < 400
+    pairs = asked.withColumnRenamed("vec_id", "q").drop("vector").join(data, tile).select("q", "vec_id")
+    assert pairs.count() == pairs.distinct().count() == 900 * 1000
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(6)
     rows = rng.integers(-50, 50, (8, 6))[rng.integers(0, 8, 500)] + rng.integers(-3, 4, (500, 6))
