@@ -109,5 +109,17 @@ def test_fertility_rejects_what_a_tokenizer_breaks_up_oddly(documents):
     assert [(found[i].base_failed, found[i].kept) for i in (62, 63)] == [(True, False)] * 2
 
 
+def test_fertility_judges_long_texts_and_rare_languages_too(documents):
+    rng = random.Random(5)
+    common = ("the of and to in is that for it was on are with as at be this have from or "
+              "time people way day man world life hand part child eye woman place work week case point home water room "
+              "good new first last long great little own other old right big high small large next early young").split()
+    prose = [" ".join(rng.choices(common, k=200)) for _ in range(60)]
+    junk = [" ".join(f"{rng.getrandbits(60):x}" for _ in range(n)) for n in (5000, 100)]  # made-up hexadecimal text
+    texts = documents([*prose, " ".join(rng.choices(common, k=5000)), junk[0]]).union(documents([junk[1]], 63, lang="xx"))
+    kept = {r.doc_id: r.kept for r in judge_fertility(texts, vocabulary_path(PIECES)).collect()}
+    assert {i for i, k in kept.items() if not k} == {62, 63}
+
+
 def test_vocabulary_folder_is_a_parameter():
     assert vocabulary_path("x", "/some") == os.path.join("/some", "x")
