@@ -38,6 +38,11 @@ def scratch():
     return tempfile.mkdtemp(prefix="run-")
 
 
+@pytest.fixture(scope="session")
+def data_dir() -> Path:
+    return DATA_DIR
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(DATA_DIR / "sf0.001")

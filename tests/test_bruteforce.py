@@ -29,9 +29,8 @@ def _pandas(content):
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
-def folder(request):
-    from conftest import DATA_DIR
-    return str(DATA_DIR / request.param)
+def folder(request, data_dir):
+    return str(data_dir / request.param)
 
 
 def test_read_delimited_matches_pandas(spark, folder):
