@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 PROJECT_TABLES = ("staged_invoices", "partners", "locations", "feed_mappings",
-                  "landing_files", "mail_messages")
+                  "landing_files", "mail_messages", "documents")
 
 
 def duck_rows(folder: str, sql: str, tables=PROJECT_TABLES) -> tuple[list[str], list[tuple]]:
