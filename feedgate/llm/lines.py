@@ -82,8 +82,8 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch of lines (hash and ``doc``) that the runs don't yet hold as settled."""
-        own = lines.groupBy(*HASH, "doc").agg(F.lit(1).alias("one")).groupBy(*HASH).agg(
-            F.count("one").alias("documents"), F.max("doc").alias("keeper"))
+        own = lines.select(*HASH, "doc").distinct().groupBy(*HASH).agg(
+            F.count(F.lit(1)).alias("documents"), F.max("doc").alias("keeper"))
         settled = self.common()
         if settled is not None:
             own = own.join(settled, list(HASH), "left_anti")
@@ -113,14 +113,14 @@ def drop_common_lines(documents: DataFrame, min_chars: int = 20, min_documents:
     lines = F.transform(lines_of(F.col("text")), line_key)
     hashed = F.transform(lines, lambda x: F.when(
         F.char_length(x) >= min_chars, F.struct(F.xxhash64(x).alias("h1"), F.xxhash64(F.lit(1), x).alias("h2"))))
-    # One row for each long enough line, dealt out by falling document id; ids and hashes are all that moves.
-    doc = F.struct(F.col("doc_id").isNotNull().alias("has"), F.col("doc_id").alias("id"))
-    found = (documents.select(doc.alias("doc"), F.xxhash64("text").alias("row"), F.posexplode(hashed).alias("at", "h"))
-             .where("h is not null").select("doc", "row", "at", "h.h1", "h.h2"))
+    # One row for each long enough line; ids and hashes are all that is dealt out, by falling document id.
+    found = saved(documents.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("row"),
+                                   F.posexplode(hashed).alias("at", "h"))
+                  .where("h is not null").select("doc", "row", "at", "h.h1", "h.h2"), "lines")
     parts = max(batches, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = found.repartitionByRange(parts, F.desc("doc"), "h1", "h2")
     batch = F.least(F.floor(F.spark_partition_id() * batches / parts), F.lit(batches - 1))
-    found = saved(ranged.withColumn("batch", batch), "lines")
+    found = saved(ranged.withColumn("batch", batch), "line-batches")
 
     index = LineRuns(min_documents)
     for k in range(batches):
@@ -136,18 +136,18 @@ def drop_common_lines(documents: DataFrame, min_chars: int = 20, min_documents:
     dropped = (found.join(hot, list(HASH)).select("doc", "row", "at", "keeper")
                .union(found.join(hot, list(HASH), "left_anti").join(rare, list(HASH))
                       .select("doc", "row", "at", "keeper"))
-               .where("doc != keeper"))
+               .where("not doc <=> keeper"))
     places = dropped.groupBy("doc", "row").agg(F.sort_array(F.collect_set("at")).alias("places"))
 
     # Which lines go, as one flag for each up to the last of them, so that each is looked up in one step.
     stays_between = F.transform("places", lambda p, i: p - F.when(i > 0, F.get("places", i - 1)).otherwise(-1) - 1)
     flags = F.flatten(F.transform(stays_between, lambda n: F.concat(
         F.array_repeat(F.lit(False), n), F.array(F.lit(True)))))
-    places = places.select(F.struct("doc", "row").alias("text_of"), flags.alias("gone"))
+    places = places.select("doc", "row", flags.alias("gone"))
 
     packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("d"),
-                              F.struct(doc.alias("doc"), F.xxhash64("text").alias("row")).alias("text_of"))
-    joined = packed.join(places, "text_of", "left")
+                              F.xxhash64("text").alias("hash"))
+    joined = packed.join(places, F.col("d.doc_id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("row")), "left")
     split = lines_of(F.col("d.text"))
     kept = F.when(F.col("gone").isNull(), split).otherwise(
         F.filter(split, lambda x, i: ~F.coalesce(F.get("gone", i), F.lit(False))))
