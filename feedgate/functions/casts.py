@@ -82,7 +82,10 @@ def to_timestamp_ntz(c: Column | str) -> Column:
 
 
 def month_first(c: Column | str) -> Column:
-    """Date text written day first (``31/12/2023``, ``31-12-2023``) with its month first; other text unchanged."""
+    """Date text written day first (``31/12/2023``, ``31-12-2023``) with its month first; other text unchanged.
+
+    A date that is impossible day first then has a month above 12, which doesn't convert.
+    """
     return F.regexp_replace(_col(c), r"^([0-9]{1,2})([-/])([0-9]{1,2})\2([0-9]{4})\z", "$3$2$1$2$4")
 
 

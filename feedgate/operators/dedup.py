@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.casts import canonical_key, to_timestamp_ntz
-from feedgate.operators.rules import STAGING_COLUMNS
+from feedgate.functions.casts import canonical_key
+from feedgate.operators.rules import DAY_FIRST, STAGING_COLUMNS, invoice_date
 
 ROW_ID = "_row_id"
 
@@ -39,7 +39,7 @@ KEY = "key"
 
 def with_rank_inputs(staging: DataFrame) -> DataFrame:
     """Add the key and the converted date once, so the ranking reuses them."""
-    return staging.withColumns({KEY: canonical_key("invoice_no"), DT: to_timestamp_ntz("invoice_dt")})
+    return staging.withColumns({KEY: canonical_key("invoice_no"), DT: invoice_date(staging)})
 
 
 def epoch_micros(ts: Column) -> Column:
@@ -50,32 +50,32 @@ def epoch_micros(ts: Column) -> Column:
         + F.minute(ts).cast("long") * 60_000_000 + second
 
 
-def ranking(with_id: bool = False) -> Column:
-    """Ordering struct whose minimum is the winner of a key (expects ``with_rank_inputs``)."""
+def ranking(*carried: str) -> Column:
+    """Ordering struct whose minimum is the winner of a key (expects ``with_rank_inputs``).
+
+    It carries the staging texts and the columns named in ``carried``.
+    """
     dt = F.col(DT)
     fields = [dt.isNull().alias("o_dt_null"), (-epoch_micros(dt)).alias("o_dt")]
     for i, c in enumerate(STAGING_COLUMNS):
         fields.append(F.col(c).isNull().alias(f"o{i}_null"))
         fields.append(F.col(c).alias(c))
-    if with_id:
-        fields.append(F.col(ROW_ID).alias(ROW_ID))
-    return F.struct(*fields)
+    return F.struct(*fields, *carried)
 
 
 def latest_per_key(staging: DataFrame, with_id: bool = False) -> DataFrame:
     """One row per key: ``key``, the winner's seven staging texts and ``n_rows``.
 
     With ``with_id`` the input must carry ``_row_id`` (``with_row_id``) and the
-    winner's id is returned too.
+    winner's id is returned too, as is its ``day_first`` where the input has it.
     """
+    carried = [c for c in (DAY_FIRST, ROW_ID) if c in staging.columns and (with_id or c != ROW_ID)]
     best = with_rank_inputs(staging).groupBy(KEY).agg(
-        F.min(ranking(with_id)).alias("_w"),
+        F.min(ranking(*carried)).alias("_w"),
         F.count(F.lit(1)).alias("n_rows"),
     )
-    cols = [F.col(KEY)] + [F.col(f"_w.{c}").alias(c) for c in STAGING_COLUMNS] + [F.col("n_rows")]
-    if with_id:
-        cols.append(F.col(f"_w.{ROW_ID}").alias(ROW_ID))
-    return best.select(*cols)
+    return best.select(KEY, *[F.col(f"_w.{c}").alias(c) for c in STAGING_COLUMNS], "n_rows",
+                       *[F.col(f"_w.{c}").alias(c) for c in carried])
 
 
 def superseded_rows(staging: DataFrame) -> DataFrame:

@@ -7,16 +7,23 @@ table; warnings only travel with rejected rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.casts import fold, to_double, to_long, to_timestamp_ntz
+from feedgate.functions.casts import fold, month_first, to_double, to_long, to_timestamp_ntz
 from feedgate.operators.joins import mark_known
 
 STAGING_COLUMNS = (
     "invoice_no", "invoice_dt", "cust_name", "warehouse_loc", "qty", "price_amt", "partner_code",
 )
 
+# Optional staging column: whether the row's feed writes the day before the month.
+DAY_FIRST = "day_first"
+
 SEPARATOR = " | "
 
 # Message texts of the invoice preset, by slot, in the order a slot tests them.
@@ -50,6 +57,10 @@ MESSAGE_SLOTS = {
     MSG_UNKNOWN_PAIR: 9,
 }
 
+# The field that each slot judges.
+SLOT_FIELDS = ("invoice_no", "invoice_dt", "cust_name", "warehouse_loc", "partner_code", "price_amt", "qty",
+               "cust_name", "warehouse_loc")
+
 # Fields whose NULL-or-empty check comes first in their slot, in slot order.
 REQUIRED_FIELDS = (
     ("invoice_no", MSG_NULL_INVOICE),
@@ -71,15 +82,50 @@ TYPED_FIELDS = (
 )
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A further rule: where ``condition`` holds for a row, ``field`` gets ``message``.
+
+    ``message`` starts with 'error:' or 'warning:'; an error rejects the row. ``condition`` may use the
+    staging texts, their converted values (``qty_c``, ``price_amt_c``, ...) and the means
+    (``avg_qty``, ``avg_price``); NULL counts as not fulfilled.
+    """
+
+    field: str
+    message: str
+    condition: Column
+
+    def __post_init__(self):
+        if self.severity not in ("error", "warning"):
+            raise ValueError(f"a rule's message must start with 'error:' or 'warning:', not {self.message!r}")
+
+    @property
+    def severity(self) -> str:
+        return self.message.split(":")[0]
+
+
+def sign_rules() -> tuple[Rule, ...]:
+    """Quantities must be positive; a negative price may be a credit and only warns."""
+    return (Rule("qty", "error: quantity not positive", (F.col("qty") != "") & (F.col("qty_c") <= 0)),
+            Rule("price_amt", "warning: negative price", (F.col("price_amt") != "") & (F.col("price_amt_c") < 0)))
+
+
 def missing(c: str) -> Column:
     return F.col(c).isNull() | (F.col(c) == "")
 
 
+def invoice_date(df: DataFrame) -> Column:
+    """The converted invoice date, read in the order of the row's feed where ``df`` tells it (``day_first``)."""
+    text = F.col("invoice_dt")
+    return to_timestamp_ntz(F.when(F.col(DAY_FIRST), month_first(text)).otherwise(text) if DAY_FIRST in df.columns
+                            else text)
+
+
 def with_typed(df: DataFrame) -> DataFrame:
     """Add the five converted columns (``*_c``) next to the staging text."""
     return df.withColumns({
         "invoice_no_c": to_long("invoice_no"),
-        "invoice_dt_c": to_timestamp_ntz("invoice_dt"),
+        "invoice_dt_c": invoice_date(df),
         "qty_c": to_long("qty"),
         "price_amt_c": to_double("price_amt"),
         "partner_code_c": to_long("partner_code"),
@@ -199,14 +245,22 @@ def mean_literals(means: DataFrame) -> dict[str, Column]:
 
 
 def with_messages(rows: DataFrame, means: DataFrame, partners: DataFrame, locations: DataFrame,
-                  as_of: str) -> DataFrame:
-    """Typed rows plus ``error_message`` (all nine slots) and ``has_error``.
+                  as_of: str, rules: Sequence[Rule] = ()) -> DataFrame:
+    """Typed rows plus ``error_message``, ``has_error`` and ``findings``.
 
-    ``means`` is the one-row result of ``column_means``; its two values are
-    read once and enter the plan as literals.
+    The message joins those of the nine slots and of ``rules``, in this order; ``findings`` has the
+    field, severity and text of each. ``means`` is the one-row result of ``column_means``; its
+    two values are read once and enter the plan as literals.
     """
     typed = rows if "invoice_no_c" in rows.columns else with_typed(rows)
     flagged = with_master_flags(typed, partners, locations).withColumns(mean_literals(means))
-    message = F.concat_ws(SEPARATOR, *rule_slots(as_of))
-    return flagged.withColumn("error_message", message) \
-        .withColumn("has_error", F.col("error_message").contains("error:"))
+    slots = rule_slots(as_of)
+    added = [F.when(r.condition, F.lit(r.message)) for r in rules]
+    findings = [F.when(m.isNotNull(), F.struct(F.lit(field).alias("field"),
+                                               F.substring_index(m, ":", 1).alias("severity"), m.alias("message")))
+                for field, m in zip([*SLOT_FIELDS, *[r.field for r in rules]], slots + added)]
+    rejected = [F.coalesce(r.condition, F.lit(False)) for r in rules if r.severity == "error"]
+    return flagged.withColumns({
+        "error_message": F.concat_ws(SEPARATOR, *slots, *added),
+        "has_error": reduce(Column.__or__, rejected, F.concat_ws(SEPARATOR, *slots).contains("error:")),
+        "findings": F.array_compact(F.array(*findings))})

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.operators.dedup import latest_per_key
-from feedgate.operators.rules import STAGING_COLUMNS, column_means, with_messages
+from feedgate.operators.rules import STAGING_COLUMNS, Rule, column_means, with_messages
 
 # Final table columns: typed value (or unchanged text) under the staging name.
 FINAL_SOURCES = (
@@ -19,15 +21,15 @@ ERROR_COLUMNS = (*STAGING_COLUMNS, "error_message")
 
 
 def validated_winners(staging: DataFrame, partners: DataFrame, locations: DataFrame,
-                      as_of: str) -> DataFrame:
-    """Per-key winners with typed values, ``error_message``, ``has_error`` and ``n_rows``.
+                      as_of: str, rules: Sequence[Rule] = ()) -> DataFrame:
+    """Per-key winners with typed values, ``error_message``, ``has_error``, ``findings`` and ``n_rows``.
 
     The means are taken over every staging row (invalid and superseded rows
     included) before ranking; only the winners are checked against the masters.
     """
     means = column_means(staging)
     winners = latest_per_key(staging)
-    return with_messages(winners, means, partners, locations, as_of)
+    return with_messages(winners, means, partners, locations, as_of, rules)
 
 
 def accepted(validated: DataFrame) -> DataFrame:

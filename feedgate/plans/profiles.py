@@ -125,11 +125,11 @@ def error_counts_by_rule(spark: SparkSession, folder: str, as_of: str | None = N
     partners = read_table(spark, folder, "partners")
     locations = read_table(spark, folder, "locations")
     validated = split.validated_winners(s, partners, locations, as_of_of(spark, as_of))
-    parts = validated.select(F.explode(F.split(F.col("error_message"), re.escape(SEPARATOR), -1)).alias("message"))
+    found = validated.select(F.inline("findings"))
     slots = F.create_map(*[x for m, n in MESSAGE_SLOTS.items() for x in (F.lit(m), F.lit(n))])
-    return parts.where(F.col("message") != "").groupBy("message").agg(F.count(F.lit(1)).alias("n_rows")).select(
+    return found.groupBy("message", "severity").agg(F.count(F.lit(1)).alias("n_rows")).select(
         "message",
-        F.substring_index("message", ":", 1).alias("severity"),
+        "severity",
         F.element_at(slots, F.col("message")).cast("int").alias("slot"),
         "n_rows",
     )

@@ -7,6 +7,8 @@ DataFrame; ``transform_and_load`` also replaces the final and error tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +19,19 @@ from feedgate.operators import dedup, split
 from feedgate.operators.joins import mark_known
 from feedgate.operators.rules import (
     STAGING_COLUMNS,
+    Rule,
     known_names,
     known_pairs,
     mean_literals,
     required_messages,
+    sign_rules,
     type_messages,
     with_messages,
     with_typed,
 )
 from feedgate.operators.rules import column_means as means_of
-from feedgate.workspace import as_of_of, run_folder, read_table
+from feedgate.sinks.files import replace_table
+from feedgate.workspace import as_of_of, read_table, run_folder
 
 # Widest text each staging column may hold, in code points.
 STAGING_WIDTHS = {
@@ -96,10 +101,11 @@ def check_future_date(spark: SparkSession, folder: str, as_of: str | None = None
 def check_above_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows whose price or quantity is strictly above its global mean."""
     s = read_table(spark, folder, "staged_invoices")
+    price, qty = (F.when(F.col(c) != "", to(c)) for c, to in (("price_amt", to_double), ("qty", to_long)))
     flagged = s.withColumns(mean_literals(means_of(s))).select(
         *STAGING_COLUMNS,
-        F.coalesce(to_double("price_amt") > F.col("avg_price"), F.lit(False)).alias("price_high"),
-        F.coalesce(to_long("qty") > F.col("avg_qty"), F.lit(False)).alias("qty_high"),
+        F.coalesce(price > F.col("avg_price"), F.lit(False)).alias("price_high"),
+        F.coalesce(qty > F.col("avg_qty"), F.lit(False)).alias("qty_high"),
     )
     return flagged.where(F.col("price_high") | F.col("qty_high"))
 
@@ -150,21 +156,35 @@ def transform_and_load(spark: SparkSession, folder: str, as_of: str | None = Non
     tables and the counts are read from that snapshot, so they always agree.
     """
     s, partners, locations = _inputs(spark, folder)
-    return run_validation(spark, s, partners, locations, as_of_of(spark, as_of),
-                          out or run_folder(spark, folder, "validation"))
+    return split.run_counts(run_validation(spark, s, partners, locations, as_of_of(spark, as_of),
+                                           out or run_folder(spark, folder, "validation")))
 
 
 def run_validation(spark: SparkSession, staging: DataFrame, partners: DataFrame,
-                   locations: DataFrame, as_of: str, out: str) -> DataFrame:
-    """Validate ``staging`` and fully replace ``<out>/final`` and ``<out>/error``."""
-    snapshot = f"{out}/validated"
-    split.validated_winners(staging, partners, locations, as_of) \
-        .drop("name_known", "pair_known", "avg_qty", "avg_price") \
-        .write.mode("overwrite").parquet(snapshot)
-    validated = spark.read.parquet(snapshot)
-    split.accepted(validated).write.mode("overwrite").parquet(f"{out}/final")
-    split.rejected(validated).write.mode("overwrite").parquet(f"{out}/error")
-    return split.run_counts(validated)
+                   locations: DataFrame, as_of: str, out: str, rules: Sequence[Rule] = ()) -> DataFrame:
+    """Validate ``staging`` and fully replace the tables ``final``, ``error`` and ``validated`` under ``out``.
+
+    ``validated`` holds the winner of every key with its findings; it is returned.
+    """
+    winners = split.validated_winners(staging, partners, locations, as_of, rules)
+    validated = replace_table(winners.drop("name_known", "pair_known", "avg_qty", "avg_price"), f"{out}/validated")
+    replace_table(split.accepted(validated), f"{out}/final")
+    replace_table(split.rejected(validated), f"{out}/error")
+    return validated
+
+
+def validate_with_added_rules(spark: SparkSession, folder: str, rules: Sequence[Rule] | None = None,
+                              as_of: str | None = None, out: str | None = None) -> DataFrame:
+    """The validation job with further rules; every winner with its structured findings.
+
+    ``rules`` are judged after the 17 of the preset (default: :func:`sign_rules`). They can reject
+    winners, but neither accept a rejected one nor change which row of a key wins. Returns the
+    staged texts, ``accepted``, and ``findings``: field, severity and message of each.
+    """
+    s, partners, locations = _inputs(spark, folder)
+    validated = run_validation(spark, s, partners, locations, as_of_of(spark, as_of),
+                               out or run_folder(spark, folder, "validation"), sign_rules() if rules is None else rules)
+    return validated.select(*STAGING_COLUMNS, (~F.col("has_error")).alias("accepted"), "findings")
 
 
 def check_in_master(spark: SparkSession, folder: str) -> DataFrame:

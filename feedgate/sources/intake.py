@@ -283,16 +283,16 @@ def manifest(candidates: DataFrame, headers: DataFrame, cleaned: DataFrame) -> D
         F.col("kept_names"))
 
 
-def latest_files(files: DataFrame) -> DataFrame:
-    """The loaded file that finally fills each table (compared by lower-cased name).
+def delivery_order(*carried: str) -> Column:
+    """What files of one table are ordered by: mail before landing folder, then time, then uid and position or path."""
+    rank = F.when(F.col("channel") == "EMAIL", F.lit(CHANNEL_ORDER["EMAIL"])).otherwise(F.lit(CHANNEL_ORDER["SFTP"]))
+    return F.struct(rank.alias("rank"), "ts", "uid", "position", "path", *carried)
 
-    Candidates are ordered mail before landing folder, then by time, then
-    uid and attachment position or path; the last one wins.
-    """
+
+def latest_files(files: DataFrame) -> DataFrame:
+    """The loaded file that finally fills each table (compared by lower-cased name): the last in delivery order."""
     loaded = files.where(F.col("status") == "loaded")
-    rank = F.when(F.col("channel") == "EMAIL", F.lit(CHANNEL_ORDER["EMAIL"])).otherwise(F.lit(CHANNEL_ORDER["SFTP"]))
-    order = F.struct(rank.alias("rank"), F.col("ts"), F.col("uid"), F.col("position"), F.col("path"),
-                     F.col("source"), F.col("table_name"), F.col("channel"), F.col("n_rows"))
+    order = delivery_order("source", "table_name", "channel", "n_rows")
     best = loaded.groupBy(F.lower("table_name").alias("table_key")).agg(
         F.max(order).alias("_w"), F.count(F.lit(1)).alias("n_candidates"))
     return best.select("table_key", F.col("_w.table_name").alias("table_name"), F.col("_w.channel").alias("channel"),

@@ -15,9 +15,9 @@ import io
 import re
 import sys
 from email.errors import MessageError
-from email.header import decode_header, make_header
+from email.header import decode_header
 
-from feedgate.sources.xlsx import read_first_sheet
+from feedgate.sources.xlsx import read_sheet
 
 
 class ParseError(ValueError):
@@ -71,7 +71,7 @@ def parse_delimited(content: bytes) -> tuple[list[str], list[list[str | None]]]:
 def parse_workbook(content: bytes) -> tuple[list[str | None], list[list[str | None]]]:
     """Header and data rows of a workbook's first sheet, padded to the widest row."""
     try:
-        rows = read_first_sheet(content)
+        rows = read_sheet(content)
     except Exception as e:  # damaged archives and sheets fail in many ways
         raise ParseError(f"not a readable workbook: {e}") from e
     if not rows:
@@ -93,27 +93,26 @@ def parse_file(kind: str, content: bytes):
 _FOLD = re.compile(r"\r?\n(?=[ \t])")
 
 
-def decode_subject(value: str) -> str:
-    """Unfold a header value and decode its RFC 2047 encoded words."""
-    value = _FOLD.sub("", value)
+def _chunks(value: str) -> list[str]:
+    """A header value as its chunks of plain text and of RFC 2047 encoded words, decoded.
+
+    Neighbouring encoded words of one charset are one chunk. A value that can't be decoded is one chunk.
+    """
     try:
-        return str(make_header(decode_header(value)))
+        return [data if isinstance(data, str) else data.decode(charset or "raw-unicode-escape", errors="replace")
+                for data, charset in decode_header(value)]
     except (LookupError, UnicodeError, ValueError, MessageError):
-        return value
+        return [value]
+
+
+def decode_subject(value: str) -> str:
+    """Unfold a header value and decode its encoded words; plain text stays as it is."""
+    return "".join(_chunks(_FOLD.sub("", value)))
 
 
 def decode_file_name(raw_name: str | None) -> str | None:
-    """The first RFC 2047 encoded chunk of a name, decoded by its charset; else the name."""
-    if raw_name is None or "=?" not in raw_name:
-        return raw_name
-    try:
-        for data, charset in decode_header(raw_name):
-            if charset is not None:
-                text = data.decode(charset or "utf-8", errors="replace") if isinstance(data, bytes) else data
-                return text
-    except (LookupError, UnicodeError, ValueError, MessageError):
-        return raw_name
-    return raw_name
+    """The first chunk of a name that holds encoded words, be it plain or encoded; else the name."""
+    return raw_name if raw_name is None or "=?" not in raw_name else _chunks(raw_name)[0]
 
 
 def _payload(part) -> bytes:

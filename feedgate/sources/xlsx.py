@@ -1,6 +1,6 @@
 """Minimal Office Open XML workbook codec for feed intake and error reports.
 
-Only what the jobs need: read the first sheet of a workbook as rows of text,
+Only what the jobs need: read one sheet of a workbook as rows of text,
 and write one sheet of text cells with column widths. It runs inside Spark
 tasks (one workbook per call) using only ``zipfile`` and ``xml.etree``.
 """
@@ -92,22 +92,25 @@ def _text_of(node) -> str:
     return "".join(t.text or "" for t in node.iter(_M + "t"))
 
 
-def _first_sheet_path(z: zipfile.ZipFile) -> str:
-    wb = ET.fromstring(z.read("xl/workbook.xml"))
-    sheet = wb.find(f"{_M}sheets/{_M}sheet")
+def _sheet_path(z: zipfile.ZipFile, name: str | None) -> str:
+    """The part that holds the sheet called ``name``, or the first sheet."""
+    sheets = ET.fromstring(z.read("xl/workbook.xml")).findall(f"{_M}sheets/{_M}sheet")
+    sheet = next((s for s in sheets if name is None or s.get("name") == name), None)
     if sheet is None:
-        raise WorkbookError("workbook has no sheet")
+        raise WorkbookError("workbook has no sheet" + (f" {name!r}" if name else ""))
     rid = sheet.get("{%s}id" % _NS_REL)
     rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     for rel in rels.iter("{%s}Relationship" % _NS_PKG_REL):
         if rel.get("Id") == rid:
             target = rel.get("Target")
             return target.lstrip("/") if target.startswith("/") else "xl/" + target
-    raise WorkbookError("first sheet not found")
+    raise WorkbookError("sheet not found")
 
 
-def read_first_sheet(content: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet that hold at least one value, as text; gaps are None.
+def read_sheet(content: bytes, name: str | None = None, empty_rows: bool = False) -> list[list[str | None]]:
+    """Rows of the sheet called ``name`` (default: the first), as text; gaps are None.
+
+    Rows without any value are left out unless ``empty_rows`` is set.
 
     Strings are returned as stored, whole numbers as plain digits, other numbers
     as their shortest decimal text, and dates as yyyy-MM-dd HH:mm:ss.
@@ -118,7 +121,7 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
             if "xl/sharedStrings.xml" in z.namelist():
                 sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
                 shared = [_unescape(_text_of(si)) for si in sst.iter(_M + "si")]
-            sheet = ET.fromstring(z.read(_first_sheet_path(z)))
+            sheet = ET.fromstring(z.read(_sheet_path(z, name)))
             dates = _date_styles(z)
             book = ET.fromstring(z.read("xl/workbook.xml")).find(_M + "workbookPr")
             late = book is not None and book.get("date1904") in ("1", "true")
@@ -157,8 +160,8 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
                 value = _number_text(v.text)
             if value is not None:
                 cells[col] = value
-        if cells:
-            width = max(cells) + 1
+        if cells or empty_rows:
+            width = max(cells, default=-1) + 1
             rows.append([cells.get(i) for i in range(width)])
     return rows
 

@@ -39,7 +39,8 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
+        # a folder without any file is what a stop leaves before the table in it is complete
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
@@ -83,10 +84,12 @@ def _stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, partners:
     if validated is not None and ids:
         rows = rows.unionByName(validated.where(F.col("bucket").isin(ids)).select(*STAGING_COLUMNS, "n_rows"))
     with_messages(_winners(rows), means_now, partners, locations, as_of) \
-        .drop("name_known", "pair_known", "avg_qty", "avg_price") \
+        .drop("name_known", "pair_known", "avg_qty", "avg_price", "findings") \
         .withColumn("bucket", bucket) \
         .write.mode("overwrite").parquet(f"{stage}/validated")
-    spark.createDataFrame([(i,) for i in ids], "bucket int").write.mode("overwrite").parquet(f"{stage}/buckets")
+    # written last and as one file, which is there as a whole or not at all
+    spark.createDataFrame([(i,) for i in ids], "bucket int").coalesce(1) \
+        .write.mode("overwrite").parquet(f"{stage}/buckets")
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, partners: DataFrame,

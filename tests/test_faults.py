@@ -14,7 +14,7 @@ from feedgate.functions.casts import to_double, to_long, to_timestamp_ntz
 from feedgate.operators.rules import column_means, mean_parts, means_of_parts
 from feedgate.plans import intake, pipeline, reports, staging
 from feedgate.sources.parsers import ParseError, parse_delimited, read_message
-from feedgate.sources.xlsx import read_first_sheet, write_sheet
+from feedgate.sources.xlsx import read_sheet, write_sheet
 
 HEADER = b"invoice_no,invoice_dt,cust_name,warehouse_loc,qty,price_amt,partner_code\n"
 LINE = b"7,2024-01-02,Shop,Here,1,2.5,10\n"
@@ -104,7 +104,7 @@ def test_delimited_quotes_and_carriage_returns():
 
 
 def test_workbook_keeps_carriage_returns_and_reads_dates():
-    assert read_first_sheet(write_sheet(["a"], [["x\r\ny"]], [5]))[1] == ["x\r\ny"]
+    assert read_sheet(write_sheet(["a"], [["x\r\ny"]], [5]))[1] == ["x\r\ny"]
     content = io.BytesIO(write_sheet(["day"], [["@"]], [5]))
     out = io.BytesIO()
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -118,7 +118,7 @@ def test_workbook_keeps_carriage_returns_and_reads_dates():
                 new.writestr(item, text)
         new.writestr("xl/styles.xml", f'<styleSheet xmlns="{main}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/>'
                                       "</cellXfs></styleSheet>")
-    assert read_first_sheet(out.getvalue()) == [["2023-09-11 00:00:00", "45180", "2023-09-11 12:00:00"]]
+    assert read_sheet(out.getvalue()) == [["2023-09-11 00:00:00", "45180", "2023-09-11 12:00:00"]]
 
 
 def test_attached_message_keeps_its_bytes():

@@ -8,6 +8,7 @@ import pytest
 
 from feedgate.operators.rules import MESSAGE_SLOTS
 from feedgate.plans import profiles, validation
+from feedgate.sinks.files import current_table
 
 STAGING = "invoice_no string, invoice_dt string, cust_name string, warehouse_loc string, qty string, " \
           "price_amt string, partner_code string"
@@ -166,10 +167,10 @@ def test_reconcile_law_and_rerun(spark, scratch):
     rows = [row(invoice_no=str(i % 4), qty=str(i)) for i in range(12)] + [row(invoice_no=None)]
     folder = write_tables(spark, scratch, rows)
     first = validation.transform_and_load(spark, folder, out=f"{scratch}/out").first()
-    final_1 = sorted(spark.read.parquet(f"{scratch}/out/final").collect())
+    final_1 = sorted(current_table(spark, f"{scratch}/out/final").collect())
     again = validation.transform_and_load(spark, folder, out=f"{scratch}/out").first()
     assert first == again
-    assert sorted(spark.read.parquet(f"{scratch}/out/final").collect()) == final_1
+    assert sorted(current_table(spark, f"{scratch}/out/final").collect()) == final_1
     assert first.total_staging == first.total_final + first.total_error + first.total_superseded == 13
 
 
