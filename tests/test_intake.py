@@ -13,6 +13,7 @@ from email.mime.text import MIMEText
 import pytest
 
 from feedgate.plans import intake, staging
+from feedgate.sources.parsers import decode_file_name, decode_subject
 from feedgate.sources.xlsx import write_sheet
 
 LANDING = "path string, modified_at timestamp_ntz, length bigint, content binary"
@@ -257,3 +258,17 @@ def test_feed_freshness(spark, mail_folder):
     assert rows["raw_customer2"].days_behind == 0
     assert rows["raw_customer3"].days_behind == 1 and rows["raw_customer3"].n_files == 1
     assert rows["raw_customer99"].last_delivery is None and rows["raw_customer99"].n_files == 0
+
+
+@pytest.mark.parametrize("raw,name", [
+    ("Feed =?utf-8?q?M=C3=A4rz?=.csv", "Feed "), ("=?utf-8?q?M=C3=A4?= =?UTF-8?q?rz.csv?=", "März.csv"),
+    ("  =?utf-8?q?a.csv?= x", "a.csv"), ("plain =? name.csv", "plain =? name.csv"), (None, None),
+    ("März =?utf-8?q?a?=", "März "), ("=?utf-8?q?a?= =?iso-8859-1?q?=E4?=", "a"),
+])
+def test_a_name_is_its_first_chunk(raw, name):
+    assert decode_file_name(raw) == name
+
+
+def test_subjects_keep_plain_text_as_it_is():
+    assert decode_subject("Invoice-=?utf-8?q?M=C3=A4rz?= 3") == "Invoice-März 3"
+    assert decode_subject("=?utf-8?q?a?=\r\n =?iso-8859-1?q?=E4?=") == "aä"

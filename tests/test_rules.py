@@ -99,6 +99,8 @@ def test_equal_to_mean_or_negative_is_not_high(spark, scratch):
     folder = write_tables(spark, scratch, [row(invoice_no="1", qty="20"), row(invoice_no="2", qty="-4")])
     high = {r.qty: r.qty_high for r in validation.check_above_mean(spark, folder).collect()}
     assert high == {"20": True}
+    folder = write_tables(spark, scratch, [row(invoice_no="1", qty="", price_amt=""), row(qty="-4", price_amt="-4")])
+    assert validation.check_above_mean(spark, folder).count() == 0
 
 
 def test_empty_versus_null_name_in_master_check(spark, scratch):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -73,6 +74,14 @@ def test_validation_stream_with_restart(spark, small_dir, scratch):
     assert error == Counter(tuple(r) for r in validation.rejected_rows(spark, small_dir).collect())
 
 
+def test_validation_stream_goes_on_after_a_stop_while_a_batch_was_staged(spark, small_dir, scratch):
+    _copy(spark, small_dir, scratch, "partners", "locations", "staged_invoices")
+    out = f"{scratch}/stream"
+    Path(f"{out}/stage/batch_id=0/buckets/_temporary").mkdir(parents=True)
+    counts = validation_stream.validate_staging_stream(spark, scratch, out=out, buckets=16).first()
+    assert tuple(counts) == tuple(validation.reconcile_counts(spark, small_dir).first())
+
+
 def test_validation_stream_small_batches_and_replay(spark, small_dir, scratch):
     _copy(spark, small_dir, scratch, "partners", "locations")
     _split_table(spark, small_dir, "staged_invoices", scratch, 4, "invoice_dt", descending=True)
