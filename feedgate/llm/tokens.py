@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
@@ -38,8 +39,26 @@ def shipped(name: str) -> str:
     return SparkFiles.get(name)
 
 
+class Recent(dict):
+    """A memory that forgets what wasn't asked for during the last ``most`` to twice as many entries."""
+
+    def __init__(self, most: int):
+        super().__init__()
+        self.most, self.older = most, {}
+
+    def lacking(self, keys: list[str]) -> list[str]:
+        """Those of ``keys`` that aren't known; all others can be read until the next call."""
+        if len(self) > self.most:
+            self.older = dict(self)
+            self.clear()
+        new = [k for k in keys if k not in self]
+        known = self.older
+        self.update((k, known[k]) for k in new if k in known)
+        return [k for k in new if k not in known]
+
+
 class Encoder:
-    """Encodes texts word by word with a memory of the words seen.
+    """Encodes texts word by word with a memory of the words seen of late, ``most_words`` or so.
 
     A byte-level tokenizer never joins a character to a space that follows it, so a
     text with single spaces is the sum of its words, each with the space before it.
@@ -48,14 +67,13 @@ class Encoder:
     runs of letters and the rest, most of which are known from other words.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.most_words = most_words
-        self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.known = Recent(most_words // 2)
+        self.pieces = Recent(most_words // 4)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
@@ -66,25 +84,34 @@ class Encoder:
             return [word]
         return PIECES.findall(word)
 
-    def _learn(self, words: set[str]) -> None:
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > self.most_words:
-            self.known, self.pieces, new = {}, {}, words
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """The ids of each of the words, which are all different."""
+        new = self.known.lacking(words)
         cut = [self._cut(" " + w) for w in new]
-        missing = list(set(chain.from_iterable(cut)).difference(self.pieces))
+        pieces = list(set(chain.from_iterable(cut)))
+        missing = self.pieces.lacking(pieces)
         self.pieces.update(zip(missing, self._encode(missing)))
         find = self.pieces.__getitem__
-        self.known.update(zip(new, (b"".join(map(find, pieces)) for pieces in cut)))
+        self.known.update(zip(new, (b"".join(map(find, p)) for p in cut)))
+        return list(map(self.known.__getitem__, words))
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; none for NULL."""
-        in_one = pc.fill_null(pc.match_substring_regex(texts, SPACES), False).to_pylist()
-        words = [[t or ""] if one else (t or "").split(" ") for t, one in zip(texts.to_pylist(), in_one)]
-        firsts = self._encode([w.pop(0) for w in words])
-        self._learn(set(chain.from_iterable(words)))
-        find = self.known.__getitem__
-        for first, rest in zip(firsts, words):
-            yield b"".join([first, *map(find, rest)])
+        """The ids of each text as little-endian unsigned 32-bit integers; none for NULL.
+
+        Words are looked up once for each slice of texts. Arrow then lays their ids out in order of the
+        texts, so those of one text are a single stretch of bytes.
+        """
+        texts = pc.fill_null(texts, "")
+        in_one = pc.match_substring_regex(texts, SPACES)
+        parts = pc.split_pattern(pc.if_else(in_one, "", texts), " ")
+        found = parts.flatten().dictionary_encode()
+        ids = pa.array(self._learn(found.dictionary.to_pylist()), pa.large_binary()).take(found.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset:ids.offset + len(ids) + 1]
+        data, edges = memoryview(ids.buffers()[2] or b""), parts.offsets.to_numpy() - parts.offsets[0].as_py()
+        # The first word has no space before it.
+        firsts = self._encode(pc.if_else(in_one, texts, pc.list_element(parts, 0)).to_pylist())
+        for first, a, b in zip(firsts, ends[edges[:-1] + 1].tolist(), ends[edges[1:]].tolist()):
+            yield first + data[a:b]
 
 
 @lru_cache(maxsize=1)
