@@ -207,9 +207,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     kept = repeated_passages(documents, window).select("key1", "key2", "kept").dropDuplicates(["key1", "key2"])
     changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast("bigint")}
     columns = [changed.get(c, F.col(f"d.`{c}`")).alias(c) for c in documents.columns]
-    return documents.select("*", F.struct(*text_keys()).alias("text_key")).alias("d").join(
-        kept.select(F.struct("key1", "key2").alias("kept_key"), "kept"),
-        F.col("d.text_key") == F.col("kept_key")).select(*columns)
+    others = F.struct(F.lit(0).alias("text"), *[F.col(f"`{c}`") for c in documents.columns if c not in changed])
+    # joined by the two columns that the texts left are already dealt out by, so they move only once
+    return documents.select(others.alias("d"), *text_keys()).join(kept, ["key1", "key2"]).select(*columns)
 
 
 def repeated_passage_digest(spark: SparkSession, folder: str) -> DataFrame:
