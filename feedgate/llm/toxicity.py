@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.llm.common import slices, table, text_bytes
+from feedgate.llm.common import saved, slices, table, text_bytes
 from feedgate.llm.recurrent import LOWER, STOPS, Network, Vocabulary
 from feedgate.llm.words import Words
 
-WINDOW, STRIDE = 64, 56
+WINDOW, STRIDE = 64, 32
 BATCH = 1024
 SLICE = 1 << 20
 
@@ -95,18 +95,20 @@ def calibrate(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return max(slope, 0.05), offset
 
 
-def fit(documents: DataFrame, labels: DataFrame, most_windows: int = 6_000,
-        most_documents: int = 2_000) -> tuple[Network, float, float] | None:
+def fit(documents: DataFrame, labels: DataFrame, most_documents: int = 8_000,
+        most_windows: int = 6_000) -> tuple[Network, float, float] | None:
     """Learn from the labelled rows of ``documents``; None where the labels are not of both kinds.
 
-    The network sees at most ``most_windows`` windows of either label, from four fifths of the
-    labelled documents; the calibration at most ``most_documents`` of either label from the rest.
-    Both are drawn by hashes, over all labelled rows.
+    At most ``most_documents`` documents of either label are drawn by hashed id, and only their
+    texts are fetched. The network sees at most ``most_windows`` windows of either label, from
+    four fifths of these documents; the rest serve for the calibration.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic"))
-    rows = (documents.select("doc_id", text_bytes()).join(known, "doc_id")
-            .select("toxic", "text", F.xxhash64("doc_id").alias("draw")))
+    ids = known.join(documents.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
+    chosen = [ids.where(F.col("toxic") == k).orderBy("draw").limit(most_documents) for k in (0, 1)]
+    rows = saved(documents.select("doc_id", text_bytes()).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+                 .select("toxic", "text", "draw"), "labelled-texts")
 
     def cut(batches):
         for part in slices(batches, limit=SLICE):
@@ -135,9 +137,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_windows: int = 6_000,
             yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(highest(network, part.column("text"))),
                                               part.column("draw")], ["toxic", "odds", "draw"])
 
-    aside = [rows.where((F.col("toxic") == k) & F.expr("pmod(draw, 5) = 0")).orderBy("draw").limit(most_documents)
-             for k in (0, 1)]
-    rated = aside[0].union(aside[1]).mapInArrow(rate, "toxic int, odds double, draw bigint").toArrow()
+    rated = rows.where("pmod(draw, 5) = 0").mapInArrow(rate, "toxic int, odds double, draw bigint").toArrow()
     odds, marks = rated["odds"].to_numpy(), rated["toxic"].to_numpy()
     some = np.isfinite(odds)
     return network, *calibrate(odds[some], marks[some])
@@ -149,7 +149,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from, threshol
     The model learns from the labelled documents for which the column ``learn_from`` holds, and
     from their text alone. Every overlapping window of every text is read, and the most toxic one
     decides. Texts without words score 0, NULL texts too, and so do all when labels of both kinds
-    are lacking.
+    are lacking. Windows overlap by half, so every passage of up to 32 words is read whole.
     """
     model = fit(documents.where(learn_from), labels)
     sent = documents.sparkSession.sparkContext.broadcast(model)
