@@ -107,8 +107,10 @@ def mixed_documents(documents: DataFrame, place: str | None = None, **settings)
     """``documents`` with the same rows and columns, stored in the order of the mix (see :func:`mix`).
 
     Spark may read the files of a table in another order than they were written in. ``place``
-    names a column to add that sorts the rows into the order of the mix again.
+    names a column to add that sorts the rows into the order of the mix again; it replaces one
+    of that name.
     """
+    documents = documents.drop(place) if place else documents
     added = [F.struct("position", "draw").alias(place)] if place else []
     return (mix(documents, **settings).repartitionByRange("position", "draw").sortWithinPartitions("position", "draw")
             .select("row.*", *added))

@@ -25,12 +25,15 @@ al como con de del el ella en es esta este fue ha la las lo los más no o para p
 """.split())
 
 # Elements whose text is never shown, or belongs to no block.
-HIDDEN = "script|style|noscript|template|svg|title|textarea|select|iframe|object|math"
-TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                 r"""|<(/?)([a-z][^\s/>]*)((?:"[^"<]*"|'[^'<]*'|[^<>"'])*+)>|<[/!?a-z][^>]*>""", re.S | re.I)
+HIDDEN = "script|style|noscript|template|svg|title|textarea|select|iframe|object|annotation-xml|annotation"
+TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+                 r"""|<(/?)([a-z][^\s/<>]*+)((?:"[^"<]*"|'[^'<]*'|[^<>"'])*+)>|<[/!?a-z][^>]*>""", re.S | re.I)
 # Elements inside a line of text; all others end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s "
-                   "samp small span strike strong sub sup time tt u var wbr".split())
+                   "samp small span strike strong sub sup time tt u var wbr "
+                   # formulas
+                   "math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+                   "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 SECTIONS = frozenset("article aside blockquote body dialog div fieldset footer form header main menu nav ol section "
                      "table ul".split())
 OUTSIDE = frozenset("nav footer aside form menu dialog button fieldset".split())
@@ -63,7 +66,11 @@ def hints_of(attributes: str) -> tuple[bool, frozenset[str]]:
 
 
 def blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order, with their share of link text and where they stand."""
+    """The text blocks of a page in order, with their share of link text and where they stand.
+
+    A tag that the page ends in the middle of is dropped.
+    """
+    html += ">"  # closes such a tag
     out: list[Block] = []
     text: list[str] = []
     linked = at = sections = 0
@@ -104,7 +111,7 @@ def blocks(html: str) -> list[Block]:
             if names:
                 hints = (*hints, (sections, names))
             stack.append((name, sections, outside, article or name in ("article", "main"), hints))
-    text.append(html[at:])
+    text.append(html[at:-1])
     linked += len(text[-1]) * in_link
     close()
     return out
@@ -112,9 +119,9 @@ def blocks(html: str) -> list[Block]:
 
 def judge(block: Block, short: int, stop_share: float, link_share: float) -> bool | None:
     """First pass: True for main text, False for surroundings, None where the block alone can't tell."""
-    if block.outside or block.linked > link_share:
+    if block.outside or block.linked > link_share and not block.article:
         return False
-    if len(block.text) < short:
+    if len(block.text) < short or block.linked > link_share:
         return None
     words = [w.strip(".,;:!?\"'()*&%$#|").lower() for w in block.text.split()]
     return True if sum(w in STOP_WORDS for w in words) >= stop_share * len(words) else None
@@ -144,8 +151,8 @@ def wrapper_names(found: list[Block], first: list[bool | None]) -> set[str]:
 def main_text(html: str, short: int = 60, stop_share: float = 0.15, link_share: float = 0.5) -> str:
     """The main text of one page, its blocks joined by line feeds.
 
-    First pass: blocks in menus, footers, forms, comments and the like, and blocks that are
-    mostly links, are surroundings; blocks of ``short`` characters or more with a share of
+    First pass: blocks in menus, footers, forms, comments and the like, and blocks outside an
+    article that are mostly links, are surroundings; blocks of ``short`` characters or more with a share of
     function words of ``stop_share`` or more are main text. Names of sections that only hint at
     surroundings don't count where they stand around the main text (:func:`wrapper_names`). Second pass: every other block
     takes the label of the nearest decided one in its own section of the page. Without one

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.llm.common import slices, table
+from feedgate.llm.common import saved, slices, table
 from feedgate.llm.words import Words
 
 PAIRS = 512
@@ -53,47 +53,103 @@ def metadata_view(words: Words, lang: pa.Array, source: pa.Array) -> np.ndarray:
 class Linear:
     """Logistic regression on standardised inputs, fitted by Newton steps with a ridge penalty."""
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12):
+    def __init__(self, x: np.ndarray, y: np.ndarray, ridge: float = 1.0):
         self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-        a = self._inputs(x)
-        penalty = np.full(a.shape[1], ridge)
-        penalty[-1] = 1e-3
-        self.weights = np.zeros(a.shape[1])
+        self.penalty = np.full(x.shape[1] + 1, ridge)
+        self.penalty[-1] = 1e-3
+        self.weights = np.zeros(x.shape[1] + 1)
+        self.learn(x, y)
+
+    def learn(self, x: np.ndarray, y: np.ndarray, pull: np.ndarray | float = 0.0, share: float = 0.0,
+              steps: int = 12) -> None:
+        """Fit to ``x`` and ``y``, and to further rows known only by ``pull``, their gradient at the present weights.
+
+        ``share`` is the weight of those rows against all of ``x``. Their curve is taken from
+        ``x`` at its steepest, so the weights never go further than the gradient supports.
+        """
+        a, start = self.inputs(x), self.weights.copy()
+        bound = share / 4 * (a.T @ a)
         for _ in range(steps):
             p = 1 / (1 + np.exp(-np.clip(a @ self.weights, -30, 30)))
-            slope = a.T @ (p - y) + penalty * self.weights
-            curve = (a * (p * (1 - p) + 1e-6)[:, None]).T @ a + np.diag(penalty)
+            slope = a.T @ (p - y) + self.penalty * self.weights + pull + bound @ (self.weights - start)
+            curve = (a * (p * (1 - p) + 1e-6)[:, None]).T @ a + np.diag(self.penalty) + bound
             self.weights -= np.linalg.solve(curve, slope)
 
-    def _inputs(self, x: np.ndarray) -> np.ndarray:
+    def inputs(self, x: np.ndarray) -> np.ndarray:
         return np.column_stack([np.clip((x - self.mean) / self.scale, -8, 8), np.ones(len(x))])
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
-        return np.clip(self._inputs(x) @ self.weights, -30, 30)
+        return np.clip(self.inputs(x) @ self.weights, -30, 30)
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = 4,
-             share: float = 0.1, sure: float = 0.95) -> tuple[list[Linear], Linear]:
-    """Fit both views and the model that joins them. ``labels``: 1 good, 0 bad, -1 unknown.
+def least_odds(odds: np.ndarray, labels: np.ndarray, sure: float) -> tuple[float, float]:
+    """How strongly a view must speak for bad and for good until its label can be trusted.
 
-    A third of the labelled texts is set aside. In each round both views are fitted, and each
-    labels the unknown texts it is surest of (``share`` of them at most, with a probability of
-    ``sure`` or more) for the other. The texts set aside then calibrate the joined log-odds.
+    From there on, at most ``1 - sure`` of its labels for these texts are wrong, and no more texts
+    than that share of the rarer kind. Infinity where it can't be trusted at all.
     """
-    known = np.flatnonzero(labels >= 0)
-    aside = known[::3] if len(known) >= 30 and len(set(labels[known[::3]])) == 2 else known
-    learn = np.setdiff1d(known, aside) if len(aside) < len(known) else known
-    given = [np.where(np.isin(np.arange(len(labels)), learn), labels, -1) for _ in views]
-    unknown = np.flatnonzero(labels < 0)
-    for k in range(rounds + 1):
-        models = [Linear(x[g >= 0], g[g >= 0]) for x, g in zip(views, given)]
-        if k == rounds or not len(unknown):
-            break
-        odds = [m.log_odds(x[unknown]) for m, x in zip(models, views)]
-        for teacher, pupil in ((0, 1), (1, 0)):
-            order = np.argsort(-np.abs(odds[teacher]))[:int(share * (k + 1) * len(unknown))]
-            order = order[np.abs(odds[teacher][order]) >= np.log(sure / (1 - sure))]
-            given[pupil][unknown[order]] = odds[teacher][order] > 0
+    rare, found = np.bincount(labels, minlength=2).min(), []
+    for label, sign in ((0, -1), (1, 1)):
+        order = np.argsort(-sign * odds)
+        wrong = np.cumsum(labels[order] != label)
+        good = np.flatnonzero(wrong <= (1 - sure) * np.minimum(np.arange(1, len(odds) + 1), rare))
+        found.append(max(0.0, sign * odds[order[good[-1]]]) if len(good) else np.inf)
+    return tuple(found)
+
+
+def exchange(documents: DataFrame, models: list[Linear],
+             least: list[tuple[float, float]]) -> list[list[tuple[np.ndarray, int]]]:
+    """Let each view label the ``documents`` it is sure of (see :func:`least_odds`) for the other view.
+
+    Where both are sure of opposite labels, neither teaches. Returns for each view and label (bad,
+    good) the gradient over the documents given this label, and their number. These are summed up
+    on the executors, so no document leaves them.
+    """
+    def run(batches):
+        sums = [[np.zeros(len(m.weights) + 1) for _ in (0, 1)] for m in models]
+        for part in slices(batches, limit=SLICE):
+            inputs = [m.inputs(v) for m, v in zip(models, _views(part))]
+            odds = [np.clip(a @ m.weights, -30, 30) for m, a in zip(models, inputs)]
+            for teacher, pupil in ((0, 1), (1, 0)):
+                for label, sign in ((0, -1), (1, 1)):
+                    at = (sign * odds[teacher] >= least[teacher][label]) & (
+                        -sign * odds[pupil] < least[pupil][1 - label])
+                    error = 1 / (1 + np.exp(-odds[pupil][at])) - label
+                    sums[pupil][label] += np.append(error @ inputs[pupil][at], at.sum())
+        for view, labels in enumerate(sums):
+            for label, found in enumerate(labels):
+                yield pa.RecordBatch.from_pydict({
+                    "view": pa.array([view] * len(found), pa.int32()), "label": pa.array([label] * len(found), pa.int32()),
+                    "place": pa.array(range(len(found)), pa.int32()), "value": found})
+
+    totals = [[np.zeros(len(m.weights) + 1) for _ in (0, 1)] for m in models]
+    for r in (documents.mapInArrow(run, "view int, label int, place int, value double")
+              .groupBy("view", "label", "place").agg(F.sum("value").alias("value")).collect()):
+        totals[r.view][r.label][r.place] = r.value
+    return [[(t[:-1], int(t[-1])) for t in labels] for labels in totals]
+
+
+def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, others: DataFrame,
+             sure: tuple[float, ...] = (0.99, 0.97, 0.95)) -> tuple[list[Linear], Linear]:
+    """Fit both views and the model that joins them. ``labels``: 1 good, 0 bad.
+
+    A third of the labelled texts is set aside. There is a round for each value of ``sure``: each
+    view labels for the other view those of ``others`` on which it is as reliable as that, by the
+    texts set aside, and both are fitted again. All good and all bad labels given so count as much as the known ones
+    of their kind, or less where they are fewer. The texts set aside then calibrate the joined log-odds.
+    """
+    aside = np.arange(len(labels)) % 3 == 0
+    if len(labels) < 30 or len(set(labels[aside])) < 2 or len(set(labels[~aside])) < 2:
+        aside[:] = True
+    learn = ~aside if not aside.all() else aside
+    models = [Linear(x[learn], labels[learn]) for x in views]
+    known = np.bincount(labels[learn], minlength=2)
+    for least in sure:
+        trusted = [least_odds(m.log_odds(x[aside]), labels[aside], least) for m, x in zip(models, views)]
+        for model, x, given in zip(models, views, exchange(others, models, trusted)):
+            pull = sum(gradient * min(1, k / max(1, n)) for k, (gradient, n) in zip(known, given))
+            share = sum(min(k, n) for k, (_, n) in zip(known, given)) / known.sum()
+            model.learn(x[learn], labels[learn], pull, share)
     joined = np.column_stack([m.log_odds(x[aside]) for m, x in zip(models, views)])
     return models, Linear(joined, labels[aside])
 
@@ -118,34 +174,35 @@ class Quality:
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, sample: int = 8000) -> Quality:
-    """Co-train on ``labels`` (``doc_id`` and ``quality``: 1 good, 0 bad) and unlabelled documents.
+    """Co-train on ``labels`` (``doc_id`` and ``quality``: 1 good, 0 bad) and all other documents.
 
-    The views are fitted on at most ``sample`` labelled and ``sample`` other documents, drawn by
-    hashed id; none of them is held out (see :func:`held_out`). With labels of one kind only, or
-    none, the model counts everything as good.
+    At most ``sample`` labelled documents are drawn by hashed id; no label of a held-out document
+    is used (see :func:`held_out`). All documents but those drawn take part in every exchange
+    between the views, by their contents alone. With labels of one kind only, or none, the model
+    counts everything as good.
     """
-    known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
+    known = labels.where("quality in (0, 1) and doc_id is not null").where(~held_out()).groupBy("doc_id").agg(
         F.max("quality").cast("int").alias("quality"))
-    ids = (documents.select("doc_id").where(~held_out()).distinct().join(known, "doc_id", "left")
-           .select("doc_id", F.coalesce("quality", F.lit(-1)).alias("quality"), F.xxhash64("doc_id").alias("draw")))
-    drawn = [ids.where(c).orderBy("draw").limit(sample) for c in ("quality >= 0", "quality < 0")]
+    drawn = saved(known.join(documents.select("doc_id"), "doc_id", "left_semi")
+                  .orderBy(F.xxhash64("doc_id")).limit(sample), "labelled-ids")
 
     def view(batches):
         for part in slices(batches, limit=SLICE):
             columns = [pa.array([r.tobytes() for r in v], pa.binary()) for v in _views(part)]
             yield pa.RecordBatch.from_arrays([part.column("quality"), *columns], ["quality", "content", "metadata"])
 
-    chosen = documents.select("doc_id", "text", "lang", "source").join(
-        F.broadcast(drawn[0].union(drawn[1]).select("doc_id", "quality")), "doc_id")
-    found = chosen.mapInArrow(view, "quality int, content binary, metadata binary").toArrow()
+    texts = documents.select("doc_id", "text", "lang", "source")
+    found = texts.join(F.broadcast(drawn), "doc_id").mapInArrow(
+        view, "quality int, content binary, metadata binary").toArrow()
     given = found["quality"].to_numpy()
-    if not {0, 1} <= set(given.tolist()):
+    if set(given.tolist()) != {0, 1}:
         return Quality()
     views = [np.frombuffer(b"".join(found[c].to_pylist()), np.float32).reshape(len(given), -1)
              for c in ("content", "metadata")]
     # In order of label, so that every third one is a fair choice of both kinds.
     order = np.lexsort((views[0][:, :8].sum(axis=1), given))
-    return Quality(*co_train((views[0][order], views[1][order]), given[order]))
+    others = texts.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_anti")
+    return Quality(*co_train((views[0][order], views[1][order]), given[order], others))
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -146,8 +146,8 @@ def one_of_each_group(documents: DataFrame, shingle_words: int, max_bits: int) -
     Of rows that share an id one stays. Rows without an id can't be told apart and all stay.
     """
     heads = (near_duplicates(documents, shingle_words, max_bits).where("doc_id = component_id")
-             .select(F.col("doc_id").alias("head")).distinct())
-    kept = documents.join(heads, F.col("doc_id") == F.col("head"), "left_semi").dropDuplicates(["doc_id"])
+             .select("doc_id").distinct())
+    kept = documents.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(documents.where("doc_id is null"))
 
 
