@@ -28,7 +28,8 @@ def content_view(words: Words) -> np.ndarray:
     n, size = len(words.edges) - 1, np.maximum(1, np.diff(words.edges))
     owner = np.repeat(np.arange(n), np.diff(words.edges))
     pairs = (words.data[:-1].astype(np.int64) * 131 + words.data[1:] * 7) % PAIRS
-    shares = np.bincount(owner[:-1] * PAIRS + pairs, minlength=n * PAIRS)[:n * PAIRS].reshape(n, PAIRS)
+    within = owner[:-1] == owner[1:]
+    shares = np.bincount((owner[:-1] * PAIRS + pairs)[within], minlength=n * PAIRS)[:n * PAIRS].reshape(n, PAIRS)
     total = np.maximum(1, np.diff(words.bounds))
     again = words.counts(words.repeated(3)) if len(words.codes) else np.zeros(n)
     same = np.zeros(len(words.codes), bool)

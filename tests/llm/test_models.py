@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from feedgate.llm.knn import tiles, top_inner_products
 from feedgate.llm.mixing import mix, mixed_documents, schedule
 from feedgate.llm.pages import extract_pages, main_text
-from feedgate.llm.quality import good_documents, score_quality
+from feedgate.llm.quality import Linear, _views, exchange, good_documents, least_odds, score_quality
 from feedgate.llm.recurrent import LOWER, STOPS, Network, Vocabulary
-from feedgate.llm.toxicity import score_toxicity, window_words, windows_of
+from feedgate.llm.simhash import one_of_each_group
+from feedgate.llm.substring import remove_repeated_passages
+from feedgate.llm.toxicity import WINDOW, score_toxicity, window_words, windows_of
 from feedgate.llm.words import Words
 
 
@@ -83,14 +85,61 @@ def test_quality_learns_from_both_views(spark, documents, prose):
     bad = [" ".join(w + "@@" for w in prose(60).upper().split()) for _ in range(50)]
     texts = [x for k in range(50) for x in (*good[3 * k:3 * k + 3], bad[k])]
     labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(1, 161)], "doc_id bigint, quality int")
-    scored = {r.doc_id: r.kept for r in score_quality(documents([*texts, None, ""]), labels).collect()}
+    table = documents([*texts, None, ""])
+    scored = {r.doc_id: r.kept for r in score_quality(table, labels).collect()}
     assert np.mean([scored[i] == (i % 4 != 0) for i in range(161, 201)]) > 0.9
-    kept = good_documents(documents(texts), labels)
-    assert kept.columns == documents(texts).columns
-    assert {r.doc_id for r in kept.collect()} == {i for i, k in scored.items() if k and i <= 200}
+    kept = good_documents(table, labels)
+    assert kept.columns == table.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i, k in scored.items() if k}
     assert all(r.kept for r in score_quality(documents(texts[:3]), labels.where("quality = 1")).collect())
 
 
+def test_labels_are_trusted_only_where_few_are_wrong():
+    odds, labels = np.array([5.0, 4, 3, 2, 1, -1, -2, -3, -4, -5]), np.array([1, 1, 1, 0, 1, 1, 0, 0, 0, 0])
+    assert least_odds(odds, labels, 0.99) == (2, 3)
+    assert least_odds(odds, labels, 0.75)[1] <= 1
+    assert least_odds(-odds, labels, 0.99) == (np.inf, np.inf)
+
+
+def test_views_exchange_labels_over_all_documents(spark, documents, prose):
+    texts = [prose(40) if i % 3 else prose(40).upper() for i in range(60)]
+    table = documents([*texts, None, ""]).repartition(3)
+    batch = table.select("text", "lang", "source").toArrow().combine_chunks().to_batches()[0]
+    views = _views(batch)
+    y = np.array([t is None or not t.isupper() for t in batch.column("text").to_pylist()]).astype(int)
+    models = [Linear(v[:30], y[:30]) for v in views]
+    cuts = [(1.0, 0.5), (0.5, 1.0)]
+    found = exchange(table, models, cuts)
+    odds = [m.log_odds(v) for m, v in zip(models, views)]
+    for pupil, teacher in ((0, 1), (1, 0)):
+        for label, sign in ((0, -1), (1, 1)):
+            want, n = 0, 0
+            for i in range(62):
+                if sign * odds[teacher][i] >= cuts[teacher][label] and -sign * odds[pupil][i] < cuts[pupil][1 - label]:
+                    chance = 1 / (1 + np.exp(-odds[pupil][i]))
+                    want, n = want + (chance - label) * models[pupil].inputs(views[pupil][i:i + 1])[0], n + 1
+            assert found[pupil][label][1] == n
+            np.testing.assert_allclose(found[pupil][label][0], want, atol=1e-6)
+
+
+@pytest.mark.parametrize("n", [1, 32, 63, 64, 65, 96, 97, 500])
+def test_every_passage_of_half_a_window_is_read_whole(n):
+    import pyarrow as pa
+    starts, _ = windows_of(Words(pa.array([b"word " * n], pa.binary()), STOPS, LOWER))
+    assert all(any(s <= a and min(a + WINDOW // 2, n) <= s + WINDOW for s in starts) for a in range(n))
+
+
+def test_stages_take_any_column_names(spark, documents):
+    texts = documents(["one two three four", "one two three four", None, "", "five six"])
+    for name in ("head", "kept", "mix_place", "key1", "root"):
+        texts = texts.withColumn(name, F.lit(7))
+    single = one_of_each_group(texts, shingle_words=3, max_bits=2)
+    assert sorted(r.doc_id for r in single.collect()) == [1, 3, 5]
+    assert {(r.head, r.kept, r.key1) for r in remove_repeated_passages(texts, window=35).collect()} == {(7, 7, 7)}
+    mixed = mixed_documents(texts, place="mix_place")
+    assert sorted(mixed.columns) == sorted(texts.columns) and mixed.count() == 5
+
+
 def test_schedule_stays_within_one_block():
     quota = {"a": 304, "b": 150, "c": 45, "d": 1}
     given = Counter()
@@ -151,6 +200,16 @@ def test_page_text(spark):
     assert [rows[i] for i in (2, 3, 4)] == [("", 0), ("", 0), ("just text", 9)]
 
 
+@pytest.mark.parametrize("inside, want", [
+    ('<p>It was <math><mi>x</mi><mo>=</mo><mn>2</mn></math> then.</p>', "It was x=2 then."),
+    ('<svg width="3"/><p>After the drawing.</p><svg><text>no</text></svg>', "After the drawing."),
+    ('<h2>Sources</h2><ul><li><a href="/1">First</a></li><li><a href="/2">Second</a></li></ul>', "Sources\nFirst\nSecond"),
+    ("<p>The end</p><a" + "<a" * 500_000, "The end"),
+])
+def test_page_text_of_unusual_markup(inside, want):
+    assert main_text("<article>" + inside) == want
+
+
 @pytest.mark.parametrize("around", ['<div class="content has-sidebar">{}</div>', '<div id="no-comments">{}</div>',
                                     '<div class="with-sidebar"><div class="ad-free">{}</div></div>'])
 def test_page_text_inside_a_wrapper_named_after_its_surroundings(around):
