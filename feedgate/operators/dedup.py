@@ -23,6 +23,9 @@ from feedgate.operators.rules import DAY_FIRST, STAGING_COLUMNS, invoice_date
 
 ROW_ID = "_row_id"
 
+# Optional staging column: the texts as delivered, where the staging columns hold repaired ones.
+DELIVERED = "delivered"
+
 
 def with_row_id(staging: DataFrame) -> DataFrame:
     """Tag rows with an id that is unique within one scan of the input.
@@ -50,26 +53,28 @@ def epoch_micros(ts: Column) -> Column:
         + F.minute(ts).cast("long") * 60_000_000 + second
 
 
+def text_order() -> list[Column]:
+    """Struct fields that order rows by the seven staging texts, ascending, NULL last."""
+    return [f for i, c in enumerate(STAGING_COLUMNS) for f in (F.col(c).isNull().alias(f"o{i}_null"), F.col(c))]
+
+
 def ranking(*carried: str) -> Column:
     """Ordering struct whose minimum is the winner of a key (expects ``with_rank_inputs``).
 
     It carries the staging texts and the columns named in ``carried``.
     """
     dt = F.col(DT)
-    fields = [dt.isNull().alias("o_dt_null"), (-epoch_micros(dt)).alias("o_dt")]
-    for i, c in enumerate(STAGING_COLUMNS):
-        fields.append(F.col(c).isNull().alias(f"o{i}_null"))
-        fields.append(F.col(c).alias(c))
-    return F.struct(*fields, *carried)
+    return F.struct(dt.isNull().alias("o_dt_null"), (-epoch_micros(dt)).alias("o_dt"), *text_order(), *carried)
 
 
 def latest_per_key(staging: DataFrame, with_id: bool = False) -> DataFrame:
     """One row per key: ``key``, the winner's seven staging texts and ``n_rows``.
 
     With ``with_id`` the input must carry ``_row_id`` (``with_row_id``) and the
-    winner's id is returned too, as is its ``day_first`` where the input has it.
+    winner's id is returned too, as are its ``day_first`` and ``delivered`` where the input
+    has them. Rows equal but for ``delivered`` are ranked by it.
     """
-    carried = [c for c in (DAY_FIRST, ROW_ID) if c in staging.columns and (with_id or c != ROW_ID)]
+    carried = [c for c in (DELIVERED, DAY_FIRST, ROW_ID) if c in staging.columns and (with_id or c != ROW_ID)]
     best = with_rank_inputs(staging).groupBy(KEY).agg(
         F.min(ranking(*carried)).alias("_w"),
         F.count(F.lit(1)).alias("n_rows"),

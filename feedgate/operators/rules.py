@@ -146,13 +146,13 @@ def mean_parts() -> list[Column]:
             F.min(price).alias("min_price"), F.max(price).alias("max_price")]
 
 
-def means_of_parts(parts: DataFrame) -> DataFrame:
-    """One row: truncated mean quantity and mean price, from any number of rows of parts."""
-    total = parts.agg(*[F.sum(c).alias(c) for c in ("sum_qty", "n_qty", "sum_price", "sum_large", "n_price")],
+def means_of_parts(parts: DataFrame, *by: str) -> DataFrame:
+    """Truncated mean quantity and mean price, from any number of rows of parts: one row, or one for each group."""
+    total = parts.groupBy(*by).agg(*[F.sum(c).alias(c) for c in ("sum_qty", "n_qty", "sum_price", "sum_large", "n_price")],
                       F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"))
     price = F.coalesce(F.col("sum_price").cast("double"), F.lit(0.0)) + F.coalesce("sum_large", F.lit(0.0))
     return total.select(
-        F.when(F.col("n_qty") > 0, F.expr("sum_qty div n_qty").cast("long")).alias("avg_qty"),
+        *by, F.when(F.col("n_qty") > 0, F.expr("sum_qty div n_qty").cast("long")).alias("avg_qty"),
         F.when(F.col("n_price") > 0, F.greatest("min_price", F.least("max_price", price / F.col("n_price"))))
         .alias("avg_price"))
 
@@ -174,7 +174,7 @@ def type_messages(df: DataFrame) -> Column:
     ]))
 
 
-def rule_slots(as_of: str) -> list[Column]:
+def rule_slots(as_of: str | Column) -> list[Column]:
     """The nine slot expressions over a row carrying typed columns, means and master flags.
 
     Expects ``*_c`` columns (``with_typed``), ``avg_qty``/``avg_price`` and the
@@ -244,16 +244,19 @@ def mean_literals(means: DataFrame) -> dict[str, Column]:
             "avg_price": F.lit(row.avg_price if row else None).cast("double")}
 
 
-def with_messages(rows: DataFrame, means: DataFrame, partners: DataFrame, locations: DataFrame,
-                  as_of: str, rules: Sequence[Rule] = ()) -> DataFrame:
+def with_messages(rows: DataFrame, means: DataFrame | None, partners: DataFrame, locations: DataFrame,
+                  as_of: str | Column, rules: Sequence[Rule] = ()) -> DataFrame:
     """Typed rows plus ``error_message``, ``has_error`` and ``findings``.
 
     The message joins those of the nine slots and of ``rules``, in this order; ``findings`` has the
     field, severity and text of each. ``means`` is the one-row result of ``column_means``; its
-    two values are read once and enter the plan as literals.
+    two values are read once and enter the plan as literals. Without it, ``rows`` carries its own
+    ``avg_qty`` and ``avg_price``.
     """
     typed = rows if "invoice_no_c" in rows.columns else with_typed(rows)
-    flagged = with_master_flags(typed, partners, locations).withColumns(mean_literals(means))
+    flagged = with_master_flags(typed, partners, locations)
+    if means is not None:
+        flagged = flagged.withColumns(mean_literals(means))
     slots = rule_slots(as_of)
     added = [F.when(r.condition, F.lit(r.message)) for r in rules]
     findings = [F.when(m.isNotNull(), F.struct(F.lit(field).alias("field"),

@@ -32,9 +32,9 @@ def validated_winners(staging: DataFrame, partners: DataFrame, locations: DataFr
     return with_messages(winners, means, partners, locations, as_of, rules)
 
 
-def accepted(validated: DataFrame) -> DataFrame:
-    """Final table rows: winners without an error, as typed values."""
-    return validated.where(~F.col("has_error")).select(*[F.col(src).alias(dst) for src, dst in FINAL_SOURCES])
+def accepted(validated: DataFrame, *carried: str) -> DataFrame:
+    """Final table rows: winners without an error, as typed values, and the columns ``carried``."""
+    return validated.where(~F.col("has_error")).select(*[F.col(src).alias(dst) for src, dst in FINAL_SOURCES], *carried)
 
 
 def rejected(validated: DataFrame) -> DataFrame:

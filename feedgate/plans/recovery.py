@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.functions.casts import to_double, to_long
+from feedgate.functions.casts import fold, to_double, to_long
 from feedgate.operators.dedup import ranking, with_rank_inputs
 from feedgate.operators.medians import exact_medians
 from feedgate.operators.rules import STAGING_COLUMNS, column_means, with_messages, with_typed
+from feedgate.operators.similar import nearest_texts
 from feedgate.operators.split import FINAL_SOURCES
+from feedgate.plans.profiles import unknown_locations_by_partner
+from feedgate.plans.validation import check_in_master
 from feedgate.workspace import as_of_of, checkpoint_root, read_table
 
 
@@ -49,3 +52,26 @@ def rejected_value_outliers(spark: SparkSession, folder: str, factor: float = 10
     rows = with_messages(high, column_means(staging), read_table(spark, folder, "partners"),
                          read_table(spark, folder, "locations"), as_of_of(spark, as_of))
     return rows.select("partner_code_c", "invoice_no", "field", "value", "typical", F.col("has_error").alias("rejected"))
+
+
+def suggest_master_matches(spark: SparkSession, folder: str, max_distance: int = 3) -> DataFrame:
+    """The most similar master entries for names and locations that the masters don't know.
+
+    Tells misspellings from missing entries. Texts are compared ignoring case and trailing spaces; locations
+    only with those that the master allows the partner. ``distance`` is NULL where nothing is near.
+    """
+    checkpoint_root(spark)
+    no_code = F.lit(None).cast("long").alias("partner_code_c")
+    names = check_in_master(spark, folder).where("not in_master").select(
+        F.lit("cust_name").alias("field"), no_code, fold("cust_name").alias("text"), "n_rows")
+    places = unknown_locations_by_partner(spark, folder).select(
+        F.lit("warehouse_loc").alias("field"), "partner_code_c", F.col("location_key").alias("text"), "n_rows")
+    by = ["field", "partner_code_c"]
+    unknown = names.unionByName(places).where("text != ''").groupBy(*by, "text").agg(F.sum("n_rows").alias("n_rows"))
+    known = read_table(spark, folder, "partners").select(
+        F.lit("cust_name").alias("field"), no_code, fold("distributor_name").alias("text")).unionByName(
+        read_table(spark, folder, "locations").select(
+            F.lit("warehouse_loc").alias("field"), F.col("partner_code").cast("long").alias("partner_code_c"),
+            fold("location").alias("text"))).where("text != ''")
+    return nearest_texts(unknown, known, by, max_distance).select(
+        *by, F.col("text").alias("value_key"), "n_rows", "distance", "suggestions")

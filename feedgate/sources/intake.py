@@ -30,7 +30,7 @@ from feedgate.functions.text import (
 )
 from feedgate.session import ship_package
 from feedgate.sinks.files import replace_partitions
-from feedgate.sources.parsers import ParseError, decode_file_name, parse_file, read_message, read_subject
+from feedgate.sources.parsers import ParseError, decode_file_name, parse_file, read_message, read_sender, read_subject
 
 RAW_CELL_WIDTH = 500
 MAIL_FOLDER = "Sent Mail"
@@ -125,6 +125,17 @@ def read_mailbox(spark: SparkSession, mail: DataFrame, folder: str = MAIL_FOLDER
     return parsed.withColumn("received_at", back).drop("received_us")
 
 
+def senders(spark: SparkSession, mail: DataFrame) -> DataFrame:
+    """The address that each message came from, without display name: uid, reply_to (NULL where it has none)."""
+    _python_batches(spark)
+
+    def read(batches):
+        for pdf in batches:
+            yield pd.DataFrame({"uid": pdf["uid"], "reply_to": [read_sender(bytes(r or b"")) for r in pdf["raw"]]})
+
+    return mail.select("uid", "raw").mapInPandas(read, "uid bigint, reply_to string")
+
+
 def selected_messages(mailbox: DataFrame) -> DataFrame:
     """Messages whose decoded subject mentions the term: uid, subject, received_at."""
     return mailbox.where((F.col("position") == 0) & F.col("kept")).select("uid", "subject", "received_at")
@@ -289,14 +300,18 @@ def delivery_order(*carried: str) -> Column:
     return F.struct(rank.alias("rank"), "ts", "uid", "position", "path", *carried)
 
 
-def latest_files(files: DataFrame) -> DataFrame:
-    """The loaded file that finally fills each table (compared by lower-cased name): the last in delivery order."""
+def latest_files(files: DataFrame, *carried: str) -> DataFrame:
+    """The loaded file that finally fills each table (compared by lower-cased name): the last in delivery order.
+
+    The columns named in ``carried`` are returned, too.
+    """
     loaded = files.where(F.col("status") == "loaded")
-    order = delivery_order("source", "table_name", "channel", "n_rows")
+    order = delivery_order("source", "table_name", "channel", "n_rows", *carried)
     best = loaded.groupBy(F.lower("table_name").alias("table_key")).agg(
         F.max(order).alias("_w"), F.count(F.lit(1)).alias("n_candidates"))
     return best.select("table_key", F.col("_w.table_name").alias("table_name"), F.col("_w.channel").alias("channel"),
-                       F.col("_w.source").alias("source"), "n_candidates", F.col("_w.n_rows").alias("n_rows"))
+                       F.col("_w.source").alias("source"), "n_candidates", F.col("_w.n_rows").alias("n_rows"),
+                       *[F.col(f"_w.{c}").alias(c) for c in carried])
 
 
 def raw_rows(cleaned: DataFrame, winners: DataFrame) -> DataFrame:

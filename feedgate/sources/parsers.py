@@ -122,9 +122,18 @@ def _payload(part) -> bytes:
     return b"" if part.is_multipart() else (part.get_payload(decode=True) or b"")
 
 
+def _headers(raw: bytes):
+    return email.message_from_bytes(re.split(rb"\r?\n\r?\n", raw, maxsplit=1)[0])
+
+
+def read_sender(raw: bytes) -> str | None:
+    """The address in the From header of a message, without display name."""
+    return email.utils.parseaddr(_FOLD.sub("", str(_headers(raw).get("From", ""))))[1] or None
+
+
 def read_subject(raw: bytes, term: str) -> tuple[str | None, bool]:
     """The decoded subject of a message and whether it mentions ``term``; reads its headers only."""
-    subject = email.message_from_bytes(re.split(rb"\r?\n\r?\n", raw, maxsplit=1)[0]).get("Subject")
+    subject = _headers(raw).get("Subject")
     if subject is None:
         return None, False
     subject = decode_subject(str(subject))
