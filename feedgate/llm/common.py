@@ -38,11 +38,16 @@ def text_bytes(column: str = "text"):
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``limit`` bytes of ``column``, or one row."""
+    """Cut record batches so that each holds about ``limit`` bytes of ``column``, or one row.
+
+    ``column`` may also hold the numbers of bytes themselves, such as those of texts that are compressed.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        sizes = batch.column(column)
+        sizes = sizes if pa.types.is_integer(sizes.type) else pc.binary_length(sizes)
+        lengths = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(lengths, dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):

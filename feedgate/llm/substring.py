@@ -7,8 +7,10 @@ import re
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from feedgate.llm.common import mix64, saved, slices, table, text_bytes
 from feedgate.llm.words import Words
@@ -60,17 +62,17 @@ def text_seeds(words: Words, window: int, seed_words: int) -> tuple[np.ndarray,
 
 
 def factors(starts: np.ndarray, sources: np.ndarray, window: int) -> list[dict]:
-    """Greedy factors of a text, from the starts of its repeated windows and the text each is found in.
+    """Greedy factors of a text, from the starts of its repeated windows and the place where each is found.
 
-    A factor grows word by word while the next window is found in the same other
-    text, and a new one begins where that ends; windows across the boundary are
-    looked up like all others, so factors overlap there and miss nothing.
+    A factor grows word by word while the next window is found at the next place of the
+    reference, so its source holds it as one passage. A new one begins where that ends; windows
+    across the boundary are looked up like all others, so factors overlap there and miss nothing.
     """
     if not len(starts):
         return []
     order = np.argsort(starts)
     starts, sources = starts[order], sources[order]
-    cut = np.flatnonzero((np.diff(starts) != 1) | (np.diff(sources) != 0)) + 1
+    cut = np.flatnonzero((np.diff(starts) != 1) | (np.diff(sources) != 1)) + 1
     return [{"start": int(starts[a]), "length": int(starts[b - 1] - starts[a]) + window, "source": int(sources[a])}
             for a, b in zip([0, *cut], [*cut, len(starts)])]
 
@@ -103,6 +105,23 @@ def _zipped(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, rows.schema)
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``text_id``: where each text begins in the reference, each partition being a block of it.
+
+    Texts take up as many places as they have bytes (``size``), and one more, so the words of no two share a place.
+    """
+    def run(batches):
+        at = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            if batch.num_rows:
+                sizes = batch.column("size").to_numpy().astype(np.int64) + 1
+                ends = at + np.cumsum(sizes)
+                at = int(ends[-1])
+                yield batch.append_column("text_id", pa.array(ends - sizes))
+
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("text_id", LongType())]))
+
+
 def _unzipped(column: pa.Array) -> pa.Array:
     return pa.array(map(zstandard.ZstdDecompressor().decompress, column.to_pylist()), pa.binary())
 
@@ -118,13 +137,15 @@ def repeated_passages(documents: DataFrame, window: int = 35, seed_words: int =
     Returns one row per different text (again for rows that repeat id and text): ``key1``, ``key2`` (its hashes, as made by
     :func:`text_keys`), ``text_id``, ``n_words``, ``n_removed``, ``kept`` (the text
     left) and ``spans``: the factors, each with its first word, length in words and
-    the ``text_id`` it was found in (NULL for a text that has copies and goes whole).
+    ``source``, the place where it was found (NULL for a text that has copies and goes whole):
+    word ``i`` of a text is at ``text_id + i``, and each text's places lie before the next ``text_id``.
 
     The reference that texts are factored against is spread over the cluster as an
     index of windows. To keep it small, only windows whose seed (their smallest run
-    of ``seed_words`` words) occurs twice are entered: all others are unique.
+    of ``seed_words`` words) occurs twice are entered: all others are unique. A window is found at
+    the first place that holds it, or at the last one if it is the first itself.
     """
-    docs = documents.select("doc_id", *text_keys(), text_bytes())
+    docs = documents.select("doc_id", *text_keys(), text_bytes()).withColumn("size", F.length("text"))
     copies = docs.groupBy("key1", "key2").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"))
 
     def find_seeds(batches):
@@ -145,11 +166,10 @@ def repeated_passages(documents: DataFrame, window: int = 35, seed_words: int =
     one_each = _zipped(docs).alias("d").join(
         wanted.alias("w"), (F.col("d.key1") == F.col("w.key1")) & (F.col("d.key2") == F.col("w.key2"))
         & F.col("d.doc_id").eqNullSafe(F.col("first_id")))
-    texts = saved(one_each.select("d.key1", "d.key2", F.monotonically_increasing_id().alias("text_id"),
-                                  "copies", "seeds", "text"), "texts")
+    texts = saved(_placed(one_each.select("d.key1", "d.key2", "copies", "seeds", "size", "text")), "texts")
 
     def find_windows(batches):
-        for part in slices(batches, limit=SLICE // 2):
+        for part in slices(batches, "size", SLICE):
             words = Words(_unzipped(part.column("text")))
             _, smallest, inside = window_seeds(words, window, seed_words)
             known = part.column("seeds").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
@@ -161,13 +181,14 @@ def repeated_passages(documents: DataFrame, window: int = 35, seed_words: int =
                 [pa.array(code.view(np.int64)), pa.array(check), part.column("text_id").take(pa.array(owner)),
                  pa.array((at - words.bounds[owner]).astype(np.int32))], ["code", "check", "text_id", "start"])
 
-    windows = saved(texts.where("seeds is not null").select("text_id", "seeds", "text").mapInArrow(
+    windows = saved(texts.where("seeds is not null").select("text_id", "seeds", "size", "text").mapInArrow(
         find_windows, "code bigint, check int, text_id bigint, start int"), "windows")
+    place = F.col("text_id") + F.col("start")
     index = (windows.groupBy("code", "check")
-             .agg(F.count(F.lit(1)).alias("times"), F.min("text_id").alias("low"), F.max("text_id").alias("high"))
+             .agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("low"), F.max(place).alias("high"))
              .where("times > 1").select("code", "check", "low", "high"))
     found = (windows.join(index, ["code", "check"])
-             .withColumn("source", F.when(F.col("text_id") == F.col("low"), F.col("high")).otherwise(F.col("low")))
+             .withColumn("source", F.when(place == F.col("low"), F.col("high")).otherwise(F.col("low")))
              .groupBy("text_id").agg(F.collect_list(F.struct("start", "source")).alias("places")))
 
     schema = pa.schema([("key1", pa.int64()), ("key2", pa.int64()), ("text_id", pa.int64()), ("n_words", pa.int64()),
@@ -175,8 +196,8 @@ def repeated_passages(documents: DataFrame, window: int = 35, seed_words: int =
                             [("start", pa.int32()), ("length", pa.int32()), ("source", pa.int64())])))])
 
     def cut(batches):
-        for part in slices(batches, limit=SLICE):
-            rows = part.drop_columns(["places", "text"]).to_pylist()
+        for part in slices(batches, "size", 2 * SLICE):
+            rows = part.drop_columns(["places", "size", "text"]).to_pylist()
             for row, text, places in zip(rows, _unzipped(part.column("text")).to_pylist(), part.column("places")):
                 spans = []
                 if row.pop("copies") > 1:

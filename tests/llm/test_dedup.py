@@ -11,7 +11,7 @@ import xxhash
 
 from feedgate.llm.components import connected_components
 from feedgate.llm.simhash import fingerprint, near_duplicates, one_of_each_group, spanning_links, with_anchors
-from feedgate.llm.substring import remove_repeated_passages, repeated_passages
+from feedgate.llm.substring import remove_repeated_passages, repeated_passages, text_keys
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -95,6 +95,25 @@ def test_repeated_passages_match_all_windows(documents, texts):
     assert rows[1].score == "x"
 
 
+def test_sources_hold_their_passages_as_a_whole(documents, texts):
+    passage = " ".join(f"p{i}" for i in range(120))
+    half = " ".join(passage.split()[30:90])
+    docs = documents([*texts, f"a {passage} b", f"c d {half} e", f"{passage} f", f"g {half} {half}"])
+    words = {r.key1: WORDS.findall(r.text or "") for r in docs.select("text", *text_keys()).collect()}
+    rows = repeated_passages(docs, window=35).collect()
+    begins = sorted((r.text_id, words[r.key1]) for r in rows)
+    checked = 0
+    for r in rows:
+        for s in r.spans:
+            if s.source is not None:
+                begin, source = max(b for b in begins if b[0] <= s.source)
+                at = s.source - begin
+                assert (begin, at) != (r.text_id, s.start)
+                assert source[at:at + s.length] == words[r.key1][s.start:s.start + s.length]
+                checked += s.length >= 60
+    assert checked > 3
+
+
 def test_empty_tables(documents):
     assert near_duplicates(documents([]), 3, 2).collect() == []
     assert repeated_passages(documents([])).collect() == []
