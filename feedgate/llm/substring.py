@@ -61,8 +61,8 @@ def text_seeds(words: Words, window: int, seed_words: int) -> tuple[np.ndarray,
     return owner[new], code[new], times > 1
 
 
-def factors(starts: np.ndarray, sources: np.ndarray, window: int) -> list[dict]:
-    """Greedy factors of a text, from the starts of its repeated windows and the place where each is found.
+def factors(starts: np.ndarray, shifts: np.ndarray, window: int) -> list[dict]:
+    """Greedy factors of a text, from the starts of its repeated windows and how far on each is found in the reference.
 
     A factor grows word by word while the next window is found at the next place of the
     reference, so its source holds it as one passage. A new one begins where that ends; windows
@@ -71,9 +71,9 @@ def factors(starts: np.ndarray, sources: np.ndarray, window: int) -> list[dict]:
     if not len(starts):
         return []
     order = np.argsort(starts)
-    starts, sources = starts[order], sources[order]
-    cut = np.flatnonzero((np.diff(starts) != 1) | (np.diff(sources) != 1)) + 1
-    return [{"start": int(starts[a]), "length": int(starts[b - 1] - starts[a]) + window, "source": int(sources[a])}
+    starts, shifts = starts[order], shifts[order]
+    cut = np.flatnonzero((np.diff(starts) != 1) | (np.diff(shifts) != 0)) + 1
+    return [{"start": int(starts[a]), "length": int(starts[b - 1] - starts[a]) + window, "source": int(starts[a] + shifts[a])}
             for a, b in zip([0, *cut], [*cut, len(starts)])]
 
 
@@ -185,11 +185,11 @@ def repeated_passages(documents: DataFrame, window: int = 35, seed_words: int =
         find_windows, "code bigint, check int, text_id bigint, start int"), "windows")
     place = F.col("text_id") + F.col("start")
     index = (windows.groupBy("code", "check")
-             .agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("low"), F.max(place).alias("high"))
-             .where("times > 1").select("code", "check", "low", "high"))
+             .agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high"))
+    # the shift is the same all along a factor, so the lists compress well on their way
     found = (windows.join(index, ["code", "check"])
-             .withColumn("source", F.when(place == F.col("low"), F.col("high")).otherwise(F.col("low")))
-             .groupBy("text_id").agg(F.collect_list(F.struct("start", "source")).alias("places")))
+             .withColumn("shift", F.when(place == F.col("low"), F.col("high")).otherwise(F.col("low")) - F.col("start"))
+             .groupBy("text_id").agg(F.collect_list(F.struct("start", "shift")).alias("places")))
 
     schema = pa.schema([("key1", pa.int64()), ("key2", pa.int64()), ("text_id", pa.int64()), ("n_words", pa.int64()),
                         ("n_removed", pa.int64()), ("kept", pa.string()), ("spans", pa.list_(pa.struct(
