@@ -6,13 +6,16 @@ All files, messages and addresses below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from email.message import EmailMessage
 from email.mime.application import MIMEApplication
 from email.mime.multipart import MIMEMultipart
 from email.mime.text import MIMEText
 
+import pyarrow as pa
 import pytest
 
 from feedgate.plans import intake, staging
+from feedgate.sources import intake as I
 from feedgate.sources.parsers import decode_file_name, decode_subject
 from feedgate.sources.xlsx import write_sheet
 
@@ -272,3 +275,14 @@ def test_a_name_is_its_first_chunk(raw, name):
 def test_subjects_keep_plain_text_as_it_is():
     assert decode_subject("Invoice-=?utf-8?q?M=C3=A4rz?= 3") == "Invoice-März 3"
     assert decode_subject("=?utf-8?q?a?=\r\n =?iso-8859-1?q?=E4?=") == "aä"
+
+
+def test_decoded_attachments_leave_in_small_batches():
+    # Messages made up for this test.
+    message = EmailMessage()
+    message["Subject"] = "Invoice"
+    message.add_attachment(b"a,b\n" * 750_000, maintype="text", subtype="csv", filename="a.csv")
+    raw = message.as_bytes()
+    batch = pa.record_batch({"uid": [1, 2, 3, 4], "received_us": [0] * 4, "raw": [raw] * 4})
+    decoded = list(I._read_messages(iter([batch]), "invoice", "content"))
+    assert sum(b.num_rows for b in decoded) == 8 and max(b.nbytes for b in decoded) < 8_000_000
