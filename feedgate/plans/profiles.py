@@ -50,10 +50,15 @@ def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_invoice_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Invoice keys held by more than one staging row, with their spread of dates and partners."""
-    s = read_table(spark, folder, "staged_invoices")
+    """Invoice keys held by more than one staging row, with their spread of dates and partners.
+
+    Most keys have one row. Their rows are left out first, as each distinct count sends a copy of every row
+    through the shuffle.
+    """
+    s = read_table(spark, folder, "staged_invoices").withColumn("key", canonical_key("invoice_no"))
+    repeated = s.groupBy(F.col("key").alias("repeated")).agg(F.count(F.lit(1)).alias("n")).where("n >= 2")
     dt = to_timestamp_ntz("invoice_dt")
-    grouped = s.groupBy(canonical_key("invoice_no").alias("key")).agg(
+    grouped = s.join(repeated, F.col("key").eqNullSafe(F.col("repeated")), "left_semi").groupBy("key").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.struct(*STAGING_COLUMNS)).alias("_n_distinct"),
         F.count_distinct(dt).alias("n_dates"),
@@ -61,7 +66,7 @@ def duplicate_invoice_keys(spark: SparkSession, folder: str) -> DataFrame:
         F.max(dt).alias("last_dt"),
         F.count_distinct("partner_code").alias("n_partner_texts"),
     )
-    return grouped.where(F.col("n_rows") >= 2).select(
+    return grouped.select(
         "key", "n_rows", (F.col("n_rows") - F.col("_n_distinct")).alias("n_exact_repeats"),
         "n_dates", "first_dt", "last_dt", "n_partner_texts")
 
