@@ -80,10 +80,11 @@ def _stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, partners:
         affected = affected.unionByName(flips.select("bucket"))
     ids = sorted(r.bucket for r in affected.distinct().collect())
 
-    rows = fresh.select(*STAGING_COLUMNS, "n_rows")
+    winners = fresh.drop("bucket")  # one for each key already
     if validated is not None and ids:
-        rows = rows.unionByName(validated.where(F.col("bucket").isin(ids)).select(*STAGING_COLUMNS, "n_rows"))
-    with_messages(_winners(rows), means_now, partners, locations, as_of) \
+        kept = validated.where(F.col("bucket").isin(ids))
+        winners = _winners(winners.drop("key").unionByName(kept.select(*STAGING_COLUMNS, "n_rows")))
+    with_messages(winners, means_now, partners, locations, as_of) \
         .drop("name_known", "pair_known", "avg_qty", "avg_price", "findings") \
         .withColumn("bucket", bucket) \
         .write.mode("overwrite").parquet(f"{stage}/validated")

@@ -100,3 +100,11 @@ def test_validation_stream_small_batches_and_replay(spark, small_dir, scratch):
     assert final == Counter(tuple(r) for r in validation.accepted_rows(spark, small_dir).collect())
     error = Counter(tuple(r) for r in validation_stream.error_table(spark, out).collect())
     assert error == Counter(tuple(r) for r in validation.rejected_rows(spark, small_dir).collect())
+
+
+def test_winners_of_the_first_batch_are_ranked_once(spark, small_dir, scratch, monkeypatch):
+    ranked, winners = [], validation_stream._winners
+    monkeypatch.setattr(validation_stream, "_winners", lambda rows: ranked.append(1) or winners(rows))
+    counts = validation_stream.validate_staging_stream(spark, small_dir, out=scratch).first()
+    assert counts == validation.reconcile_counts(spark, small_dir).first()
+    assert len(ranked) == 1
