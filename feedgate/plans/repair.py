@@ -45,6 +45,15 @@ def repair(staging: DataFrame) -> DataFrame:
         for c, to in CONVERSIONS.items()}).drop(*[f"_{c}" for c in CONVERSIONS])
 
 
+def with_changeable_texts(repaired: DataFrame) -> DataFrame:
+    """Repaired rows whose ``delivered`` holds only the texts that a repair can change, as ranking sorts whole rows.
+
+    A text is NULL where its repaired one is, and only there. So rows that agree in all repaired texts keep
+    their order without the other texts and the marks of NULL.
+    """
+    return repaired.withColumn(DELIVERED, F.struct(*[F.col(f"{DELIVERED}.{c}").alias(c) for c in CONVERSIONS]))
+
+
 def repair_and_load(spark: SparkSession, folder: str, as_of: str | None = None, out: str | None = None) -> DataFrame:
     """The validation job over repaired staging rows; the new final table and the columns ``repaired`` in each row.
 
@@ -52,12 +61,13 @@ def repair_and_load(spark: SparkSession, folder: str, as_of: str | None = None,
     are those of the repaired values. The error table has the texts as delivered; staging isn't changed.
     """
     out = out or run_folder(spark, folder, "repair")
-    winners = validated_winners(repair(read_table(spark, folder, "staged_invoices")), read_table(spark, folder, "partners"),
-                                read_table(spark, folder, "locations"), as_of_of(spark, as_of))
+    winners = validated_winners(with_changeable_texts(repair(read_table(spark, folder, "staged_invoices"))),
+                                read_table(spark, folder, "partners"), read_table(spark, folder, "locations"),
+                                as_of_of(spark, as_of))
     changed = F.array(*[F.when(F.col(c) != F.col(f"{DELIVERED}.{c}"), F.lit(c)) for c in CONVERSIONS])
     validated = replace_table(winners.select(*STAGING_COLUMNS, *[f"{c}_c" for c in CONVERSIONS], DELIVERED, "has_error",
                                              "error_message", F.array_compact(changed).alias("repaired")),
                               f"{out}/validated")
-    replace_table(validated.where("has_error").select(f"{DELIVERED}.*", "error_message")
-                  .select(*STAGING_COLUMNS, "error_message"), f"{out}/error")
+    texts = [F.col(f"{DELIVERED}.{c}" if c in CONVERSIONS else c) for c in STAGING_COLUMNS]
+    replace_table(validated.where("has_error").select(*texts, "error_message"), f"{out}/error")
     return replace_table(accepted(validated, "repaired"), f"{out}/final")

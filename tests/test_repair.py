@@ -99,4 +99,6 @@ def test_rows_equal_after_repair_are_ranked_as_delivered(spark, scratch, odd_dir
     row = {**GOOD, "cust_name": name, "warehouse_loc": place.location, "partner_code": str(place.partner_code)}
     rows = [{**row, "qty": q} for q in ("3", "3.0", " 3")]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/staged_invoices.parquet")
-    assert [r.repaired for r in repair_and_load(spark, scratch, AS_OF).collect()] == [["qty"]]
+    assert [r.repaired for r in repair_and_load(spark, scratch, AS_OF, out=f"{scratch}/out").collect()] == [["qty"]]
+    kept = current_table(spark, f"{scratch}/out/validated").first().delivered.asDict()
+    assert kept == {c: row[c] for c in ("invoice_no", "invoice_dt", "price_amt", "partner_code")} | {"qty": " 3"}
