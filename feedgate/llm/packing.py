@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.llm.common import saved, slices, table
-from feedgate.llm.tokens import BYTE_BPE, encoder, ship_vocabulary, vocabulary_path
+from feedgate.llm.tokens import BYTE_BPE, TEXT_BYTES, encoder, ship_vocabulary, vocabulary_path
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 GROUP_DOCUMENTS = 20_000
@@ -84,7 +84,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, capacities: Sequence[i
     largest = max(capacities)
 
     def count(batches):
-        for part in slices(batches):
+        for part in slices(batches, limit=TEXT_BYTES):
             sizes = pa.array([len(x) // 4 + 1 for x in encoder(name).encode(part.column("text"))], pa.int64())
             yield pa.RecordBatch.from_arrays([*map(part.column, kinds), sizes], [*kinds, "size"])
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgate.llm.common import saved, slices, table
-from feedgate.llm.tokens import BYTE_BPE, encoder, ship_vocabulary, vocabulary_path
+from feedgate.llm.tokens import BYTE_BPE, TEXT_BYTES, encoder, ship_vocabulary, vocabulary_path
 from feedgate.workspace import workspace
 
 SLOT_BITS = 20
@@ -123,7 +123,7 @@ def _blocks_of_ids(documents: DataFrame, vocabulary: str, end_id: int) -> DataFr
                 *(pa.array([halves[:, k].tobytes()], pa.binary()) for k in (0, 1))],
                 ["part", "block", "doc_ids", "doc_tokens", "low", "high"])
 
-        for rows in slices(batches):
+        for rows in slices(batches, limit=TEXT_BYTES):
             for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoder(vocabulary).encode(rows.column("text"))):
                 doc_ids.append(doc_id)
                 texts.append(ids + end)

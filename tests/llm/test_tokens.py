@@ -29,6 +29,37 @@ def test_encoder_agrees_with_whole_texts():
     assert got == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_encoder_agrees_on_white_space_letters_and_apostrophes():
+    whole = Tokenizer.from_file(vocabulary_path(BYTE_BPE))
+    rng = random.Random(2)
+    texts = ["a\0b c", "one.\n\nTwo \n three"] + [
+        "".join(rng.choices(letters, k=rng.randint(1, 30)))
+        for letters in ("ab ' \n\t.é1\xa0\x85\u3000\x1c ", "abS  'stre\n. É1ж日\u0301ɏɐªµ²½_-ll") for _ in range(3000)]
+    encoder = Encoder(vocabulary_path(BYTE_BPE), 500)
+    got = [np.frombuffer(x, "<u4").tolist() for i in range(0, len(texts), 900)
+           for x in encoder.encode(pa.array(texts[i:i + 900]))]
+    assert got == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_only_the_model_sees_runs_of_letters():
+    class Counted:
+        def __init__(self, tokenizer):
+            self.model, self.all, self.characters = tokenizer.model, tokenizer.encode_batch_fast, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.characters += sum(map(len, texts))
+            return self.all(texts, **options)
+
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdeé", k=8)) for _ in range(5000)]
+    text = ".\n\n".join(" ".join(words[i:i + 50]) for i in range(0, len(words), 50))
+    encoder = Encoder(vocabulary_path(BYTE_BPE))
+    whole = encoder.tokenizer
+    encoder.tokenizer = counted = Counted(whole)
+    assert np.frombuffer(*encoder.encode(pa.array([text])), "<u4").tolist() == whole.encode(text).ids
+    assert counted.characters < len(text) / 10
+
+
 @pytest.mark.parametrize("n", [1, 63, 64, 5000, 700_000])
 def test_block_round_trip(n):
     ids = np.minimum(np.random.default_rng(n).zipf(1.3, n), 60_000).astype(np.uint32)
