@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgate.operators.rules import STAGING_COLUMNS
 from feedgate.operators.split import ERROR_COLUMNS, rejected, validated_winners
-from feedgate.plans.intake import BOTH, candidates, run_intake
+from feedgate.plans.intake import BOTH, candidates, load_raw
 from feedgate.plans.staging import map_raw
 from feedgate.sources import intake as I
 from feedgate.workspace import as_of_of, read_table, run_folder
@@ -23,7 +23,7 @@ def return_rejects_to_senders(spark: SparkSession, folder: str, as_of: str | Non
     ``<out>/reports/source=<source>``, with that file's records alone, so no sender sees another's invoices.
     """
     as_of, out = as_of_of(spark, as_of), out or run_folder(spark, folder, "returns")
-    files, raw = run_intake(spark, candidates(spark, folder, BOTH, as_of, f"{out}/intake"), f"{out}/intake")
+    files, raw = load_raw(spark, candidates(spark, folder, BOTH, as_of, f"{out}/intake"), f"{out}/intake")
     map_raw(raw, read_table(spark, folder, "feed_mappings")).write.mode("overwrite").parquet(f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
     errors = rejected(validated_winners(records.select(*STAGING_COLUMNS), read_table(spark, folder, "partners"),

@@ -93,6 +93,13 @@ def test_rejected_records_go_back_with_their_file(spark, odd_dir, scratch, decod
     assert reports == Counter(r.source for r in found)
 
 
+def test_delivered_rows_are_read_without_the_many_files_of_the_store(spark, odd_dir, scratch):
+    files, rows = intake.load_raw(spark, intake.candidates(spark, odd_dir, as_of=AS_OF, out=scratch), scratch)
+    stored = spark.read.schema(rows.schema).parquet(f"{scratch}/raw").select(*rows.columns)
+    assert Counter(map(str, rows.collect())) == Counter(map(str, stored.collect()))
+    assert rows.count() and not any("/raw/" in f for f in rows.inputFiles())
+
+
 @pytest.mark.parametrize("header, want", [
     (b"From: \"Sales, North\" <a@b.invalid>\nSubject: x\n\nFrom: c@d.invalid", "a@b.invalid"),
     (b"from: a@b.invalid\r\n\r\n", "a@b.invalid"), (b"From: =?utf-8?q?M=C3=A4rz?=\n <a@b.invalid>\n\n", "a@b.invalid"),
