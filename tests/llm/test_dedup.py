@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
 
 from feedgate.llm.components import connected_components
 from feedgate.llm.simhash import fingerprint, near_duplicates, one_of_each_group, spanning_links, with_anchors
 from feedgate.llm.substring import remove_repeated_passages, repeated_passages, text_keys
+from feedgate.llm.words import Words
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -114,6 +117,18 @@ def test_sources_hold_their_passages_as_a_whole(documents, texts):
     assert checked > 3
 
 
+def test_a_long_text_leaves_no_memory_behind():
+    text = pa.array([b"again " * 600_000], pa.binary())
+    tracemalloc.start()
+    try:
+        codes = set(Words(text).codes.tolist())
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert codes == set(Words(pa.array([b"again"], pa.binary())).codes.tolist())
+    assert held < 4 << 20
+
+
 def test_empty_tables(documents):
     assert near_duplicates(documents([]), 3, 2).collect() == []
     assert repeated_passages(documents([])).collect() == []
